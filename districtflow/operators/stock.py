@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from districtflow.functions.tables import parameter_table
+
 STOCK_KEY = ["site", "topology", "cluster"]
 
 # Building clusters of each sector (exact names; the house clusters use an en dash).
@@ -53,7 +55,7 @@ def sector_table(spark: SparkSession) -> DataFrame:
         available, built = ZONING_M2[sector]
         for cluster in clusters:
             rows.append((cluster, sector, available / built - 1.0))
-    return spark.createDataFrame(rows, "cluster string, sector string, growth double")
+    return parameter_table(spark, rows, "cluster string, sector string, growth double")
 
 
 def merge_stock(stock: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def growth_rates(stock: DataFrame) -> DataFrame:
 
 
 def _horizons(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(HORIZON_FACTORS, "horizon string, horizon_rank int, factor double")
+    return parameter_table(spark, HORIZON_FACTORS, "horizon string, horizon_rank int, factor double")
 
 
 def project_stock(merged: DataFrame, growth: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def split_existing_new(projection: DataFrame, growth: DataFrame) -> DataFrame:
     rows are dropped; existing = units - new; the new row is omitted when new is 0.
     """
     spark = projection.sparkSession
-    shares = spark.createDataFrame(
+    shares = parameter_table(spark, 
         [(h, rank, NEW_BUILD_SHARE[h]) for h, rank, _ in HORIZON_FACTORS],
         "horizon string, horizon_rank int, share double")
     w = Window.partitionBy(*STOCK_KEY).orderBy("horizon_rank")
@@ -157,8 +159,8 @@ def scenario_grid(weather: DataFrame) -> DataFrame:
     stem = F.regexp_replace(F.col("weather_file"), r"\.csv$", "")
     parts = F.split(stem, r"\.")
     period = F.get(parts, 1)
-    periods = spark.createDataFrame(list(PERIOD_HORIZONS.items()), "period string, horizon string")
-    topologies = spark.createDataFrame(TOPOLOGIES, "topology string, sim_topology string")
+    periods = parameter_table(spark, list(PERIOD_HORIZONS.items()), "period string, horizon string")
+    topologies = parameter_table(spark, TOPOLOGIES, "topology string, sim_topology string")
     dated = (files.withColumn("period", period)
              .withColumn("climate", F.substring(F.get(parts, 0), 5, 1 << 20))
              .join(F.broadcast(periods), "period", "inner"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from districtflow.functions.tables import parameter_table
+
 from districtflow.functions.calendar import calendar_parts, hour_spine
 from districtflow.functions.columns import horizon_year, hour_of_year, null_if_any_null_sum
 
@@ -139,13 +141,13 @@ def base_shapes(profiles: DataFrame) -> DataFrame:
     missing series or null share counts as 0; share is null when the total is 0.
     """
     spark = profiles.sparkSession
-    mapping = spark.createDataFrame(
+    mapping = parameter_table(spark, 
         [(name, shape) for shape, names in SHAPE_SERIES.items() for name in names],
         "name string, shape string")
     sums = (profiles.join(F.broadcast(mapping), "name", "inner")
             .groupBy("site", "scenario", "shape", "hour_idx")
             .agg(F.sum(F.coalesce(F.col("share"), F.lit(0.0))).alias("value")))
-    shapes = spark.createDataFrame([(s,) for s in SHAPE_SERIES], "shape string")
+    shapes = parameter_table(spark, [(s,) for s in SHAPE_SERIES], "shape string")
     spine = (profiles.select("site", "scenario").distinct()
              .crossJoin(F.broadcast(shapes)).crossJoin(F.broadcast(hour_spine(spark))))
     filled = (spine.join(sums, ["site", "scenario", "shape", "hour_idx"], "left")
@@ -159,35 +161,83 @@ def _scenario_year(scenario: Column) -> Column:
     return horizon_year(F.split(scenario, "_").getItem(0))
 
 
-def disaggregate_annual(sources: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Each source's annual kWh spread over the hours of each month, conserving energy.
+# Sources whose availability follows the same daily window and weekend rule share an
+# "operating class"; within a class the month sums of shape x availability only differ
+# by the constant hours-per-day factor, which cancels in the normalisation.
+CLASS_KEY = ["shape", "start_hour", "end_hour", "weekday_only", "active"]
+
 
-    Per month the basis is shape x availability if its month sum is non-zero,
-    else the shape, else 1 per hour; NT sources follow the cool shape, others heat.
+def _source_classes(sources: DataFrame) -> DataFrame:
+    """Per source: level, shape, operating class, annual kWh and month weights."""
+    attrs = _source_attributes(sources)
+    factor = F.least(F.col("hours_per_day") / F.greatest(F.col("end_hour") - F.col("start_hour"), F.lit(1)),
+                     F.lit(1.0))
+    return attrs.select(
+        "source_id", "site", "level", "annual_kwh",
+        F.when(F.col("level") == "NT", F.lit("cool")).otherwise(F.lit("heat")).alias("shape"),
+        "start_hour", "end_hour",
+        F.coalesce(F.col("weekend") == F.lit("Nein"), F.lit(False)).alias("weekday_only"),
+        F.coalesce(factor != 0, F.lit(False)).alias("active"),
+        month_weight_array(F.col("monthly_kw")).alias("weights"))
+
+
+def class_hour_fractions(sources: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Fraction of a month's energy that falls in each hour, per site, scenario and operating class.
+
+    In each month the basis is shape x availability if its month sum is non-zero,
+    else the shape if that sum is non-zero, else one per hour. Month sums are one
+    grouped aggregate over (shape hours x classes of the site), which is small
+    whatever the number of sources.
     """
-    attrs = (_source_attributes(sources)
-             .withColumn("shape", F.when(F.col("level") == "NT", F.lit("cool")).otherwise(F.lit("heat")))
-             .withColumn("weights", month_weight_array(F.col("monthly_kw"))))
+    classes = _source_classes(sources).select("site", *CLASS_KEY).distinct()
     year = _scenario_year(F.col("scenario"))
     cal = calendar_parts(year, F.col("hour_idx"))
-    shaped = (shapes.withColumn("month", cal["month"]).withColumn("hour", cal["hour"])
-              .withColumn("weekday", cal["weekday"]))
-    joined = shaped.join(attrs, ["site", "shape"], "inner")
-    shape_v = F.coalesce(F.col("share"), F.lit(0.0))
-    avail = availability(F.col("hour"), F.col("weekday"), F.col("start_hour"), F.col("end_hour"),
-                         F.col("hours_per_day"), F.col("weekend"))
-    staged = joined.select("site", "scenario", "source_id", "hour_idx", "month", "annual_kwh", "weights",
-                           (shape_v * avail).alias("b1"), shape_v.alias("b2"))
-    w = Window.partitionBy("site", "scenario", "source_id", "month")
-    s1 = F.sum("b1").over(w)
-    s2 = F.sum("b2").over(w)
-    n = F.count(F.lit(1)).over(w)
-    share_of_month = (F.when(s1 != 0, F.col("b1") / s1)
-                      .when(s2 != 0, F.col("b2") / s2)
-                      .otherwise(F.lit(1.0) / n))
+    shaped = shapes.select("site", "scenario", "shape", "hour_idx",
+                           F.coalesce(F.col("share"), F.lit(0.0)).alias("v"),
+                           cal["month"].alias("month"), cal["hour"].alias("hour"), cal["weekday"].alias("weekday"))
+    inside = ((F.col("hour") >= F.col("start_hour")) & (F.col("hour") < F.col("end_hour"))
+              & ~(F.col("weekday_only") & (F.col("weekday") >= 5)) & F.col("active"))
+    rows = (shaped.join(classes, ["site", "shape"], "inner")
+            .withColumn("b1", F.when(inside, F.col("v")).otherwise(F.lit(0.0))))
+    sums = rows.groupBy("site", "scenario", *CLASS_KEY, "month").agg(
+        F.sum("b1").alias("s1"), F.sum("v").alias("s2"), F.count(F.lit(1)).alias("n"))
+    joined = rows.join(sums, ["site", "scenario", *CLASS_KEY, "month"], "inner")
+    fraction = (F.when(F.col("s1") != 0, F.col("b1") / F.col("s1"))
+                .when(F.col("s2") != 0, F.col("v") / F.col("s2"))
+                .otherwise(F.lit(1.0) / F.col("n")))
+    return joined.select("site", "scenario", *CLASS_KEY, "month", "hour_idx", fraction.alias("fraction"))
+
+
+def disaggregate_annual(sources: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each source's annual kWh spread over the hours of each month, conserving energy.
+
+    kwh = annual_kwh x month weight x the hour's fraction of its month for the
+    source's operating class; NT sources follow the cool shape, others heat.
+    """
+    fractions = class_hour_fractions(sources, shapes)
+    src = _source_classes(sources)
+    joined = src.join(fractions, ["site", *CLASS_KEY], "inner")
     weight = F.get(F.col("weights"), F.col("month") - 1)
-    return staged.select("site", "scenario", "source_id", "hour_idx",
-                         (F.col("annual_kwh") * weight * share_of_month).alias("kwh"))
+    return joined.select("site", "scenario", "source_id", "hour_idx",
+                         (F.col("annual_kwh") * weight * F.col("fraction")).alias("kwh"))
+
+
+def level_hours(sources: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Hourly sum of each level's sources per site and scenario, without expanding every source.
+
+    The spread is linear, so a level's hour is the sum over operating classes of the
+    class's hour fraction x the class's month energy (sum of annual kWh x month
+    weight of its sources; null when one of them is null).
+    """
+    src = _source_classes(sources)
+    monthly = src.select("site", "level", *CLASS_KEY, "annual_kwh",
+                         F.posexplode(F.col("weights")).alias("pos", "w"))
+    energy = monthly.groupBy("site", "level", *CLASS_KEY, (F.col("pos") + 1).alias("month")).agg(
+        null_if_any_null_sum(F.col("annual_kwh") * F.col("w")).alias("month_kwh"))
+    fractions = class_hour_fractions(sources, shapes)
+    parts = fractions.join(energy, ["site", *CLASS_KEY, "month"], "inner")
+    return parts.groupBy("site", "scenario", "level", "hour_idx").agg(
+        null_if_any_null_sum(F.col("fraction") * F.col("month_kwh")).alias("level_kwh"))
 
 
 def _targets(targets: DataFrame) -> DataFrame:
@@ -201,21 +251,17 @@ def _target_of_year(year: Column) -> Column:
             .when(year == 2050, F.col("mwh_2050")))
 
 
-def rescale_to_targets(source_hours: DataFrame, sources: DataFrame, shapes: DataFrame,
-                       targets: DataFrame) -> DataFrame:
+def rescale_to_targets(sources: DataFrame, shapes: DataFrame, targets: DataFrame) -> DataFrame:
     """Four potential series per site, scenario and hour: each level's hourly source sum scaled to its
     annual target (MWh x 1000), and office as the cool shape x its target."""
     spark = shapes.sparkSession
-    levels = classify_heat_sources(sources).select("source_id", "level")
-    level_hours = (source_hours.join(levels, "source_id", "inner")
-                   .groupBy("site", "scenario", "level", "hour_idx")
-                   .agg(null_if_any_null_sum(F.col("kwh")).alias("level_kwh")))
-    names = spark.createDataFrame([(lvl, key) for lvl, key in LEVEL_TARGET_KEYS.items()],
-                                  "level string, source_key string")
+    per_level = level_hours(sources, shapes)
+    names = parameter_table(spark, [(lvl, key) for lvl, key in LEVEL_TARGET_KEYS.items()],
+                            "level string, source_key string")
     cool = shapes.filter(F.col("shape") == "cool").select("site", "scenario", "hour_idx",
                                                           F.col("share").alias("cool_share"))
     spine = cool.crossJoin(F.broadcast(names))
-    full = (spine.join(level_hours, ["site", "scenario", "level", "hour_idx"], "left")
+    full = (spine.join(per_level, ["site", "scenario", "level", "hour_idx"], "left")
             .join(_targets(targets), ["site", "source_key"], "left"))
     year = _scenario_year(F.col("scenario"))
     target_kwh = _target_of_year(year) * 1000.0

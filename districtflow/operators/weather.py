@@ -12,6 +12,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from districtflow.functions.tables import parameter_table
+
 from districtflow.functions.columns import carnot_cop
 
 HOUR_KEY = ["station", "weather_file", "hour_idx"]
@@ -128,7 +130,7 @@ def surfaces(spark: SparkSession, include_flat: bool = True) -> DataFrame:
     rows = [(t, a) for t in PV_TILTS for a in PV_AZIMUTHS]
     if include_flat:
         rows.append(FLAT)
-    return spark.createDataFrame(rows, "tilt int, azimuth int")
+    return parameter_table(spark, rows, "tilt int, azimuth int")
 
 
 def _irradiance_terms(ghi: Column, dhi: Column, zenith: Column, sun_az: Column,

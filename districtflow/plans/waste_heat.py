@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from districtflow.operators import demand, waste_heat as ops
+from districtflow.session import materialize
 from districtflow.sources.sinks import write_partitioned
 from districtflow.sources.tables import Tables
 
@@ -32,14 +33,12 @@ def base_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disaggregate_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.disaggregate_annual(t.heat_sources, base_shapes(spark, data_dir))
+    return ops.disaggregate_annual(t.heat_sources, materialize(base_shapes(spark, data_dir)))
 
 
 def rescale_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    shapes = base_shapes(spark, data_dir)
-    hours = ops.disaggregate_annual(t.heat_sources, shapes)
-    return ops.rescale_to_targets(hours, t.heat_sources, shapes, t.heat_targets)
+    return ops.rescale_to_targets(t.heat_sources, materialize(base_shapes(spark, data_dir)), t.heat_targets)
 
 
 def waste_heat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,14 @@ def fresh_subfolder(root: str, prefix: str) -> str:
         return f"{root}/{prefix}-{uuid.uuid4().hex}"
     path = os.path.join(root, f"{prefix}-{uuid.uuid4().hex}")
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for intermediate results that several later steps read (such as demand
+    base shapes): they are computed once, the lineage is cut, and a lost
+    executor does not force the upstream job to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
