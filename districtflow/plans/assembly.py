@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from districtflow.functions.columns import horizon_year
+from districtflow.functions.columns import horizon_year, hour_of_year
 from districtflow.functions.tables import parameter_table
-from districtflow.operators import assembly as ops, costs as cost_ops, demand, stock as stock_ops, weather
+from districtflow.operators import (assembly as ops, costs as cost_ops, demand, heat_pumps as hp_ops,
+                                    stock as stock_ops, waste_heat as wh_ops, weather)
 from districtflow.plans import costs as cost_plans, heat_pumps as hp_plans, waste_heat as wh_plans
+from districtflow.session import materialize
 from districtflow.sources.sinks import write_partitioned
 from districtflow.sources.tables import Tables
 
@@ -95,8 +97,6 @@ def _sequence_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
         F.col("cop").alias("value"))
     weather_series = solar.unionByName(air).join(site_files, ["station", "weather_file"], "inner")
     year = horizon_year(F.split(F.col("scenario"), "_").getItem(0))
-    from districtflow.functions.columns import hour_of_year
-
     weather_series = weather_series.select("site", "scenario", "source", "name", "hour_idx",
                                            hour_of_year(year, F.col("hour_idx")).alias("ts"), "value")
     routes = parameter_table(spark, SEQUENCE_ROUTES, "source string, name string, sequence_group string, "
@@ -141,37 +141,83 @@ def _package_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.select("region", "package", F.inline(entries))
 
 
-def scenario_package(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Element tables of every site and demand scenario with all parameter layers applied."""
+def package_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Element rows of every site and demand scenario with all parameter layers applied.
+
+    Columns: site, scenario, grp, component, name, attribute, value.
+    """
     selection = _package_selection(spark, data_dir)
     regions = selection.select("region").distinct()
     elements = ops.expand_components(regions, ops.blueprint_table(spark))
-    return ops.overlay_elements(elements, _package_layers(spark, data_dir, regions), selection)
+    overlaid = ops.overlay_elements(elements, _package_layers(spark, data_dir, regions), selection)
+    return overlaid.select(F.col("region").alias("site"), F.col("package").alias("scenario"), "grp", "component",
+                           "name", "attribute", "value")
 
 
-def run_scenario_package_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write a data package per site and scenario: elements per group, wide sequences per group,
-    and a resource list naming each resource with its path and fields."""
-    elements = scenario_package(spark, data_dir).withColumnRenamed("region", "site") \
-        .withColumnRenamed("package", "scenario")
-    wide_elements = (elements.groupBy("site", "scenario", "grp", "name")
-                     .agg(F.map_from_entries(F.collect_list(F.struct("attribute", "value"))).alias("attributes")))
-    element_path = write_partitioned(
-        wide_elements.select("site", "scenario", "grp", "name", F.to_json("attributes").alias("attributes")),
-        f"{out_dir}/data/elements", ["site", "scenario", "grp"], fmt="json")
-    seq = overlay_sequences(spark, data_dir)
-    potentials = wh_plans.waste_heat_profiles(spark, data_dir).select(
+def package_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rows of every package's sequence groups.
+
+    Routed demand shares, solar heat and air COP, plus the waste-heat potentials
+    and the COP series of the same heat pumps. The rescaled waste-heat result is
+    written once to the checkpoint folder and read by both of the latter.
+    Columns: site, scenario, sequence_group, column, hour_idx, ts, value.
+    """
+    rescaled = materialize(wh_plans.rescale_to_targets(spark, data_dir))
+    potentials = wh_ops.waste_heat_profiles(rescaled).select(
         "site", "scenario", F.lit("heatpumps_profile").alias("sequence_group"), F.col("name").alias("column"),
         "hour_idx", "ts", F.col("kwh").alias("value"))
-    sequences = seq.unionByName(potentials)
-    seq_path = write_partitioned(sequences, f"{out_dir}/data/sequences", ["site", "scenario", "sequence_group"])
-    resources = (elements.select("site", "scenario", F.col("grp").alias("resource"), "attribute").distinct()
-                 .withColumn("kind", F.lit("elements"))
-                 .unionByName(sequences.select("site", "scenario", F.col("sequence_group").alias("resource"),
-                                               F.col("column").alias("attribute")).distinct()
-                              .withColumn("kind", F.lit("sequences")))
-                 .groupBy("site", "scenario", "kind", "resource")
-                 .agg(F.array_sort(F.collect_set("attribute")).alias("fields"))
-                 .withColumn("path", F.concat_ws("/", F.lit("data"), F.col("kind"), F.col("resource"))))
-    res_path = write_partitioned(resources, f"{out_dir}/resources", ["site"], fmt="json")
+    cops = hp_ops.align_energy_cop(rescaled).select(
+        "site", "scenario", F.lit("heatpumps_profile").alias("sequence_group"),
+        F.concat(F.col("technology"), F.lit(hp_ops.COP_SUFFIX)).alias("column"), "hour_idx",
+        hour_of_year(F.col("year"), F.col("hour_idx")).alias("ts"), F.col("cop").alias("value"))
+    return overlay_sequences(spark, data_dir).unionByName(potentials).unionByName(cops)
+
+
+def resource_list(elements: DataFrame, sequences: DataFrame) -> DataFrame:
+    """One row per package resource: its kind, path, field names and row count.
+
+    Element resources are the component groups (fields are the declared
+    attributes, rows the instances); sequence resources are the sequence groups
+    (fields are the time index and the series columns, rows the hours).
+    """
+    elem = elements.groupBy("site", "scenario", F.col("grp").alias("resource")).agg(
+        F.array_sort(F.collect_set("attribute")).alias("attrs"), F.count_distinct("name").alias("rows"))
+    elem = elem.select("site", "scenario", F.lit("elements").alias("kind"), "resource",
+                       F.concat(F.array(F.lit("name")), F.col("attrs")).alias("fields"), "rows")
+    seq = sequences.groupBy("site", "scenario", F.col("sequence_group").alias("resource")).agg(
+        F.array_sort(F.collect_set("column")).alias("cols"), F.count_distinct("hour_idx").alias("rows"))
+    seq = seq.select("site", "scenario", F.lit("sequences").alias("kind"), "resource",
+                     F.concat(F.array(F.lit("timeindex")), F.col("cols")).alias("fields"), "rows")
+    both = elem.unionByName(seq)
+    path = F.concat_ws("/", F.lit("data"), "kind", F.concat(F.lit("site="), "site"),
+                       F.concat(F.lit("scenario="), "scenario"), "resource")
+    return both.select("site", "scenario", "kind", "resource", path.alias("path"), "fields",
+                       F.col("rows").cast("long").alias("rows"))
+
+
+def scenario_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resource list of the model data package of every site and demand scenario.
+
+    Builds the elements (blueprint, catalogue, costs, capacities, demand totals
+    and air heat-pump costs laid over each other) and the sequences of each
+    package and lists them; ``write_scenario_package`` writes the same package.
+    """
+    return resource_list(package_elements(spark, data_dir), package_sequences(spark, data_dir))
+
+
+def write_scenario_package(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write every package: element tables per group (JSON attribute maps), long
+    sequences per group (Parquet) and the resource list, each partitioned by site
+    and scenario so a re-run of one package replaces only its own folders."""
+    elements = package_elements(spark, data_dir)
+    sequences = package_sequences(spark, data_dir)
+    wide_elements = (elements.groupBy("site", "scenario", F.col("grp").alias("resource"), "name")
+                     .agg(F.map_from_entries(F.collect_list(F.struct("attribute", "value"))).alias("attributes")))
+    element_path = write_partitioned(
+        wide_elements.select("site", "scenario", "resource", "name", F.to_json("attributes").alias("attributes")),
+        f"{out_dir}/data/elements", ["site", "scenario", "resource"], fmt="json")
+    seq_path = write_partitioned(sequences.withColumnRenamed("sequence_group", "resource"),
+                                 f"{out_dir}/data/sequences", ["site", "scenario", "resource"],
+                                 sort_within=["column", "hour_idx"])
+    res_path = write_partitioned(resource_list(elements, sequences), f"{out_dir}/resources", ["site"], fmt="json")
     return {"elements": element_path, "sequences": seq_path, "resources": res_path}
