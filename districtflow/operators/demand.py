@@ -84,19 +84,40 @@ def demand_profiles(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
         "site", "scenario", "name", "hour_idx", "ts", "kwh", "share")
 
 
+def site_series_grid(totals: DataFrame) -> DataFrame:
+    """'{series}-demand' amounts for every scenario and series name that occur in the same site.
+
+    ``totals`` holds (site, scenario, name, amount), one row per series. Each
+    scenario's series are gathered into one small array, a window over the site
+    unites the names, and a name absent from a scenario gets 0. Groups are bounded
+    by a site's scenarios times the carrier series, and the upstream load
+    pipeline runs once.
+    """
+    per_scenario = totals.groupBy("site", "scenario").agg(
+        F.collect_list(F.struct("name", "amount")).alias("entries"))
+    site_names = F.array_distinct(F.flatten(
+        F.collect_list(F.transform("entries", lambda e: e["name"])).over(Window.partitionBy("site"))))
+    with_names = (per_scenario.withColumn("site_names", site_names)
+                  .select("site", "scenario", "entries", F.explode("site_names").alias("name")))
+    amount = F.get(F.filter("entries", lambda e: e["name"].eqNullSafe(F.col("name"))), 0)["amount"]
+    return with_names.select("site", "scenario", F.concat(F.col("name"), F.lit("-demand")).alias("name"),
+                             F.coalesce(amount, F.lit(0.0)).alias("amount"))
+
+
 def annual_totals_from_stats(stats: DataFrame) -> DataFrame:
-    """Annual kWh per site, scenario and '{series}-demand', zero for series seen only elsewhere in the site."""
-    totals = stats.groupBy(*SERIES_KEY).agg(F.sum("kwh_nonnull").alias("amount"))
-    scenarios = totals.select("site", "scenario").distinct()
-    names = totals.select("site", "name").distinct()
-    grid = scenarios.join(names, "site")
-    return (grid.join(totals, SERIES_KEY, "left")
-            .select("site", "scenario", F.concat(F.col("name"), F.lit("-demand")).alias("name"),
-                    F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount")))
+    """Annual kWh per site, scenario and '{series}-demand' from hourly series statistics."""
+    return site_series_grid(stats.groupBy(*SERIES_KEY).agg(F.sum("kwh_nonnull").alias("amount")))
 
 
 def annual_demand_totals(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
-    return annual_totals_from_stats(hourly_series_stats(loads, sidecars))
+    """Annual kWh per site, scenario and '{series}-demand', zero for series seen only elsewhere in the site.
+
+    Carrier rows are summed straight to one row per series (a map-side partial
+    aggregate), never through the hourly table.
+    """
+    rows = counted_rows(loads, sidecars, require_complete=True)
+    carriers = _expand_carriers(rows, ["site", "scenario"])
+    return site_series_grid(carriers.groupBy(*SERIES_KEY).agg(F.sum("kwh").alias("amount")))
 
 
 def scenario_comparison(totals: DataFrame, name: str | None = None) -> DataFrame:

@@ -199,13 +199,13 @@ def class_hour_fractions(sources: DataFrame, shapes: DataFrame) -> DataFrame:
               & ~(F.col("weekday_only") & (F.col("weekday") >= 5)) & F.col("active"))
     rows = (shaped.join(classes, ["site", "shape"], "inner")
             .withColumn("b1", F.when(inside, F.col("v")).otherwise(F.lit(0.0))))
-    sums = rows.groupBy("site", "scenario", *CLASS_KEY, "month").agg(
-        F.sum("b1").alias("s1"), F.sum("v").alias("s2"), F.count(F.lit(1)).alias("n"))
-    joined = rows.join(sums, ["site", "scenario", *CLASS_KEY, "month"], "inner")
-    fraction = (F.when(F.col("s1") != 0, F.col("b1") / F.col("s1"))
-                .when(F.col("s2") != 0, F.col("v") / F.col("s2"))
-                .otherwise(F.lit(1.0) / F.col("n")))
-    return joined.select("site", "scenario", *CLASS_KEY, "month", "hour_idx", fraction.alias("fraction"))
+    # Month sums as a window: one group is at most 744 hours of one class.
+    month = Window.partitionBy("site", "scenario", *CLASS_KEY, "month")
+    s1, s2, n = F.sum("b1").over(month), F.sum("v").over(month), F.count(F.lit(1)).over(month)
+    fraction = (F.when(s1 != 0, F.col("b1") / s1)
+                .when(s2 != 0, F.col("v") / s2)
+                .otherwise(F.lit(1.0) / n))
+    return rows.select("site", "scenario", *CLASS_KEY, "month", "hour_idx", fraction.alias("fraction"))
 
 
 def disaggregate_annual(sources: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -223,21 +223,52 @@ def disaggregate_annual(sources: DataFrame, shapes: DataFrame) -> DataFrame:
 
 
 def level_hours(sources: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Hourly sum of each level's sources per site and scenario, without expanding every source.
-
-    The spread is linear, so a level's hour is the sum over operating classes of the
-    class's hour fraction x the class's month energy (sum of annual kWh x month
-    weight of its sources; null when one of them is null).
+    """Hourly sum of each level's sources per site and scenario, without expanding sources or classes.
+
+    The spread is linear and a class's availability depends only on the hour of
+    day and the weekend flag, so within a month every hour of a level is
+    ``v x coef[cell] + const``: ``v`` is the hour's shape value, ``cell`` its
+    (hour of day, weekend) pair, and the two coefficients sum over the level's
+    operating classes (month energy over the basis sum of the class's tier).
+    They are computed on 48 cells per month instead of 8760 hours per class, and
+    applied to the shape hours in one join. A month is null for a level as soon
+    as one of its classes has null month energy.
     """
     src = _source_classes(sources)
     monthly = src.select("site", "level", *CLASS_KEY, "annual_kwh",
                          F.posexplode(F.col("weights")).alias("pos", "w"))
     energy = monthly.groupBy("site", "level", *CLASS_KEY, (F.col("pos") + 1).alias("month")).agg(
         null_if_any_null_sum(F.col("annual_kwh") * F.col("w")).alias("month_kwh"))
-    fractions = class_hour_fractions(sources, shapes)
-    parts = fractions.join(energy, ["site", *CLASS_KEY, "month"], "inner")
-    return parts.groupBy("site", "scenario", "level", "hour_idx").agg(
-        null_if_any_null_sum(F.col("fraction") * F.col("month_kwh")).alias("level_kwh"))
+
+    year = _scenario_year(F.col("scenario"))
+    cal = calendar_parts(year, F.col("hour_idx"))
+    shaped = shapes.select("site", "scenario", "shape", "hour_idx",
+                           F.coalesce(F.col("share"), F.lit(0.0)).alias("v"), cal["month"].alias("month"),
+                           cal["hour"].alias("hour"), (cal["weekday"] >= 5).alias("weekend"))
+    cell = ["month", "hour", "weekend"]
+    cells = shaped.groupBy("site", "scenario", "shape", *cell).agg(
+        F.sum("v").alias("cv"), F.count(F.lit(1)).alias("cn"))
+
+    inside = ((F.col("hour") >= F.col("start_hour")) & (F.col("hour") < F.col("end_hour"))
+              & ~(F.col("weekday_only") & F.col("weekend")) & F.col("active"))
+    per_class = cells.join(energy, ["site", "shape", "month"], "inner")
+    month_of_class = Window.partitionBy("site", "scenario", "level", *CLASS_KEY, "month")
+    s1 = F.sum(F.when(inside, F.col("cv")).otherwise(F.lit(0.0))).over(month_of_class)
+    s2 = F.sum("cv").over(month_of_class)
+    n = F.sum("cn").over(month_of_class)
+    kwh = F.col("month_kwh")
+    coef_part = (F.when(s1 != 0, F.when(inside, kwh / s1).otherwise(F.lit(0.0)))
+                 .when(s2 != 0, kwh / s2).otherwise(F.lit(0.0)))
+    const_part = F.when((s1 == 0) & (s2 == 0), kwh / n).otherwise(F.lit(0.0))
+    parts = per_class.select("site", "scenario", "shape", "level", *cell, coef_part.alias("coef_part"),
+                             const_part.alias("const_part"), kwh.isNull().alias("kwh_missing"))
+    coefs = parts.groupBy("site", "scenario", "shape", "level", *cell).agg(
+        F.sum("coef_part").alias("coef"), F.sum("const_part").alias("const"),
+        F.max("kwh_missing").alias("missing"))
+
+    applied = shaped.join(coefs, ["site", "scenario", "shape", *cell], "inner")
+    level_kwh = F.when(~F.col("missing"), F.col("v") * F.col("coef") + F.col("const"))
+    return applied.select("site", "scenario", "level", "hour_idx", level_kwh.alias("level_kwh"))
 
 
 def _targets(targets: DataFrame) -> DataFrame:

@@ -77,9 +77,15 @@ def test_disaggregate_matches_brute_force(spark, folder):
             assert math.isclose(row.kwh, exp, rel_tol=1e-9, abs_tol=1e-9)
 
 
-def test_level_hours_equal_sum_of_sources(spark, sf001):
-    shapes = plans.base_shapes(spark, sf001).cache()
-    sources = spark.read.parquet(f"{sf001}/heat_sources.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_level_hours_equal_sum_of_sources(spark, folder):
+    import os
+
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    shapes = plans.base_shapes(spark, data_dir).cache()
+    sources = spark.read.parquet(f"{data_dir}/heat_sources.parquet")
     levels = wh.classify_heat_sources(sources).select("source_id", "level")
     direct = (wh.disaggregate_annual(sources, shapes).join(levels, "source_id")
               .groupBy("site", "scenario", "level", "hour_idx")
