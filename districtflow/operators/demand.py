@@ -98,9 +98,9 @@ def site_series_grid(totals: DataFrame) -> DataFrame:
     site_names = F.array_distinct(F.flatten(
         F.collect_list(F.transform("entries", lambda e: e["name"])).over(Window.partitionBy("site"))))
     with_names = (per_scenario.withColumn("site_names", site_names)
-                  .select("site", "scenario", "entries", F.explode("site_names").alias("name")))
-    amount = F.get(F.filter("entries", lambda e: e["name"].eqNullSafe(F.col("name"))), 0)["amount"]
-    return with_names.select("site", "scenario", F.concat(F.col("name"), F.lit("-demand")).alias("name"),
+                  .select("site", "scenario", "entries", F.explode("site_names").alias("series")))
+    amount = F.get(F.filter("entries", lambda e: e["name"].eqNullSafe(F.col("series"))), 0)["amount"]
+    return with_names.select("site", "scenario", F.concat(F.col("series"), F.lit("-demand")).alias("name"),
                              F.coalesce(amount, F.lit(0.0)).alias("amount"))
 
 
