@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from districtflow.functions.columns import horizon_year, hour_of_year
 from districtflow.functions.tables import parameter_table
 from districtflow.operators import (assembly as ops, costs as cost_ops, demand, heat_pumps as hp_ops,
                                     stock as stock_ops, waste_heat as wh_ops, weather)
-from districtflow.plans import costs as cost_plans, heat_pumps as hp_plans, waste_heat as wh_plans
+from districtflow.plans import costs as cost_plans
 from districtflow.session import materialize
 from districtflow.sources.sinks import write_partitioned
 from districtflow.sources.tables import Tables
@@ -42,9 +44,11 @@ def _wide_layer(df: DataFrame, layer: int, scenario_col: str, value_cols: list[s
 
 
 def _year_selection(regions: DataFrame) -> DataFrame:
-    rows = [(f"scenario_{y}", s, r) for y in CATALOG_YEARS for s, r in ((ALL, 0), (f"scenario_{y}", 1))]
-    sel = parameter_table(regions.sparkSession, rows, "package string, scenario string, scenario_rank int")
-    return regions.crossJoin(F.broadcast(sel))
+    """Each region's three cost-year packages, reading 'ALL' first and then their own year."""
+    entries = F.array(*[F.struct(F.lit(f"scenario_{y}").alias("package"), F.lit(scenario).alias("scenario"),
+                                 F.lit(rank).alias("scenario_rank"))
+                        for y in CATALOG_YEARS for scenario, rank in ((ALL, 0), (f"scenario_{y}", 1))])
+    return regions.select("region", F.inline(entries))
 
 
 def overlay_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +83,38 @@ SEQUENCE_ROUTES = [
 ]
 
 
-def _sequence_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+@dataclass
+class PackageInputs:
+    """Results that several parts of a package read, each computed once.
+
+    The hourly demand statistics and the rescaled waste-heat series are written
+    to the checkpoint folder, so the load files are read and reduced once for the
+    demand layers, sequences, shapes and capacities together.
+    """
+
+    tables: Tables
+    profiles: DataFrame
+    totals: DataFrame
+    rescaled: DataFrame
+
+
+def package_inputs(spark: SparkSession, data_dir: str) -> PackageInputs:
+    t = Tables(spark, data_dir)
+    stats = materialize(demand.hourly_series_stats(t.building_loads, t.building_sidecars))
+    hourly = stats.select("site", "scenario", "name", F.col("hour_idx").cast("int"), "kwh", "n_buildings")
+    profiles = demand.normalize_profiles(hourly).select("site", "scenario", "name", "hour_idx", "ts", "kwh",
+                                                        "share")
+    totals = demand.annual_totals_from_stats(stats)
+    rescaled = materialize(wh_ops.rescale_to_targets(t.heat_sources, wh_ops.base_shapes(profiles),
+                                                     t.heat_targets))
+    return PackageInputs(t, profiles, totals, rescaled)
+
+
+def _sequence_series(spark: SparkSession, data_dir: str,
+                     profiles: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
-    profiles = demand.demand_profiles(t.building_loads, t.building_sidecars)
+    if profiles is None:
+        profiles = demand.demand_profiles(t.building_loads, t.building_sidecars)
     demand_series = profiles.select("site", "scenario", F.lit("demand").alias("source"), "name", "hour_idx", "ts",
                                     F.col("share").alias("value"))
     demand_routes = profiles.select("name").distinct().select(
@@ -110,29 +143,27 @@ def overlay_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.overlay_sequences(series, routes)
 
 
-def _package_layers(spark: SparkSession, data_dir: str, regions: DataFrame) -> DataFrame:
-    t = Tables(spark, data_dir)
+def _package_layers(spark: SparkSession, data_dir: str, inputs: PackageInputs) -> DataFrame:
+    t = inputs.tables
     params = t.cost_params
-    catalog = cost_plans.catalog_parameters(spark, data_dir).crossJoin(regions).select(
-        F.lit(1).alias("layer"), "scenario", "region", "name", "var_name",
+    catalog = cost_plans.catalog_parameters(spark, data_dir).select(
+        F.lit(1).alias("layer"), "scenario", F.lit(None).cast("string").alias("region"), "name", "var_name",
         F.col("var_value").cast("string").alias("var_value"))
     costs = _wide_layer(cost_ops.annual_capacity_costs(params), 2, "scenario",
                         ["capacity_cost", "storage_capacity_cost"])
-    capacities = _wide_layer(hp_plans.heat_pump_capacities(spark, data_dir), 3, "scenario",
-                             ["capacity_potential", "full_load_time_max"])
-    totals = _wide_layer(demand.annual_demand_totals(t.building_loads, t.building_sidecars), 4, "scenario",
-                         ["amount"])
+    dynamic = hp_ops.percentile_capacity(hp_ops.align_energy_cop(inputs.rescaled))
+    capacities = _wide_layer(hp_ops.heat_pump_capacities(dynamic, hp_ops.static_capacity(t.heat_targets)), 3,
+                             "scenario", ["capacity_potential", "full_load_time_max"])
+    totals = _wide_layer(inputs.totals, 4, "scenario", ["amount"])
     air = _wide_layer(cost_plans.air_heat_pump_costs(spark, data_dir), 5, "scenario",
                       ["capacity_cost", "fixom_cost", "lifetime", "marginal_cost"])
     return (_param_layer(params, 0).unionByName(catalog).unionByName(costs).unionByName(capacities)
             .unionByName(totals).unionByName(air))
 
 
-def _package_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def _package_selection(totals: DataFrame) -> DataFrame:
     """Per site and demand scenario: 'ALL', then 'scenario_{year}', then the scenario itself."""
-    t = Tables(spark, data_dir)
-    scenarios = demand.annual_demand_totals(t.building_loads, t.building_sidecars).select(
-        F.col("site").alias("region"), F.col("scenario").alias("package")).distinct()
+    scenarios = totals.select(F.col("site").alias("region"), F.col("scenario").alias("package")).distinct()
     year = horizon_year(F.split(F.col("package"), "_").getItem(0))
     entries = F.array(
         F.struct(F.lit(ALL).alias("scenario"), F.lit(0).alias("scenario_rank")),
@@ -141,20 +172,21 @@ def _package_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.select("region", "package", F.inline(entries))
 
 
-def package_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+def package_elements(spark: SparkSession, data_dir: str, inputs: PackageInputs | None = None) -> DataFrame:
     """Element rows of every site and demand scenario with all parameter layers applied.
 
     Columns: site, scenario, grp, component, name, attribute, value.
     """
-    selection = _package_selection(spark, data_dir)
+    inputs = inputs or package_inputs(spark, data_dir)
+    selection = _package_selection(inputs.totals)
     regions = selection.select("region").distinct()
     elements = ops.expand_components(regions, ops.blueprint_table(spark))
-    overlaid = ops.overlay_elements(elements, _package_layers(spark, data_dir, regions), selection)
+    overlaid = ops.overlay_elements(elements, _package_layers(spark, data_dir, inputs), selection)
     return overlaid.select(F.col("region").alias("site"), F.col("package").alias("scenario"), "grp", "component",
                            "name", "attribute", "value")
 
 
-def package_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def package_sequences(spark: SparkSession, data_dir: str, inputs: PackageInputs | None = None) -> DataFrame:
     """Hourly rows of every package's sequence groups.
 
     Routed demand shares, solar heat and air COP, plus the waste-heat potentials
@@ -162,7 +194,8 @@ def package_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     written once to the checkpoint folder and read by both of the latter.
     Columns: site, scenario, sequence_group, column, hour_idx, ts, value.
     """
-    rescaled = materialize(wh_plans.rescale_to_targets(spark, data_dir))
+    inputs = inputs or package_inputs(spark, data_dir)
+    rescaled = inputs.rescaled
     potentials = wh_ops.waste_heat_profiles(rescaled).select(
         "site", "scenario", F.lit("heatpumps_profile").alias("sequence_group"), F.col("name").alias("column"),
         "hour_idx", "ts", F.col("kwh").alias("value"))
@@ -170,7 +203,8 @@ def package_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "site", "scenario", F.lit("heatpumps_profile").alias("sequence_group"),
         F.concat(F.col("technology"), F.lit(hp_ops.COP_SUFFIX)).alias("column"), "hour_idx",
         hour_of_year(F.col("year"), F.col("hour_idx")).alias("ts"), F.col("cop").alias("value"))
-    return overlay_sequences(spark, data_dir).unionByName(potentials).unionByName(cops)
+    series, routes = _sequence_series(spark, data_dir, inputs.profiles)
+    return ops.overlay_sequences(series, routes).unionByName(potentials).unionByName(cops)
 
 
 def resource_list(elements: DataFrame, sequences: DataFrame) -> DataFrame:
@@ -202,15 +236,17 @@ def scenario_package(spark: SparkSession, data_dir: str) -> DataFrame:
     and air heat-pump costs laid over each other) and the sequences of each
     package and lists them; ``write_scenario_package`` writes the same package.
     """
-    return resource_list(package_elements(spark, data_dir), package_sequences(spark, data_dir))
+    inputs = package_inputs(spark, data_dir)
+    return resource_list(package_elements(spark, data_dir, inputs), package_sequences(spark, data_dir, inputs))
 
 
 def write_scenario_package(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write every package: element tables per group (JSON attribute maps), long
     sequences per group (Parquet) and the resource list, each partitioned by site
     and scenario so a re-run of one package replaces only its own folders."""
-    elements = package_elements(spark, data_dir)
-    sequences = package_sequences(spark, data_dir)
+    inputs = package_inputs(spark, data_dir)
+    elements = package_elements(spark, data_dir, inputs)
+    sequences = package_sequences(spark, data_dir, inputs)
     wide_elements = (elements.groupBy("site", "scenario", F.col("grp").alias("resource"), "name")
                      .agg(F.map_from_entries(F.collect_list(F.struct("attribute", "value"))).alias("attributes")))
     element_path = write_partitioned(

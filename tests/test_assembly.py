@@ -49,6 +49,7 @@ def test_overlay_later_layer_then_later_scenario_wins(spark):
         (1, "ALL", "r1", "hp_a", "marginal_cost", "6"),     # later layer beats earlier layer
         (0, "s2050", "r1", "hp_a", "capacity", "9"),        # scenario not selected by the package
         (0, "ALL", "r1", "no_such_component", "capacity", "7"),
+        (2, "s2035", None, "hp_a", "efficiency", "0.5"),    # no region: applies to every region
     ], "layer int, scenario string, region string, name string, var_name string, var_value string")
     selection = parameter_table(spark, [("r1", "p2035", "ALL", 0), ("r1", "p2035", "s2035", 1)],
                                 "region string, package string, scenario string, scenario_rank int")
@@ -57,10 +58,11 @@ def test_overlay_later_layer_then_later_scenario_wins(spark):
     assert got[("hp_a", "capacity")] == "2"
     assert got[("hp_a", "marginal_cost")] == "6"
     assert got[("hp_a", "to_bus")] == "heat"
+    assert got[("hp_a", "efficiency")] == "0.5"
     assert got[("heat-demand", "amount")] is None
     assert out.count() == elements.count()
     unmatched = ops.unmatched_layer_rows(elements, layers).select("name").collect()
-    assert [r.name for r in unmatched] == ["no_such_component"]
+    assert sorted(r.name for r in unmatched) == ["no_such_component"]
 
 
 def test_overlay_sequences_filters_and_priorities(spark):
