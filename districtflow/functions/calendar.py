@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from districtflow.functions.tables import parameter_table
+from districtflow.functions.tables import hour_axis, literal_rows
 
 from districtflow.functions.columns import hour_of_year
 
@@ -29,7 +29,6 @@ def calendar_parts(year: Column, hour_idx: Column) -> dict[str, Column]:
 
 def hourly_calendar(spark: SparkSession, years: list[int]) -> DataFrame:
     """(year, hour_idx, ts, month, hour, weekday) for each of the given years."""
-    ys = parameter_table(spark, [(int(y),) for y in years], "year int")
-    cal = ys.crossJoin(F.broadcast(hour_spine(spark)))
+    cal = spark.range(1).select(literal_rows([(int(y),) for y in years], "year int")).select("*", hour_axis())
     parts = calendar_parts(F.col("year"), F.col("hour_idx"))
     return cal.select("year", "hour_idx", *[v.alias(k) for k, v in parts.items()])

@@ -8,7 +8,7 @@ which is safe to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def _fields(ddl: str) -> list[tuple[str, str]]:
@@ -36,3 +36,20 @@ def parameter_table(spark: SparkSession, rows, ddl: str) -> DataFrame:
     values = ", ".join("(" + ", ".join(_literal(v) for v in row) + ")" for row in rows)
     select = ", ".join(f"CAST({c} AS {dtype}) AS `{name}`" for c, (name, dtype) in zip(cols, fields))
     return spark.sql(f"SELECT {select} FROM VALUES {values} AS t({', '.join(cols)})")
+
+
+def literal_rows(rows, ddl: str) -> Column:
+    """A generator column yielding the given fixed rows for every input row: ``df.select("*", literal_rows(..))``.
+
+    Multiplies each row by a short, fixed list (years, orientations, topologies)
+    inside the same task, with no join and no shuffle.
+    """
+    fields = _fields(ddl)
+    structs = [F.struct(*[F.lit(v).cast(dtype).alias(name) for v, (name, dtype) in zip(row, fields)])
+               for row in rows]
+    return F.inline(F.array(*structs))
+
+
+def hour_axis(hours: int = 8760, name: str = "hour_idx") -> Column:
+    """A generator column yielding hour indexes 0..hours-1 for every input row."""
+    return F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias(name)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from districtflow.functions.tables import parameter_table
+from districtflow.functions.tables import literal_rows, parameter_table
 
 STOCK_KEY = ["site", "topology", "cluster"]
 
@@ -80,10 +80,9 @@ def _horizons(spark: SparkSession) -> DataFrame:
 
 def project_stock(merged: DataFrame, growth: DataFrame) -> DataFrame:
     """Status quo plus 2035 and 2050 rows: area x (1 + f x growth), units rounded half to even."""
-    horizons = F.broadcast(_horizons(merged.sparkSession))
     with_growth = merged.join(F.broadcast(growth.select("cluster", "growth")), "cluster", "left")
     scale = F.lit(1.0) + F.col("factor") * F.coalesce(F.col("growth"), F.lit(0.0))
-    projected = with_growth.crossJoin(horizons)
+    projected = with_growth.select("*", literal_rows(HORIZON_FACTORS, "horizon string, horizon_rank int, factor double"))
     return projected.select(
         *STOCK_KEY, "horizon",
         F.when(F.col("factor").isNull(), F.col("area_m2")).otherwise(F.col("area_m2") * scale)
@@ -160,11 +159,10 @@ def scenario_grid(weather: DataFrame) -> DataFrame:
     parts = F.split(stem, r"\.")
     period = F.get(parts, 1)
     periods = parameter_table(spark, list(PERIOD_HORIZONS.items()), "period string, horizon string")
-    topologies = parameter_table(spark, TOPOLOGIES, "topology string, sim_topology string")
     dated = (files.withColumn("period", period)
              .withColumn("climate", F.substring(F.get(parts, 0), 5, 1 << 20))
              .join(F.broadcast(periods), "period", "inner"))
-    grid = dated.crossJoin(F.broadcast(topologies))
+    grid = dated.select("*", literal_rows(TOPOLOGIES, "topology string, sim_topology string"))
     return grid.select(
         "station", "weather_file", "climate", "period", "horizon", "topology", "sim_topology",
         F.concat_ws("_", "horizon", "climate", "topology").alias("scenario_name"))

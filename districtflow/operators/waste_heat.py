@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from districtflow.functions.tables import parameter_table
+from districtflow.functions.tables import hour_axis, literal_rows, parameter_table
 
 from districtflow.functions.calendar import calendar_parts, hour_spine
 from districtflow.functions.columns import horizon_year, hour_of_year, null_if_any_null_sum
@@ -111,7 +111,7 @@ def availability_mask(sources: DataFrame, year: int = 2025) -> DataFrame:
     attrs = _source_attributes(sources)
     # Spread the (small) source table before multiplying it by 8760 hours.
     attrs = attrs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source_id")
-    hours = attrs.crossJoin(F.broadcast(hour_spine(spark)))
+    hours = attrs.select("*", hour_axis())
     cal = calendar_parts(F.lit(year), F.col("hour_idx"))
     return hours.select(
         "source_id", "hour_idx",
@@ -147,9 +147,9 @@ def base_shapes(profiles: DataFrame) -> DataFrame:
     sums = (profiles.join(F.broadcast(mapping), "name", "inner")
             .groupBy("site", "scenario", "shape", "hour_idx")
             .agg(F.sum(F.coalesce(F.col("share"), F.lit(0.0))).alias("value")))
-    shapes = parameter_table(spark, [(s,) for s in SHAPE_SERIES], "shape string")
     spine = (profiles.select("site", "scenario").distinct()
-             .crossJoin(F.broadcast(shapes)).crossJoin(F.broadcast(hour_spine(spark))))
+             .select("*", literal_rows([(s,) for s in SHAPE_SERIES], "shape string"))
+             .select("*", hour_axis()))
     filled = (spine.join(sums, ["site", "scenario", "shape", "hour_idx"], "left")
               .withColumn("value", F.coalesce(F.col("value"), F.lit(0.0))))
     total = F.sum("value").over(Window.partitionBy("site", "scenario", "shape"))
@@ -291,7 +291,7 @@ def rescale_to_targets(sources: DataFrame, shapes: DataFrame, targets: DataFrame
                             "level string, source_key string")
     cool = shapes.filter(F.col("shape") == "cool").select("site", "scenario", "hour_idx",
                                                           F.col("share").alias("cool_share"))
-    spine = cool.crossJoin(F.broadcast(names))
+    spine = cool.select("*", literal_rows(list(LEVEL_TARGET_KEYS.items()), "level string, source_key string"))
     full = (spine.join(per_level, ["site", "scenario", "level", "hour_idx"], "left")
             .join(_targets(targets), ["site", "source_key"], "left"))
     year = _scenario_year(F.col("scenario"))

@@ -12,7 +12,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from districtflow.functions.tables import parameter_table
+from districtflow.functions.tables import literal_rows, parameter_table
 
 from districtflow.functions.columns import carnot_cop
 
@@ -126,11 +126,16 @@ def solar_position(weather: DataFrame, latitude: float = LATITUDE, longitude: fl
                           sun["zenith_deg"].alias("zenith_deg"), sun["azimuth_deg"].alias("azimuth_deg"))
 
 
-def surfaces(spark: SparkSession, include_flat: bool = True) -> DataFrame:
+def surface_rows(include_flat: bool = True) -> list[tuple[int, int]]:
+    """(tilt, azimuth) of the computed PV orientations, and the flat collector plane."""
     rows = [(t, a) for t in PV_TILTS for a in PV_AZIMUTHS]
     if include_flat:
         rows.append(FLAT)
-    return parameter_table(spark, rows, "tilt int, azimuth int")
+    return rows
+
+
+def surfaces(spark: SparkSession, include_flat: bool = True) -> DataFrame:
+    return parameter_table(spark, surface_rows(include_flat), "tilt int, azimuth int")
 
 
 def _irradiance_terms(ghi: Column, dhi: Column, zenith: Column, sun_az: Column,
@@ -155,7 +160,7 @@ def _with_sun(weather: DataFrame) -> DataFrame:
 def plane_irradiance(weather: DataFrame) -> DataFrame:
     """DNI and irradiance on each tilted surface (ten PV orientations and the flat plane)."""
     hours = _with_sun(weather)
-    expanded = hours.crossJoin(F.broadcast(surfaces(weather.sparkSession)))
+    expanded = hours.select("*", literal_rows(surface_rows(), "tilt int, azimuth int"))
     ghi = F.coalesce(F.col("ghi"), F.lit(0.0))
     dhi = F.coalesce(F.col("dhi"), F.lit(0.0))
     dni, poa = _irradiance_terms(ghi, dhi, F.col("zenith"), F.col("sun_az"), F.col("tilt"), F.col("azimuth"))
@@ -183,7 +188,7 @@ def solar_thermal_yield(weather: DataFrame) -> DataFrame:
 def pv_orientation_yield(weather: DataFrame) -> DataFrame:
     """Fixed-mount PV output per installed watt for the ten orientations, after system losses."""
     hours = _with_sun(weather)
-    expanded = hours.crossJoin(F.broadcast(surfaces(weather.sparkSession, include_flat=False)))
+    expanded = hours.select("*", literal_rows(surface_rows(include_flat=False), "tilt int, azimuth int"))
     ghi = F.coalesce(F.col("ghi"), F.lit(0.0))
     dhi = ghi * diffuse_fraction_expr(F.col("ghi"), F.col("dhi"))
     _, poa = _irradiance_terms(ghi, dhi, F.col("zenith"), F.col("sun_az"), F.col("tilt"), F.col("azimuth"))
