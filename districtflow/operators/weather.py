@@ -265,12 +265,15 @@ def wind_feedin(weather: DataFrame, curves: DataFrame) -> DataFrame:
     hours = weather.select("station", "weather_file", F.col("row_pos").alias("hour_idx"), hub.alias("hub_ms"))
     segs = curve_segments(curves)
     turbines = segs.select("turbine", "rated_kw").distinct()
+    # Every hour once per turbine: the curve table is fixed-size (it does not grow with the weather data).
     per_turbine = hours.crossJoin(F.broadcast(turbines))
-    s = segs.select("turbine", "v0", "p0", "v1", "p1")
-    hit = ((per_turbine["turbine"] == s["turbine"])
-           & (((per_turbine["hub_ms"] >= s["v0"]) & (per_turbine["hub_ms"] < s["v1"]))
-              | (s["v1"].isNull() & (per_turbine["hub_ms"] == s["v0"]))))
-    joined = per_turbine.join(F.broadcast(s), hit, "left").drop(s["turbine"])
+    # Segment columns get their own names: both sides derive from the same curve table.
+    s = segs.select(F.col("turbine").alias("seg_turbine"), "v0", "p0", "v1", "p1")
+    hub_ms = F.col("hub_ms")
+    hit = ((F.col("turbine") == F.col("seg_turbine"))
+           & (((hub_ms >= F.col("v0")) & (hub_ms < F.col("v1")))
+              | (F.col("v1").isNull() & (hub_ms == F.col("v0")))))
+    joined = per_turbine.join(F.broadcast(s), hit, "left").drop("seg_turbine")
     frac = F.when(F.col("v1").isNull(), F.lit(0.0)).otherwise(
         (F.col("hub_ms") - F.col("v0")) / (F.col("v1") - F.col("v0")))
     power = F.when(F.col("v0").isNull(), F.lit(0.0)).otherwise(F.col("p0") + (F.col("p1") - F.col("p0")) * frac)
