@@ -173,8 +173,10 @@ def solar_thermal_yield(weather: DataFrame) -> DataFrame:
     ghi = F.coalesce(F.col("ghi"), F.lit(0.0))
     dhi = F.coalesce(F.col("dhi"), F.lit(0.0))
     _, poa = _irradiance_terms(ghi, dhi, F.col("zenith"), F.col("sun_az"), F.lit(FLAT[0]), F.lit(FLAT[1]))
-    means = weather.groupBy("station", "weather_file").agg(F.avg("temp_c").alias("t_mean"))
-    staged = hours.join(means, ["station", "weather_file"], "inner").withColumn("irradiance", poa)
+    # Mean air temperature of the whole file as a window (one file is 8760 hours), so the
+    # weather table is read once.
+    t_mean = F.avg("temp_c").over(Window.partitionBy("station", "weather_file"))
+    staged = hours.withColumn("t_mean", t_mean).withColumn("irradiance", poa)
     e = F.col("irradiance")
     dt = F.lit(COLLECTOR_INLET_C) + (F.lit(COLLECTOR_INLET_C) - F.col("t_mean")) - F.col("temp_c")
     eta0, a1, a2 = COLLECTOR
