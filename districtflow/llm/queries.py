@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from districtflow.llm.common import read_table
 from districtflow.llm.exact_copies import exact_copies
+from districtflow.llm.quality import quality_rules
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays for its text."""
     return exact_copies(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its counts, its distances from its language and the verdict."""
+    judged = quality_rules(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         "class_distance", "word_distance")
