@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from districtflow.llm.common import read_table
 from districtflow.llm.exact_copies import exact_copies
 from districtflow.llm.quality import quality_rules
+from districtflow.llm.secrets import count_kind, find_secrets, span_list
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +21,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules(read_table(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                          "class_distance", "word_distance")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number and the places of the secrets in it."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *[count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
