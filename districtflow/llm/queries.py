@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from districtflow.llm.bpe import tokenizer_columns, tokenize
 from districtflow.llm.common import read_table
 from districtflow.llm.exact_copies import exact_copies
 from districtflow.llm.quality import quality_rules
 from districtflow.llm.secrets import count_kind, find_secrets, span_list
 
 
+def word_tokenizer_file() -> str:
+    """The lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays for its text."""
     return exact_copies(read_table(spark, folder, "documents"))
@@ -29,3 +37,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests of both."""
+    _, decode = tokenizer_columns(spark, word_tokenizer_file())
+    encoded = tokenize(read_table(spark, folder, "documents").select("doc_id", "text"), word_tokenizer_file())
+    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(decode("token_ids").cast("binary"), 256).alias("decoded_sha256"))
