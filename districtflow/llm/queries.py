@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from districtflow.llm.bpe import tokenizer_columns, tokenize
 from districtflow.llm.common import read_table
 from districtflow.llm.exact_copies import exact_copies
+from districtflow.llm.mixing import mix_sources
+from districtflow.llm.near_copies import near_copies
 from districtflow.llm.quality import quality_rules
 from districtflow.llm.secrets import count_kind, find_secrets, span_list
 
@@ -45,3 +47,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     encoded = tokenize(read_table(spark, folder, "documents").select("doc_id", "text"), word_tokenizer_file())
     return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(decode("token_ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The order in which documents are read when their sources are mixed to temperature weights."""
+    return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "source", "pass", "position")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies over four-word shingles."""
+    return near_copies(read_table(spark, folder, "documents"), n_words=4)
