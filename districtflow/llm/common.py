@@ -19,7 +19,10 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-@F.arrow_udf("string")
-def lower_ascii(text: pa.Array) -> pa.Array:
-    """Lower-case A-Z and leave every other character as it is, unlike SQL's ``lower``."""
+def _lower_ascii(text: pa.Array) -> pa.Array:
     return pc.ascii_lower(text)
+
+
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A-Z and leave every other character as it is, unlike SQL's ``lower``."""
+    return F.arrow_udf(_lower_ascii, "string")(text)

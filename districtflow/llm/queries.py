@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtflow.llm.bpe import tokenizer_columns, tokenize
+from districtflow.llm.bpe import tokenize
 from districtflow.llm.common import read_table
 from districtflow.llm.exact_copies import exact_copies
 from districtflow.llm.mixing import mix_sources
 from districtflow.llm.near_copies import near_copies
 from districtflow.llm.quality import quality_rules
 from districtflow.llm.secrets import count_kind, find_secrets, span_list
+from districtflow.llm.warc import read_archives, remove_archives, write_archives
+from districtflow.session import checkpoint_root, fresh_subfolder, materialize
 
 
 def word_tokenizer_file() -> str:
@@ -43,10 +45,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of both."""
-    _, decode = tokenizer_columns(spark, word_tokenizer_file())
-    encoded = tokenize(read_table(spark, folder, "documents").select("doc_id", "text"), word_tokenizer_file())
+    texts = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = tokenize(texts, word_tokenizer_file(), decoded_col="decoded")
     return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(decode("token_ids").cast("binary"), 256).alias("decoded_sha256"))
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +59,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies over four-word shingles."""
     return near_copies(read_table(spark, folder, "documents"), n_words=4)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as found in the archives after writing all pages to the shared checkpoint folder."""
+    archives = fresh_subfolder(checkpoint_root(spark), "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    records = materialize(read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+    remove_archives(archives)
+    return records
