@@ -35,31 +35,39 @@ def _without(column: str, pattern: str) -> Column:
     return F.regexp_replace(column, pattern, "")
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words that lie in a window of five words found more than once in the text."""
-    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    return F.when(F.size(words) >= WINDOW, hashes).otherwise(F.array().cast("array<bigint>"))
+def _with_repeats(docs: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: words in five-word windows that are found more than once in the text.
 
-
-def _covered(hashes: Column) -> Column:
-    ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
-    same = F.zip_with(ordered, F.slice(ordered, F.lit(2), F.size(hashes)),
+    A window's hash is built from the hashes of its halves, so each step touches an array once. The steps are
+    columns of their own, which keeps Spark from computing them again for every element.
+    """
+    def joined(left, right, distance):
+        return F.zip_with(left, F.slice(right, F.lit(distance + 1), F.size("words")), lambda a, b: F.xxhash64(a, b))
+
+    n_windows = F.greatest(F.lit(0), F.size("words") - WINDOW + 1)
+    docs = (docs.withColumn("_one", F.transform("words", lambda w: F.xxhash64(w)))
+            .withColumn("_two", joined("_one", "_one", 1)).withColumn("_four", joined("_two", "_two", 2))
+            .withColumn("_windows", F.slice(joined("_four", "_one", 4), F.lit(1), n_windows)))
+    ordered = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+    docs = docs.withColumn("_ordered", F.when(F.size("_windows") > F.size(F.array_distinct("_windows")), ordered))
+    same = F.zip_with("_ordered", F.slice("_ordered", F.lit(2), F.size("_ordered")),
                       lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["start"], b["start"])))
     starts = F.array_sort(F.flatten(F.filter(same, lambda pair: pair.isNotNull())))
-    start = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).cast("long").alias("total"))
-    return F.aggregate(starts, start, lambda seen, i: F.struct(
+    begin = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).cast("long").alias("total"))
+    covered = F.aggregate(starts, begin, lambda seen, i: F.struct(
         i.alias("last"), (seen["total"] + F.least(F.lit(WINDOW), i - seen["last"])).alias("total")), lambda seen: seen["total"])
+    return (docs.withColumn("n_repeat_words", F.when(F.col("_ordered").isNull(), F.lit(0).cast("long")).otherwise(covered))
+            .drop("_one", "_two", "_four", "_windows", "_ordered"))
 
 
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the counts that the rules use, and ``words`` and ``window_hashes`` arrays; null text counts as empty."""
+    """Add the counts that the rules use, and the ``words``; null text counts as empty."""
     blank = f"[{BLANKS}]"
     docs = docs.withColumn("_text", text_or_empty(text_col)).withColumn("_trimmed", F.btrim("_text", F.lit(BLANKS)))
     docs = docs.withColumn("words", F.when(F.col("_trimmed") == "", F.array().cast("array<string>"))
                            .otherwise(F.split("_trimmed", blank + "+")))
     lines = F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    docs = (docs.withColumn("_rest", _without("_text", rf"[\p{{L}}{BLANKS}]+")).withColumn("_lines", lines)
-            .withColumn("window_hashes", _repeated_words(F.col("words"))))
+    docs = _with_repeats(docs.withColumn("_rest", _without("_text", rf"[\p{{L}}{BLANKS}]+")).withColumn("_lines", lines))
     return (docs.withColumn("n_words", F.size("words").cast("long"))
             .withColumn("n_chars_read", F.length("_text"))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
@@ -69,9 +77,7 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .withColumn("n_blanks", F.length("_text") - F.col("word_chars"))
             .withColumn("n_marks", F.length("_rest") - F.col("n_symbols") - F.col("n_digits"))
             .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-            .withColumn("n_repeat_words", F.when(F.size("window_hashes") == F.size(F.array_distinct("window_hashes")), F.lit(0))
-                        .otherwise(_covered(F.col("window_hashes"))).cast("long"))
-            .drop("_trimmed", "_rest", "_lines", "window_hashes"))
+            .drop("_trimmed", "_rest", "_lines"))
 
 
 def _with_language(docs: DataFrame, lang_col: str, languages: Sequence[str]) -> DataFrame:
@@ -84,16 +90,23 @@ def _sum(values: Column) -> Column:
 
 def language_references(counted: DataFrame, n_common: int = N_COMMON_WORDS) -> DataFrame:
     """One row per ``_language``: class shares, the most common short words, and their shares with the rest last."""
-    classes = counted.groupBy("_language").agg(
-        F.array(*[F.sum(c) / F.sum("n_chars_read") for c in CLASSES]).alias("class_shares"), F.sum("n_words").alias("all_words"))
-    short = F.filter("words", lambda w: F.length(w) <= COMMON_WORD_CHARS)
-    frequencies = (counted.select("_language", F.explode(short).alias("word"))
-                   .groupBy("_language", F.lower("word").alias("word")).agg(F.count("*").alias("n")))
-    by_rank = Window.partitionBy("_language").orderBy(F.desc("n"), "word")
-    common = (frequencies.withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= n_common)
-              .groupBy("_language").agg(F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("common")))
-    found = classes.join(common, "_language").withColumn(
-        "shares", F.transform("common.n", lambda n: n / F.col("all_words")))
+    def entry(kind, word, n):
+        return F.struct(F.lit(kind).alias("kind"), word.alias("word"), n.cast("long").alias("n"))
+
+    totals = [entry(c, F.lit(""), F.col(c)) for c in (*CLASSES, "n_chars_read", "n_words")]
+    short = F.transform(F.filter("words", lambda w: F.length(w) <= COMMON_WORD_CHARS), lambda w: entry("word", F.lower(w), F.lit(1)))
+    frequencies = (counted.select("_language", F.inline(F.concat(F.array(*totals), short)))
+                   .groupBy("_language", "kind", "word").agg(F.sum("n").alias("n")))
+    by_rank = Window.partitionBy("_language", "kind").orderBy(F.desc("n"), "word")
+    ranked = frequencies.withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= n_common)
+
+    def total(kind):
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")))
+
+    found = ranked.groupBy("_language").agg(
+        F.array(*[total(c) / total("n_chars_read") for c in CLASSES]).alias("class_shares"), total("n_words").alias("all_words"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "word", F.struct("rank", "word", "n")))).alias("common"))
+    found = found.withColumn("shares", F.transform("common.n", lambda n: n / F.col("all_words")))
     return found.select("_language", "class_shares", F.col("common.word").alias("common_words"),
                         F.concat("shares", F.array(1 - _sum(F.col("shares")))).alias("word_shares"))
 
