@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from districtflow.llm.bpe import tokenize
 from districtflow.llm.common import read_table
 from districtflow.llm.exact_copies import exact_copies
+from districtflow.llm.main_text import extract_main_text
 from districtflow.llm.mixing import mix_sources
 from districtflow.llm.near_copies import near_copies
 from districtflow.llm.quality import quality_rules
@@ -69,3 +70,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
     remove_archives(archives)
     return records
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
