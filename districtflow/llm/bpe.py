@@ -24,13 +24,17 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+#: Unicode white space for a character class; spelled out, as libraries disagree on control characters.
+WHITE_SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 PIECE_CHARS = 1 << 16
 PIECE_IDS = 1 << 14
-#: A worker remembers so many encoded words, and the same number of those before them.
-REMEMBERED_WORDS = 250_000
+ROWS_AT_ONCE = 500
+#: A worker remembers so many encoded runs of text without spaces, and as many from before.
+REMEMBERED_RUNS = 200_000
 LONGEST_REMEMBERED = 64
 #: Pairs of tokens of which a worker remembers whether they can be neighbours.
 REMEMBERED_PAIRS = 1_000_000
@@ -46,31 +50,46 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class MergeTransducer:
-    """Encodes one word after another with the vocabulary and merge list of a tokenizer file."""
+class Vocabulary:
+    """Token strings and ids of a tokenizer file."""
 
     def __init__(self, specification: str):
-        spec = json.loads(specification)
-        model = spec["model"]
+        self.spec = json.loads(specification)
+        model = self.spec["model"]
         self.end = model.get("end_of_word_suffix") or ""
         self.ids: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
-        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.added = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
         self.tokens = [""] * (max([*self.ids.values(), *self.added.values()]) + 1)
         for token, i in (self.ids | self.added).items():
             self.tokens[i] = token
+        self.symbols = byte_symbols()
+
+
+class MergeTransducer(Vocabulary):
+    """Encodes one word after another with the vocabulary and merge list of a tokenizer file."""
+
+    def __init__(self, specification: str):
+        super().__init__(specification)
+        merges = self.spec["model"]["merges"]
+        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(merges)}
         self.lookahead = max([1, *(len(self._symbols(a + b)) for a, b in self.ranks)])
-        patterns = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
-        # White space is spelled out, as the libraries disagree on control characters.
-        blank = r"\t-\r\x20\x85\xA0  -     　"
-        self.words = regex.compile(patterns[0].replace(r"\s", blank)).findall
+        patterns = [p["pattern"]["Regex"] for p in self.spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
+        self.words = regex.compile(patterns[0].replace(r"\s", WHITE_SPACE)).findall
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        self.symbols = byte_symbols()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.lengths = self._lengths_by_start()
         self.packed = {token: i.to_bytes(4, "little") for token, i in (self.ids | self.added).items()}
+        self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _lengths_by_start(self) -> dict[str, tuple[int, ...]]:
+        """For the next three symbols of a word, the lengths of the tokens that can start there, longest first."""
+        lengths: dict[str, set[int]] = {}
+        for token in self.ids:
+            if not (self.end and token.endswith(self.end)):
+                lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        return {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
+
     def _symbols(self, token: str) -> list[str]:
         if self.end and token.endswith(self.end) and token != self.end:
             token = token[: -len(self.end)]
@@ -99,18 +118,44 @@ class MergeTransducer:
 
     def encode_word(self, word: str) -> Iterator[str]:
         """Tokens of one word of byte symbols, each as soon as it is stable."""
-        ids, pairs, lookahead, n = self.ids, self.pairs, self.lookahead, len(word)
+        return iter(self._search(word)) if len(word) <= 4 * self.lookahead else self._stream(word)
+
+    def _search(self, word: str) -> list[str]:
+        """A word whose end is in sight: take the longest token that fits, and step back from dead ends."""
+        ids, pairs, n = self.ids, self.pairs, len(word)
+        path, position, tried = [""], 0, []
+        while position < n:
+            before = path[-1]
+            rest = word[position:] + self.end
+            if rest in ids and (pairs.get((before, rest)) or self._fits(before, rest)):
+                path.append(rest)
+                break
+            if len(tried) < len(path):
+                tried.append(iter(self.lengths.get(word[position:position + 3], (2, 1))))
+            for length in tried[-1]:
+                token = word[position:position + length]
+                if position + length < n and token in ids:
+                    fits = pairs.get((before, token))
+                    if fits or fits is None and self._fits(before, token):
+                        path.append(token)
+                        position += length
+                        break
+            else:
+                tried.pop()
+                position -= len(path.pop())
+        return path[1:]
+
+    def _stream(self, word: str) -> Iterator[str]:
+        """A word of any length, with the last tokens of the recent prefixes as the only memory."""
+        ids, lookahead, n = self.ids, self.lookahead, len(word)
         base, last = 0, [""]  # last[i]: the last token of the encoding of word[:base + i]
         for end in range(1, n + 1):
             mark = self.end if end == n else ""
             for start in range(max(base, end - lookahead), end):
                 token = word[start:end] + mark
-                if token in ids:
-                    before = last[start - base]
-                    fits = pairs.get((before, token))
-                    if fits or fits is None and self._fits(before, token):
-                        last.append(token)
-                        break
+                if token in ids and self._fits(last[start - base], token):
+                    last.append(token)
+                    break
             if len(last) > 4 * lookahead and end < n:
                 ends = set(range(end - lookahead + 1, end + 1))
                 while len(ends) > 1:
@@ -130,17 +175,21 @@ class MergeTransducer:
             end -= len(token) - (len(self.end) if self.end and token.endswith(self.end) else 0)
         return tokens[::-1]
 
-    def _word_ids(self, word: str) -> bytes:
-        found = self.known.get(word)
+    def _ids_of(self, run: str) -> bytes:
+        """Ids of a run without spaces, which is one word or a few; the runs seen last are remembered."""
+        found = self.older.get(run)
         if found is None:
-            found = self.older.get(word)
-            if found is None:
-                symbols = "".join([self.symbols[b] for b in word.encode()])
+            words = self.words(run)
+            if words == [run]:
+                plain = run.isascii() and run.isprintable()
+                symbols = run if plain else "".join([self.symbols[b] for b in run.encode()])
                 found = b"".join([self.packed[t] for t in self.encode_word(symbols)])
-            if len(word) <= LONGEST_REMEMBERED:
-                if len(self.known) >= REMEMBERED_WORDS:
-                    self.older, self.known = self.known, {}
-                self.known[word] = found
+            else:
+                found = b"".join([self.known.get(w) or self._ids_of(w) for w in words])
+        if len(run) <= LONGEST_REMEMBERED:
+            if len(self.known) >= REMEMBERED_RUNS:
+                self.older, self.known = self.known, {}
+            self.known[run] = found
         return found
 
     def encode(self, text: str) -> Iterator[bytes]:
@@ -151,7 +200,9 @@ class MergeTransducer:
                 continue
             for piece in pieces(part):
                 piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-                yield b"".join(map(self._word_ids, self.words(piece)))
+                runs = piece.split(" ")
+                known = list(map(self.known.get, runs))
+                yield b"".join([self._ids_of(run) if ids is None else ids for run, ids in zip(runs, known)])
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -174,17 +225,17 @@ class Decoder:
     strings by spaces, which is what tokenizer files without a decoder of their own ask for.
     """
 
-    def __init__(self, transducer: MergeTransducer, words: bool = False):
+    def __init__(self, vocabulary: Vocabulary, words: bool = False):
         self.separator = b"" if words else b" "
-        self.bytes_of = [self._plain(t, transducer) if words else t.encode() for t in transducer.tokens]
+        self.bytes_of = [self._plain(t, vocabulary) if words else t.encode() for t in vocabulary.tokens]
         self.restart()
 
     @staticmethod
-    def _plain(token: str, transducer: MergeTransducer) -> bytes:
-        if token in transducer.added:
+    def _plain(token: str, vocabulary: Vocabulary) -> bytes:
+        if token in vocabulary.added:
             return token.encode()
-        values = {symbol: value for value, symbol in enumerate(transducer.symbols)}
-        word = token.removesuffix(transducer.end) if token != transducer.end else token
+        values = {symbol: value for value, symbol in enumerate(vocabulary.symbols)}
+        word = token.removesuffix(vocabulary.end) if token != vocabulary.end else token
         return bytes(values[c] for c in word) + b" " * (word != token)
 
     def restart(self) -> None:
@@ -215,33 +266,30 @@ def _transducer(specification: Broadcast) -> MergeTransducer:
 
 @lru_cache(maxsize=2)
 def _decoder(specification: Broadcast) -> Decoder:
-    return Decoder(_transducer(specification))
+    return Decoder(Vocabulary(specification.value))
 
 
-def tokenizer_columns(spark: SparkSession, tokenizer_file: str):
-    """Two column functions: text to token ids, and token ids to the text that the file's decoder gives.
+def tokenize(docs: DataFrame, tokenizer_file: str, text_col: str = "text", decoded_col: str | None = None) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens`` to each document; all rows and other columns stay as they are.
 
-    Ids are binary, little-endian unsigned 32-bit integers. Null text gives no ids, like empty text. The
-    decoder joins vocabulary strings by spaces, special tokens included; ``Decoder`` can restore the words instead.
+    Ids are binary, little-endian unsigned 32-bit integers. Null text gives no ids, like empty text. With
+    ``decoded_col`` the ids are also decoded again, the way tokenizer files without a decoder ask for.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        specification = spark.sparkContext.broadcast(file.read())
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        transducer = _transducer(specification)
-        return pa.array([b"".join(transducer.encode(t.as_py() or "")) for t in texts], pa.binary())
-
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        decoder = _decoder(specification)
-        return pa.array([decoder.decode(np.frombuffer(i.as_py() or b"", "<u4")) for i in ids], pa.string())
-
-    return encode, decode
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids`` (binary) and ``n_tokens`` to each document; rows and other columns stay as they are."""
-    encode, _ = tokenizer_columns(docs.sparkSession, tokenizer_file)
-    return (docs.withColumn("token_ids", encode(F.col(text_col).cast("string")))
-            .withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4)))
+        specification = docs.sparkSession.sparkContext.broadcast(file.read())
+    decoded = [decoded_col] if decoded_col else []
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer, decoder = _transducer(specification), _decoder(specification)
+        for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
+            ids = [b"".join(transducer.encode(text.as_py() or "")) for text in batch[text_col]]
+            texts = [pa.array([decoder.decode(np.frombuffer(i, "<u4")) for i in ids], pa.string()) for _ in decoded]
+            counts = pa.array([len(i) // 4 for i in ids], pa.int64())
+            yield pa.record_batch([*batch.columns, pa.array(ids, pa.binary()), counts, *texts],
+                                  names=[*batch.schema.names, "token_ids", "n_tokens", *decoded])
+
+    docs = docs.drop("token_ids", "n_tokens", *decoded).withColumn(text_col, F.col(text_col).cast("string"))
+    schema = StructType([*docs.schema.fields]).add("token_ids", "binary").add("n_tokens", "long")
+    for name in decoded:
+        schema = schema.add(name, "string")
+    return docs.mapInArrow(encode, schema)
