@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from districtflow.llm.bpe import tokenize
 from districtflow.llm.common import read_table
+from districtflow.llm import disclosure
 from districtflow.llm.exact_copies import exact_copies
 from districtflow.llm.main_text import extract_main_text
 from districtflow.llm.mixing import mix_sources
@@ -76,3 +77,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number and the places of the personal data in it."""
+    found = disclosure.find_personal_data(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *[disclosure.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in disclosure.PATTERNS],
+        F.sha2(disclosure.span_list(F.col("base")), 256).alias("base_sha256"), disclosure.span_list(F.col("found")).alias("spans"))
