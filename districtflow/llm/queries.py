@@ -15,6 +15,7 @@ from districtflow.llm.main_text import extract_main_text
 from districtflow.llm.mixing import mix_sources
 from districtflow.llm.near_copies import near_copies
 from districtflow.llm.quality import quality_rules
+from districtflow.llm.repeated_passages import remove_repeated_passages
 from districtflow.llm.secrets import count_kind, find_secrets, span_list
 from districtflow.llm.warc import read_archives, remove_archives, write_archives
 from districtflow.session import checkpoint_root, fresh_subfolder, materialize
@@ -85,3 +86,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[disclosure.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in disclosure.PATTERNS],
         F.sha2(disclosure.span_list(F.col("base")), 256).alias("base_sha256"), disclosure.span_list(F.col("found")).alias("spans"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with what is left of it without passages of earlier documents."""
+    left = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
