@@ -79,7 +79,7 @@ def block_schedule(blocks: DataFrame, exponent: float, seed: int) -> DataFrame:
     budget = (F.col("repeats") - F.col("pass") + 1) * F.col("source_tokens") - before
     fraction = F.when(F.col("pass") <= F.floor("repeats"), 1.0).when(F.col("tokens") > 0, budget / F.col("tokens")).otherwise(0.0)
     place = (F.col("pass") - 1 + (F.row_number().over(order) - 0.5) / F.count("*").over(Window.partitionBy("source", "pass")))
-    return (visits.withColumn("fraction", F.least(F.lit(1.0), fraction)).withColumn("position", place / F.col("repeats"))
+    return (visits.withColumn("fraction", F.least(F.lit(1.0), fraction)).withColumn("position", F.least(F.lit(1.0), place / F.col("repeats")))
             .where("fraction > 0").select("source", "block", "pass", "position", "fraction"))
 
 
