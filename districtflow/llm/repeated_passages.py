@@ -15,7 +15,7 @@ all windows into bins that can be compared one by one:
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -31,9 +31,10 @@ from districtflow.llm.suffix_order import SuffixOrder
 
 PIECE = 16
 SEGMENT_BYTES = 1 << 20
+ROWS_AT_ONCE = 2000
 SLOT_BITS, SLICE_BITS = 30, 6
 BIN_BYTES = 2 << 20
-NO_ID = np.iinfo(np.int64).max
+NO_ID = (1 << 63) - 1
 FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
 
@@ -107,40 +108,58 @@ def _bitmap(slices: Broadcast) -> np.ndarray:
     return bits
 
 
-ROW = "bin long, ids binary, keys binary, starts binary, sizes binary, text binary"
-SPANS = "key long, start int, end int"
+ROW = "bin long, n int, columns binary, text_size int, text binary"
+SPANS = "id long, check int, start int, end int"
+
+
+def known_repeats(parts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Which pieces of text are equal to one with a smaller id."""
+    earliest: dict[bytes, int] = {}
+    for part, id_ in zip(parts, ids.tolist()):
+        if earliest.get(part, NO_ID) >= id_:
+            earliest[part] = id_
+    return ids > np.fromiter(map(earliest.__getitem__, parts), np.int64, len(parts))
+
+
+def _packed(columns: Sequence[np.ndarray], text: bytes | None) -> tuple:
+    """Columns of a group of pieces and their text as one compressed row; see ``_unpacked``."""
+    data = b"".join(c.tobytes() for c in columns)
+    return (len(columns[0]), pa.compress(data, "zstd", asbytes=True), len(text or b""), text and pa.compress(text, "zstd", asbytes=True))
+
+
+def _unpacked(row: dict) -> tuple[list[np.ndarray], bytes | None]:
+    n = row["n"]
+    data = pa.decompress(row["columns"], n * 20, "zstd", asbytes=True)
+    columns = [np.frombuffer(data, kind, n, at * n) for kind, at in ((np.int64, 0), (np.int32, 8), (np.int32, 12), (np.int32, 16))]
+    return columns, row["text"] and pa.decompress(row["text"], row["text_size"], "zstd", asbytes=True)
 
 
 def candidate_text(texts: DataFrame, slices: Broadcast, length: int, n_bins: int) -> DataFrame:
     """Text around repeated anchors by bin; rows without text hold spans that are known to repeat others."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = _bitmap(slices)
-        for batch in batches:
-            parts, columns = [], []
-            for id_, key, text in zip(batch["id"].to_pylist(), batch["key"].to_pylist(), batch["bytes"]):
+        for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
+            parts, found = [], []
+            for id_, check, text in zip(batch["id"].to_pylist(), batch["check"].to_pylist(), batch["bytes"]):
                 text = text.as_py()
                 for anchors, first, last in anchor_runs(text, length):
                     slots = _slots(anchors)
                     kept = np.flatnonzero(bits[slots >> np.uint64(3)] & (np.uint8(128) >> (slots & np.uint64(7)).astype(np.uint8)))
                     ends = last[kept] + length
                     parts += [text[s:e] for s, e in zip(first[kept].tolist(), ends.tolist())]
-                    columns.append((np.full(len(kept), NO_ID if id_ is None else id_), np.full(len(kept), key), first[kept],
-                                    ends - first[kept], ((anchors[kept] * FACTORS[2]) >> np.uint64(8)).astype(np.int64) % n_bins))
+                    found.append((np.full(len(kept), NO_ID if id_ is None else id_), np.full(len(kept), check, np.int32),
+                                  first[kept].astype(np.int32), (ends - first[kept]).astype(np.int32),
+                                  ((anchors[kept] * FACTORS[2]) >> np.uint64(8)).astype(np.int64) % n_bins))
             if not parts:
                 continue
-            ids, keys, starts, sizes, bins = map(np.concatenate, zip(*columns))
-            earliest: dict[bytes, int] = {}
-            for part, id_ in zip(parts, ids.tolist()):
-                if earliest.get(part, NO_ID) >= id_:
-                    earliest[part] = id_
-            repeats = ids > np.fromiter(map(earliest.__getitem__, parts), np.int64, len(parts))
+            *columns, bins = map(np.concatenate, zip(*found))
+            repeats = known_repeats(parts, columns[0])
             order = np.lexsort((repeats, bins))
             borders = np.flatnonzero((np.diff(bins[order]) != 0) | (np.diff(repeats[order]) != 0)) + 1
-            rows = [(int(bins[g[0]]), ids[g].tobytes(), keys[g].tobytes(), starts[g].tobytes(), sizes[g].tobytes(),
-                     None if repeats[g[0]] else b"".join([parts[i] for i in g.tolist()])) for g in np.split(order, borders)]
-            for i in range(0, len(rows), 1000):
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows[i:i + 1000]), [pa.int64(), *[pa.binary()] * 5])],
-                                      names=["bin", "ids", "keys", "starts", "sizes", "text"])
+            rows = [(int(bins[g[0]]), *_packed([c[g] for c in columns], None if repeats[g[0]] else b"".join([parts[i] for i in g.tolist()])))
+                    for g in np.split(order, borders)]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary()])],
+                                  names=["bin", "n", "columns", "text_size", "text"])
 
     return texts.mapInArrow(cut, ROW)
 
@@ -165,28 +184,32 @@ def repeated_windows(text: bytes, ids: np.ndarray, sizes: np.ndarray, length: in
 
 
 def repeated_spans(candidates: DataFrame, length: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of text that repeats an earlier document; spans may overlap."""
+    """``id``, ``check``, ``start`` and ``end`` of text that repeats an earlier document; spans may overlap."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (dict(zip(batch.schema.names, (v.as_py() for v in row))) for batch in batches for row in zip(*batch.columns))
+        rows = (row for batch in batches for row in batch.to_pylist())
         for _, group in groupby(rows, itemgetter("bin")):
-            texts, columns = [], []
-            for row in group:
-                ids, keys, starts, sizes = (np.frombuffer(row[c], np.int64) for c in ("ids", "keys", "starts", "sizes"))
-                if row["text"] is None:
-                    yield _span_batch(keys, starts, starts + sizes)
+            parts, found = [], []
+            for columns, text in map(_unpacked, group):
+                if text is None:
+                    yield _span_batch(*columns[:3], columns[2] + columns[3])
                 else:
-                    texts.append(row["text"])
-                    columns.append((ids, keys, starts, sizes))
-            if texts:
-                ids, keys, starts, sizes = map(np.concatenate, zip(*columns))
-                piece, first, last = repeated_windows(b"".join(texts), ids, sizes, length)
-                yield _span_batch(keys[piece], starts[piece] + first, starts[piece] + last + length)
+                    ends = np.cumsum(columns[3]).tolist()
+                    parts += [text[s:e] for s, e in zip([0, *ends], ends)]
+                    found.append(columns)
+            if parts:
+                ids, checks, starts, sizes = map(np.concatenate, zip(*found))
+                repeats = known_repeats(parts, ids)
+                yield _span_batch(ids[repeats], checks[repeats], starts[repeats], (starts + sizes)[repeats])
+                left = np.flatnonzero(~repeats)
+                piece, first, last = repeated_windows(b"".join([parts[i] for i in left.tolist()]), ids[left], sizes[left], length)
+                piece = left[piece]
+                yield _span_batch(ids[piece], checks[piece], starts[piece] + first, starts[piece] + last + length)
 
     return candidates.repartition("bin").sortWithinPartitions("bin").mapInArrow(compare, SPANS)
 
 
-def _span_batch(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(keys), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], names=["key", "start", "end"])
+def _span_batch(ids: np.ndarray, checks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(ids), *(pa.array(c.astype(np.int32)) for c in (checks, starts, ends))], names=["id", "check", "start", "end"])
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -209,11 +232,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     id don't repeat each other.
     """
     data = text_or_empty(text_col).cast("binary")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col), data).alias("key"), data.alias("bytes"))
+    # The check tells rows apart that share an id.
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(data).alias("check"), data.alias("bytes"))
     n_bins = (texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BIN_BYTES + 1
     slices = docs.sparkSession.sparkContext.broadcast(repeated_slots(texts, length))
     spans = repeated_spans(candidate_text(texts, slices, length, n_bins), length)
-    by_text = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_text = spans.groupBy(F.struct("id", "check").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,5 +247,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.record_batch([batch["id"], *(pa.array(c, pa.int64()) for c in counts), pa.array([kept for kept, _ in cut], pa.binary())],
                                   names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(by_text, "key", "left").select("id", "bytes", "spans")
+    keyed = texts.withColumn("key", F.struct(F.coalesce("id", F.lit(NO_ID)).alias("id"), "check"))
+    return (keyed.join(by_text, "key", "left").select("id", "bytes", "spans")
             .mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col))

@@ -26,10 +26,8 @@ class SuffixOrder:
     def ascending(self) -> np.ndarray:
         """Whether each suffix is smaller than its successor; terminators count as such."""
         text = self.text
-        change = np.flatnonzero(text[:-1] != text[1:])
-        following = np.searchsorted(change, np.arange(len(text)))
-        ends = np.append(change, len(text) - 1)[following]
-        after = np.append(text, 0)[ends + 1]
+        ends = np.append(np.flatnonzero(text[:-1] != text[1:]), len(text) - 1)  # of runs of one byte
+        after = np.repeat(np.append(text, 0)[ends + 1], np.diff(ends, prepend=-1))
         return (text < after) | (text == 0)
 
     def order(self, wanted: np.ndarray) -> np.ndarray:
