@@ -16,11 +16,6 @@ from districtflow.functions.columns import hour_of_year
 HOURS_PER_YEAR = 8760
 
 
-def hour_spine(spark: SparkSession, hours: int = HOURS_PER_YEAR) -> DataFrame:
-    """One row per hour_idx 0..hours-1 — a fixed-size table, safe to broadcast."""
-    return spark.range(0, hours, 1, 1).select(F.col("id").cast("int").alias("hour_idx"))
-
-
 def calendar_parts(year: Column, hour_idx: Column) -> dict[str, Column]:
     """ts, month, hour of day and weekday (Monday 0, Saturday 5) of an hour of a year."""
     ts = hour_of_year(year, hour_idx)

@@ -31,16 +31,16 @@ def hour_of_year(year: Column, hour_idx: Column) -> Column:
     return F.timestamp_add("HOUR", hour_idx, year_start(year))
 
 
+def hour_floor(ts: Column) -> Column:
+    """The full hour of a zone-less timestamp, whatever the session's time zone."""
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+
+
 def null_if_any_null_sum(value: Column) -> Column:
     """Sum that is null as soon as one input is null, as element-wise array addition would be."""
     return F.when(F.count_if(value.isNull()) > 0, F.lit(None).cast("double")).otherwise(F.sum(value))
 
 
-def sum_or_zero(value: Column) -> Column:
-    """Sum skipping nulls, 0 when every input is null."""
-    return F.coalesce(F.sum(value), F.lit(0.0))
-
-
 def safe_share(value: Column, total: Column) -> Column:
     """value / total, null when the total is 0 or null."""
     return F.when(total != 0, value / total)
@@ -76,14 +76,10 @@ def german_catalog_number(text: Column) -> Column:
 
 
 def decimal_comma_number(text: Column) -> Column:
-    """Trimmed text with ',' as decimal mark and no thousands mark; '---', empty or other text is null."""
-    return plain_decimal(F.replace(F.trim(text), F.lit(","), F.lit(".")))
+    """Trimmed text with ',' as decimal mark and no thousands mark; a '.', '---', empty or other text is null."""
+    return F.when(~F.contains(text, F.lit(".")), plain_decimal(F.replace(F.trim(text), F.lit(","), F.lit("."))))
 
 
 def either_decimal_mark(text: Column) -> Column:
     """A number written with ',' or '.' as decimal mark."""
     return plain_decimal(F.replace(F.trim(text), F.lit(","), F.lit(".")))
-
-
-def first_existing(*cols: Column) -> Column:
-    return F.coalesce(*cols)

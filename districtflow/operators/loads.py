@@ -40,14 +40,16 @@ def with_delivery_count(loads: DataFrame) -> DataFrame:
 def sidecar_info(sidecars: DataFrame) -> DataFrame:
     """Per sidecar: parse_ok, building_type (raw text of ``buildingType``) and is_residential.
 
-    A sidecar parses when its text is one JSON object. ``building_type`` is null when
-    the field is absent or null or the document does not parse. Only the exact
-    value 'residential' counts as residential.
+    A sidecar parses when its text is one strict JSON object with nothing after it.
+    ``building_type`` is null when the field is absent or null or the document does
+    not parse. Only the exact value 'residential' counts as residential.
     """
     text = F.col("sidecar_json")
-    trimmed = F.trim(text)
-    parse_ok = (F.json_object_keys(text).isNotNull()
-                & trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")))
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    # Read as the only element of a list, so that text after the object is an error or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    parse_ok = F.coalesce(trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")) & listed.isNotNull()
+                          & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
     building_type = F.when(parse_ok, F.get_json_object(text, "$.buildingType"))
     return (sidecars
             .select(*FILE_KEY, parse_ok.alias("parse_ok"), building_type.alias("building_type"))
@@ -116,6 +118,15 @@ def load_file_checks(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
                          "n_deliveries", "has_sidecar", ok.alias("ok"))
 
 
+def load_quarantine(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
+    """Current rows of every load file that fails its checks, unchanged, with the reasons."""
+    failed = load_file_checks(loads, sidecars).filter(~F.col("ok"))
+    reasons = F.concat_ws(",", F.when(~F.col("has_sidecar"), F.lit("missing_sidecar")),
+                          F.when(F.col("n_hours") < HOURS_PER_YEAR, F.lit("missing_hours")),
+                          F.when(F.col("n_beyond") > 0, F.lit("extra_rows")))
+    return current_versions(loads).join(failed.select(*FILE_KEY, reasons.alias("reasons")), FILE_KEY, "inner")
+
+
 def sidecar_pairing(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Every file key found in loads or sidecars, where it occurs and what its sidecar says."""
     load_files = loads.select(*FILE_KEY).distinct().withColumn("has_loads", F.lit(True))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from districtflow.functions.tables import hour_axis, literal_rows, parameter_table
 
-from districtflow.functions.calendar import calendar_parts, hour_spine
+from districtflow.functions.calendar import calendar_parts
 from districtflow.functions.columns import horizon_year, hour_of_year, null_if_any_null_sum
 
 # Surveyed temperature ranges of each level; every other value (null included) is NT.
@@ -140,21 +140,15 @@ def base_shapes(profiles: DataFrame) -> DataFrame:
     Rows exist for every hour 0-8759 of each site and scenario of the profiles; a
     missing series or null share counts as 0; share is null when the total is 0.
     """
-    spark = profiles.sparkSession
-    mapping = parameter_table(spark, 
-        [(name, shape) for shape, names in SHAPE_SERIES.items() for name in names],
-        "name string, shape string")
-    sums = (profiles.join(F.broadcast(mapping), "name", "inner")
-            .groupBy("site", "scenario", "shape", "hour_idx")
-            .agg(F.sum(F.coalesce(F.col("share"), F.lit(0.0))).alias("value")))
-    spine = (profiles.select("site", "scenario").distinct()
-             .select("*", literal_rows([(s,) for s in SHAPE_SERIES], "shape string"))
-             .select("*", hour_axis()))
-    filled = (spine.join(sums, ["site", "scenario", "shape", "hour_idx"], "left")
-              .withColumn("value", F.coalesce(F.col("value"), F.lit(0.0))))
+    def value(names):
+        return F.sum(F.when(F.col("name").isin(*names), F.coalesce("share", F.lit(0.0))).otherwise(0.0))
+
+    # Complete load files have every hour, so the hours need no axis of their own.
+    hours = profiles.groupBy("site", "scenario", "hour_idx").agg(*[value(names).alias(shape) for shape, names in SHAPE_SERIES.items()])
+    long = hours.select("site", "scenario", "hour_idx", F.inline(F.array(*[
+        F.struct(F.lit(shape).alias("shape"), F.col(shape).alias("value")) for shape in SHAPE_SERIES])))
     total = F.sum("value").over(Window.partitionBy("site", "scenario", "shape"))
-    return filled.select("site", "scenario", "shape", "hour_idx",
-                         F.when(total != 0, F.col("value") / total).alias("share"))
+    return long.select("site", "scenario", "shape", "hour_idx", F.when(total != 0, F.col("value") / total).alias("share"))
 
 
 def _scenario_year(scenario: Column) -> Column:

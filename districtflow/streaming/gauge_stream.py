@@ -1,120 +1,47 @@
-"""Hourly gauge means maintained from a stream of readings, late readings included.
+"""Hourly gauge means kept up to date from a stream of readings, late readings included.
 
-Readings are grouped by (gauge, metric, clock hour). A stateful pandas function
-keeps, per hour, the winning reading of each timestamp (latest ``received_at``,
-then the larger value, null lowest) and emits the hour's mean and count every
-time new readings arrive, so late readings update their hour. Groups stay small
-(the readings of one hour) and their state is dropped once the event-time
-watermark has passed the hour by the allowed lateness. Updates go to a
-persistent table partitioned by batch id (replays overwrite their own batch);
-the final value of an hour is its update from the latest batch.
+Each micro-batch adds its parsed readings to a table, under its own batch id, so a
+batch that is repeated after a restart replaces itself. The hourly means are
+aggregated from the table: per gauge, metric and time the reading received last
+counts, in whatever order files and batches brought them. No state is kept between
+batches, so files may overlap in time and a late backfill is like any other file.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-from typing import Iterator
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from districtflow.operators.gauges import typed_readings
+from districtflow.operators.gauges import clock_hour_means, latest_readings, typed_readings
 from districtflow.session import checkpoint_root, fresh_subfolder
 from districtflow.streaming.sources import read_stream
 
-LATENESS = timedelta(days=30)
-GROUP_KEY = ["gauge", "metric", "hour_start"]
-OUTPUT_SCHEMA = "gauge string, metric string, hour_start timestamp_ntz, value double, n_values long"
-STATE_SCHEMA = "ts_us array<long>, received_us array<long>, value array<double>"
-
-
-def _better(new: tuple, old: tuple) -> bool:
-    """Does reading (received_us, value) beat the stored one? Latest arrival, then larger value, null lowest."""
-    (nr, nv), (orr, ov) = new, old
-    if nr != orr:
-        return nr > orr
-    if nv is None:
-        return False
-    return ov is None or nv > ov
-
-
-def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    gauge, metric, hour_start = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    readings: dict[int, tuple] = {}
-    if state.exists:
-        ts_list, rec_list, val_list = state.get
-        for t, r, v in zip(ts_list, rec_list, val_list):
-            readings[int(t)] = (int(r), None if v is None or pd.isna(v) else float(v))
-    for pdf in batches:
-        for t, r, v in zip(pdf["ts_us"], pdf["received_us"], pdf["value"]):
-            cand = (int(r), None if pd.isna(v) else float(v))
-            old = readings.get(int(t))
-            if old is None or _better(cand, old):
-                readings[int(t)] = cand
-    keys = sorted(readings)
-    state.update(([k for k in keys], [readings[k][0] for k in keys], [readings[k][1] for k in keys]))
-    hour_us = int(pd.Timestamp(hour_start).value // 1000)
-    state.setTimeoutTimestamp(hour_us // 1000 + int((LATENESS + timedelta(hours=1)).total_seconds() * 1000))
-    values = [v for _, v in readings.values() if v is not None]
-    yield pd.DataFrame({
-        "gauge": [gauge], "metric": [metric], "hour_start": [pd.Timestamp(hour_start)],
-        "value": [sum(values) / len(values) if values else None], "n_values": [len(values)],
-    })
 
-
-def hourly_updates(readings: DataFrame) -> DataFrame:
-    """Streaming hourly means per gauge, metric and hour, in update mode."""
-    typed = typed_readings(readings).filter(F.col("ts").isNotNull())
-    keyed = typed.select(
-        "gauge", "metric",
-        F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour_start"),
-        F.col("ts").cast("timestamp").alias("event_time"),
-        F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
-        F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us"),
-        "value")
-    return (keyed.withWatermark("event_time", f"{LATENESS.days} days")
-            .groupBy(*GROUP_KEY)
-            .applyInPandasWithState(_update_hour, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def _write_updates(table_path: str):
+def _add_readings(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        typed = typed_readings(batch).filter(F.col("ts").isNotNull())
+        (latest_readings(typed).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(table_path))
     return write
 
 
 def read_hourly(spark: SparkSession, table_path: str) -> DataFrame:
-    """Final hourly means: each hour's update from the latest batch."""
-    updates = spark.read.parquet(table_path)
-    best = updates.groupBy(*GROUP_KEY).agg(
-        F.max_by(F.struct("value", "n_values"), F.col("batch_id")).alias("u"))
-    return best.select(*GROUP_KEY, F.col("u.value").alias("value"), F.col("u.n_values").alias("n_values"))
+    """Mean and count of non-null readings for every clock hour that has a reading."""
+    return clock_hour_means(latest_readings(spark.read.parquet(table_path)))
 
 
 def run_gauge_stream(spark: SparkSession, readings: DataFrame, table_path: str, checkpoint_path: str,
                      available_now: bool = True):
-    writer = (hourly_updates(readings).writeStream.outputMode("update")
-              .foreachBatch(_write_updates(table_path)).option("checkpointLocation", checkpoint_path))
+    """Start (or resume) adding the readings of a streaming DataFrame to the table."""
+    writer = readings.writeStream.foreachBatch(_add_readings(table_path)).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def gauge_hourly_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream the gauge readings of a data folder through the hourly state and return the final table."""
+def gauge_hourly_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the gauge readings of a data folder into a fresh table and return the hourly means."""
     root = fresh_subfolder(checkpoint_root(spark), "gauge-hourly")
-    table, ckpt = f"{root}/table", f"{root}/checkpoint"
     stream = read_stream(spark, data_dir, "gauge_readings", max_files_per_trigger)
-    query = run_gauge_stream(spark, stream, table, ckpt)
-    query.awaitTermination()
-    return read_hourly(spark, table)
-
-
-__all__ = ["gauge_hourly_stream", "hourly_updates", "read_hourly", "run_gauge_stream", "Window"]
+    run_gauge_stream(spark, stream, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return read_hourly(spark, f"{root}/table")

@@ -16,7 +16,7 @@ arrive in. ``compact_current`` rewrites the resolved table as one snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from districtflow.operators.loads import FILE_KEY, current_versions
 from districtflow.session import checkpoint_root, fresh_subfolder
@@ -58,7 +58,7 @@ def compact_current(spark: SparkSession, table_path: str, snapshot_path: str) ->
     return snapshot_path
 
 
-def loads_current_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def loads_current_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the load deliveries of a data folder into a fresh current table and return it."""
     root = fresh_subfolder(checkpoint_root(spark), "loads-current")
     table, ckpt = f"{root}/table", f"{root}/checkpoint"
@@ -66,6 +66,3 @@ def loads_current_upsert(spark: SparkSession, data_dir: str, max_files_per_trigg
     query = run_loads_upsert(spark, stream, table, ckpt)
     query.awaitTermination()
     return read_current(spark, table)
-
-
-__all__ = ["run_loads_upsert", "read_current", "compact_current", "loads_current_upsert", "Window"]

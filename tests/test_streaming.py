@@ -70,3 +70,26 @@ def test_gauge_stream_equals_batch_hourly_means(spark, odd):
     a, b = joined.iloc[:, 3], joined.iloc[:, 5]
     assert ((a - b).abs().fillna(0) < 1e-9).all()
     assert (a.isna() == b.isna()).all()
+
+
+def _readings(spark, folder, rows):
+    schema = "gauge string, metric string, datum string, value_text string, received_at timestamp_ntz"
+    spark.createDataFrame([("g", "temperature", d, v, dt.datetime(2025, 6, day)) for d, v, day in rows], schema).coalesce(1) \
+        .write.mode("append").parquet(os.path.join(folder, "gauge_readings.parquet"))
+
+
+def test_gauge_stream_takes_overlapping_files_late_readings_and_restarts(spark):
+    src, state = tempfile.mkdtemp(prefix="gauge-src-"), tempfile.mkdtemp(prefix="gauge-state-")
+
+    def run():
+        stream = read_stream(spark, src, "gauge_readings", 1)
+        gauge_stream.run_gauge_stream(spark, stream, f"{state}/table", f"{state}/ckpt").awaitTermination()
+        return {r.hour_start.hour: (r.value, r.n_values) for r in gauge_stream.read_hourly(spark, f"{state}/table").collect()}
+
+    _readings(spark, src, [("02.06.2025 10:00", "4,0", 3), ("02.06.2025 12:15", "---", 3)])
+    _readings(spark, src, [("02.06.2025 10:00", "9,0", 2), ("02.06.2025 10:30", "8,0", 2), ("02.06.2025 11:00", "1.234", 2)])
+    assert run() == {10: (6.0, 2), 11: (None, 0), 12: (None, 0)}
+    # A backfill that arrives weeks later, one row of it a repeat.
+    _readings(spark, src, [("02.06.2025 10:45", "0,0", 29), ("02.06.2025 10:30", "8,0", 2)])
+    assert run() == {10: (4.0, 3), 11: (None, 0), 12: (None, 0)}
+    assert run() == {10: (4.0, 3), 11: (None, 0), 12: (None, 0)}
