@@ -61,10 +61,26 @@ def nearest_catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return air.nearest_catalog_size(cluster_peak_sizing(spark, data_dir))
 
 
+def air_heat_pump_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return air.size_cost_parameters(add_catalog_surcharge(spark, data_dir), forecast_cost_curves(spark, data_dir),
+                                    carry_forward_parameters(spark, data_dir))
+
+
 def attach_size_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     sizing = cluster_peak_sizing(spark, data_dir)
-    params = air.size_cost_parameters(normalize_catalog_units(spark, data_dir))
-    return air.attach_size_costs(air.nearest_catalog_size(sizing), sizing, params)
+    return air.attach_size_costs(air.nearest_catalog_size(sizing), sizing, air_heat_pump_prices(spark, data_dir))
+
+
+def catalog_capacity_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.catalog_capacity_costs(catalog_parameters(spark, data_dir))
+
+
+def solar_thermal_capacity_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.solar_thermal_capacity_cost(catalog_parameters(spark, data_dir), Tables(spark, data_dir).building_stock)
+
+
+def fill_component_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.fill_component_names(Tables(spark, data_dir).scalar_params)
 
 
 def weighted_mean_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +92,12 @@ def air_heat_pump_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_catalog_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Parameter table sorted by name, var_name and year; all duplicate candidates and dropped rows beside it."""
+    """Parameter table sorted by name, var_name and year; costs, duplicate candidates and dropped rows beside it."""
     raw = Tables(spark, data_dir).tech_catalog
     params = catalog.catalog_parameters(raw).orderBy("name", "var_name", "scenario")
     return {
         "parameters": write_partitioned(params.coalesce(1), f"{out_dir}/catalog_parameters", []),
+        "costs": write_partitioned(costs.catalog_capacity_costs(params), f"{out_dir}/catalog_capacity_costs", []),
         "candidates": write_partitioned(catalog.catalog_candidates(raw), f"{out_dir}/catalog_candidates", []),
         "dropped": write_partitioned(catalog.dropped_catalog_rows(raw), f"{out_dir}/catalog_dropped_rows", []),
     }
@@ -99,8 +116,7 @@ def run_air_heat_pump_job(spark: SparkSession, data_dir: str, out_dir: str) -> d
     sizing = air.cluster_peak_sizing(t.building_loads, clusters, stock.stock_projection(st),
                                      st.select("site", "station").distinct(), t.weather_hours).cache()
     try:
-        params = air.size_cost_parameters(normalize_catalog_units(spark, data_dir))
-        priced = air.attach_size_costs(air.nearest_catalog_size(sizing), sizing, params)
+        priced = air.attach_size_costs(air.nearest_catalog_size(sizing), sizing, air_heat_pump_prices(spark, data_dir))
         dropped = air.dropped_clusters(t.building_loads, clusters, sizing, priced)
         return {
             "costs": write_partitioned(air.weighted_mean_cost(priced), f"{out_dir}/air_heat_pump_costs", []),
