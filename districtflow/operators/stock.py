@@ -80,7 +80,7 @@ def _horizons(spark: SparkSession) -> DataFrame:
 
 def project_stock(merged: DataFrame, growth: DataFrame) -> DataFrame:
     """Status quo plus 2035 and 2050 rows: area x (1 + f x growth), units rounded half to even."""
-    with_growth = merged.join(F.broadcast(growth.select("cluster", "growth")), "cluster", "left")
+    with_growth = merged.join(growth.select("cluster", "growth"), "cluster", "left")
     scale = F.lit(1.0) + F.col("factor") * F.coalesce(F.col("growth"), F.lit(0.0))
     projected = with_growth.select("*", literal_rows(HORIZON_FACTORS, "horizon string, horizon_rank int, factor double"))
     return projected.select(
@@ -128,7 +128,7 @@ def split_existing_new(projection: DataFrame, growth: DataFrame) -> DataFrame:
         "horizon string, horizon_rank int, share double")
     w = Window.partitionBy(*STOCK_KEY).orderBy("horizon_rank")
     staged = (projection.join(F.broadcast(shares), "horizon", "inner")
-              .join(F.broadcast(growth.select("cluster", "sector")), "cluster", "left")
+              .join(growth.select("cluster", "sector"), "cluster", "left")
               .withColumn("prev_units", F.lag("units", 1, 0).over(w))
               .filter(F.col("area_m2") != 0))
     new_units = F.floor((F.col("units") - F.col("prev_units")) * F.col("share")).cast("long")
@@ -190,3 +190,20 @@ def building_spec_documents(specs: DataFrame) -> DataFrame:
     return specs.groupBy("site", "scenario_name", "weather_file").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("building", spec.alias("spec")))))
         .alias("buildings"))
+
+
+def simulation_gaps(specs: DataFrame, files: DataFrame, matched: DataFrame, growth: DataFrame) -> DataFrame:
+    """Buildings planned for simulation beside the result files received, by the building's planned name.
+
+    ``files`` lists the received files (site, folder, building), ``matched`` their stock clusters. A file counts
+    for its cluster: '_new' buildings, housing as it is, all others '_existing'; without a cluster it keeps its name.
+    """
+    named = files.select("site", "folder", "building").distinct().join(matched, ["site", "folder", "building"], "left").join(
+        growth.select("cluster", "sector"), "cluster", "left")
+    building = (F.when(F.col("cluster").isNull(), F.col("building")).when(F.col("is_new"), F.concat("cluster", F.lit("_new")))
+                .when(F.col("sector") == "Wohnen", F.col("cluster")).otherwise(F.concat("cluster", F.lit("_existing"))))
+    received = named.groupBy("site", F.col("folder").alias("scenario_name"), building.alias("building")).agg(F.count("*").alias("n_files"))
+    planned = specs.select("site", "scenario_name", "building", "floor_area", F.lit(True).alias("planned"))
+    status = F.when(F.col("planned").isNull(), "unplanned").when(F.col("n_files").isNull(), "missing").otherwise("ok")
+    return planned.join(received, ["site", "scenario_name", "building"], "full_outer").select(
+        "site", "scenario_name", "building", "floor_area", F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"), status.alias("status"))

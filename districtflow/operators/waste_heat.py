@@ -315,3 +315,28 @@ def yearly_target_report(profiles: DataFrame, targets: DataFrame) -> DataFrame:
     return (with_key.join(_targets(targets), ["site", "source_key"], "left")
             .select("site", "scenario", "year", "name", "total_kwh",
                     (_target_of_year(F.col("year")) * 1000.0).alias("target_kwh")))
+
+
+def waste_heat_coverage(profiles: DataFrame, potentials: DataFrame) -> DataFrame:
+    """How much of each scenario's central heat demand its waste heat covers, hour by hour.
+
+    ``profiles`` has the demand series, ``potentials`` the waste-heat series. Hours in which a present demand
+    series is null are only counted (``n_skipped``).
+    """
+    key = ["site", "scenario"]
+    demand = profiles.filter(F.col("name").isin(*SHAPE_SERIES["heat"])).groupBy(*key, "hour_idx").agg(
+        F.sum("kwh").alias("demand"), F.bool_or(F.col("kwh").isNull()).alias("skipped"))
+    supply = potentials.groupBy(*key, "hour_idx").agg(F.sum("kwh").alias("potential"))
+    hours = demand.join(supply, [*key, "hour_idx"], "left")
+    zero = F.lit(0.0)
+    wanted, offered = (F.when(~F.col("skipped"), F.greatest(zero, F.coalesce(c, zero))) for c in ("demand", "potential"))
+
+    def total(value):
+        return F.coalesce(F.sum(value), zero) / 1000.0
+
+    sums = hours.select(*key, "skipped", wanted.alias("d"), offered.alias("p")).groupBy(*key).agg(
+        total(F.col("d")).alias("demand_mwh"), total(F.col("p")).alias("potential_mwh"),
+        total(F.when(~F.col("skipped"), F.least("d", "p"))).alias("covered_mwh"),
+        F.greatest(zero, F.coalesce(F.max(F.col("d") - F.col("p")), zero)).alias("residual_peak_kwh"), F.count_if("skipped").alias("n_skipped"))
+    return sums.select(*key, "demand_mwh", "potential_mwh", "covered_mwh",
+                       F.when(F.col("demand_mwh") != 0, F.col("covered_mwh") / F.col("demand_mwh")).alias("coverage"), "residual_peak_kwh", "n_skipped")

@@ -251,38 +251,27 @@ def hub_wind_speed(weather: DataFrame) -> DataFrame:
                           v60.alias("v60_ms"), hub.alias("hub_ms"))
 
 
-def curve_segments(curves: DataFrame) -> DataFrame:
-    """Linear pieces [v0, v1) of each sampled power curve plus its last point, and rated power."""
-    pts = curves.dropDuplicates(["turbine", "wind_ms"])
-    w = Window.partitionBy("turbine").orderBy("wind_ms")
-    seg = (pts.withColumn("v1", F.lead("wind_ms").over(w)).withColumn("p1", F.lead("power_kw").over(w))
-           .withColumn("rated_kw", F.max("power_kw").over(Window.partitionBy("turbine"))))
-    return seg.select("turbine", F.col("wind_ms").alias("v0"), F.col("power_kw").alias("p0"), "v1", "p1",
-                      "rated_kw")
+def power_curves(curves: DataFrame) -> DataFrame:
+    """One row per turbine: its rated power and its sampled points as an array ordered by wind speed."""
+    return curves.dropDuplicates(["turbine", "wind_ms"]).groupBy("turbine").agg(
+        F.max("power_kw").alias("rated_kw"), F.array_sort(F.collect_list(F.struct("wind_ms", "power_kw"))).alias("points"))
 
 
 def wind_feedin(weather: DataFrame, curves: DataFrame) -> DataFrame:
-    """Hourly output per rated power for each weather file and turbine, by linear interpolation of its curve."""
+    """Hourly output per rated power for each weather file and turbine, by linear interpolation of its curve.
+
+    Every hour meets every turbine once, which is the size of the result; outside its curve a turbine gives nothing.
+    """
     _, hub = hub_speed_exprs(F.col("wind_ms"))
     hours = weather.select("station", "weather_file", F.col("row_pos").alias("hour_idx"), hub.alias("hub_ms"))
-    segs = curve_segments(curves)
-    turbines = segs.select("turbine", "rated_kw").distinct()
-    # Every hour once per turbine: the curve table is fixed-size (it does not grow with the weather data).
-    per_turbine = hours.crossJoin(F.broadcast(turbines))
-    # Segment columns get their own names: both sides derive from the same curve table.
-    s = segs.select(F.col("turbine").alias("seg_turbine"), "v0", "p0", "v1", "p1")
     hub_ms = F.col("hub_ms")
-    hit = ((F.col("turbine") == F.col("seg_turbine"))
-           & (((hub_ms >= F.col("v0")) & (hub_ms < F.col("v1")))
-              | (F.col("v1").isNull() & (hub_ms == F.col("v0")))))
-    joined = per_turbine.join(F.broadcast(s), hit, "left").drop("seg_turbine")
-    frac = F.when(F.col("v1").isNull(), F.lit(0.0)).otherwise(
-        (F.col("hub_ms") - F.col("v0")) / (F.col("v1") - F.col("v0")))
-    power = F.when(F.col("v0").isNull(), F.lit(0.0)).otherwise(F.col("p0") + (F.col("p1") - F.col("p0")) * frac)
-    power = F.when(F.col("v1").isNull() & F.col("v0").isNotNull(), F.col("p0")).otherwise(power)
-    value = F.when(F.col("hub_ms").isNull(), F.lit(None).cast("double")).otherwise(
-        F.round(F.try_divide(power, F.col("rated_kw")), 7))
-    return joined.select("station", "weather_file", "turbine", "hour_idx", value.alias("value"))
+    below = F.array_max(F.filter("points", lambda p: p["wind_ms"] <= hub_ms))
+    above = F.array_min(F.filter("points", lambda p: p["wind_ms"] >= hub_ms))
+    staged = hours.crossJoin(power_curves(curves)).withColumn("below", below).withColumn("above", above)
+    v0, p0, v1, p1 = (F.col(c) for c in ("below.wind_ms", "below.power_kw", "above.wind_ms", "above.power_kw"))
+    power = F.when(v0.isNull() | v1.isNull(), F.lit(0.0)).when(v0 == v1, p0).otherwise(p0 + (p1 - p0) * (hub_ms - v0) / (v1 - v0))
+    value = F.when(hub_ms.isNotNull(), F.round(F.try_divide(power, F.col("rated_kw")), 7))
+    return staged.select("station", "weather_file", "turbine", "hour_idx", value.alias("value"))
 
 
 def air_source_cop(weather: DataFrame, sink_c: float = AIR_SINK_C, grade: float = 0.4) -> DataFrame:

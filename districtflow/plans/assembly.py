@@ -1,96 +1,76 @@
-"""Model scenario assembly: element tables, parameter layers, routed sequences and data packages."""
+"""The model data package: parameters of every component and hourly sequences per site and scenario."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from districtflow.functions.columns import horizon_year, hour_of_year
-from districtflow.functions.tables import parameter_table
-from districtflow.operators import (assembly as ops, costs as cost_ops, demand, heat_pumps as hp_ops,
-                                    stock as stock_ops, waste_heat as wh_ops, weather)
+from districtflow.functions.columns import carnot_cop, horizon_year, hour_of_year
+from districtflow.functions.tables import hour_axis, literal_rows, parameter_table
+from districtflow.operators import assembly as ops, costs as cost_ops, demand, gauges, heat_pumps as hp_ops, waste_heat as wh_ops, weather
 from districtflow.plans import costs as cost_plans
-from districtflow.session import materialize
+from districtflow.session import checkpoint_root, fresh_subfolder, materialize
 from districtflow.sources.sinks import write_partitioned
 from districtflow.sources.tables import Tables
 
-CATALOG_YEARS = [2025, 2035, 2050]
+COST_YEARS = [2025, 2035, 2050]
 ALL = "ALL"
+KEY = ["site", "scenario"]
+WEATHER_PERIODS = {"p1": "statusquo", "p2": "2035", "p3": "2050"}
+TURBINE = "T100-A"
+POTENTIALS = [f"heatpump_{key}{wh_ops.POTENTIAL_SUFFIX}" for key in ("ht", "mt", "nt", "office")]
+EFFICIENCIES = [component + hp_ops.COP_SUFFIX for component in hp_ops.COMPONENTS]
+VOLATILE = ["pv_roof-profile", "pv_facade-profile", "wind-profile", "heat_lt_central-solarthermal-profile"]
 
 
-def _regions(df: DataFrame, column: str = "site") -> DataFrame:
-    return df.select(F.col(column).alias("region")).distinct()
+def scenario_year(scenario: Column) -> Column:
+    return horizon_year(F.split(scenario, "_").getItem(0)).cast("int")
 
 
-def expand_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blueprint elements for every site of the building stock, plus their buses."""
-    regions = _regions(Tables(spark, data_dir).building_stock)
-    return ops.expand_components(regions, ops.blueprint_table(spark))
-
-
-def _param_layer(params: DataFrame, layer: int) -> DataFrame:
-    """Latest-row_id value per site, scenario, component and parameter, as a layer."""
-    latest = params.filter(F.col("name").isNotNull()).groupBy("site", "scenario", "name", "var_name").agg(
-        F.max_by("var_value", "row_id").alias("var_value"))
-    return latest.select(F.lit(layer).alias("layer"), "scenario", F.col("site").alias("region"), "name",
-                         "var_name", F.col("var_value").cast("string").alias("var_value"))
+def component_table(t: Tables) -> DataFrame:
+    """Group, name and declared attributes of every component that the parameter tables speak of."""
+    def declared(df, group, name, attribute):
+        return df.select(F.lit(group).alias("grp"), name.alias("name"), attribute.alias("attribute"), F.lit(None).cast("string").alias("value"))
 
+    costed = declared(t.cost_params.filter(F.col("name").isNotNull()), "costed", F.col("name"), F.col("var_name"))
+    pumps = declared(t.heat_targets, "heatpumps", F.concat(F.lit("heatpump_"), "source_key"),
+                     F.explode(F.array(F.lit("capacity_potential"), F.lit("full_load_time_max"))))
+    panels = declared(t.pv_weights, "volatile", F.concat(F.lit("pv_"), "technology"), F.lit("profile"))
+    return costed.unionByName(pumps).unionByName(panels).distinct()
 
-def _wide_layer(df: DataFrame, layer: int, scenario_col: str, value_cols: list[str], name_col: str = "name") -> DataFrame:
-    entries = [F.struct(F.lit(c).alias("var_name"), F.col(c).cast("string").alias("var_value")) for c in value_cols]
-    return df.select(F.lit(layer).alias("layer"), F.col(scenario_col).alias("scenario"),
-                     F.col("site").alias("region"), F.col(name_col).alias("name"), F.inline(F.array(*entries)))
 
-
-def _year_selection(regions: DataFrame) -> DataFrame:
-    """Each region's three cost-year packages, reading 'ALL' first and then their own year."""
-    entries = F.array(*[F.struct(F.lit(f"scenario_{y}").alias("package"), F.lit(scenario).alias("scenario"),
-                                 F.lit(rank).alias("scenario_rank"))
-                        for y in CATALOG_YEARS for scenario, rank in ((ALL, 0), (f"scenario_{y}", 1))])
-    return regions.select("region", F.inline(entries))
+def expand_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements of every site of the building stock, plus their buses."""
+    t = Tables(spark, data_dir)
+    return ops.expand_components(t.building_stock.select(F.col("site").alias("region")).distinct(), component_table(t))
 
 
 def overlay_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elements of each site and cost scenario year with cost parameters laid over them.
+    """Elements of each site and cost year with cost parameters laid over them.
 
-    Layer 0 is the parameter table as given (scenario 'ALL' and 'scenario_{year}'),
-    layer 1 the annualised capacity costs computed from it; later layers win,
-    then later listed scenarios.
+    Layer 0 is the parameter table as given (scenario 'ALL', then 'scenario_{year}'), layer 1 the annualised
+    capacity costs computed from it; later layers win, then later listed scenarios.
     """
-    params = Tables(spark, data_dir).cost_params
-    regions = _regions(params)
-    elements = ops.expand_components(regions, ops.blueprint_table(spark))
-    layers = _param_layer(params, 0).unionByName(
-        _wide_layer(cost_ops.annual_capacity_costs(params), 1, "scenario",
-                    ["capacity_cost", "storage_capacity_cost"]))
-    return ops.overlay_elements(elements, layers, _year_selection(regions))
-
-
-def _site_weather_scenarios(t: Tables) -> DataFrame:
-    """(site, station, weather_file, scenario) for every dated weather file of a site's station."""
-    stations = t.building_stock.select("site", "station").distinct()
-    grid = stock_ops.scenario_grid(t.weather_hours).select(
-        "station", "weather_file", F.concat_ws("_", "horizon", "climate").alias("scenario")).distinct()
-    return stations.join(grid, "station", "inner")
-
-
-# Routes of source series into the model's sequence groups:
-# (source, series name, sequence group, column, scenario filter, priority).
-SEQUENCE_ROUTES = [
-    ("solar_thermal", "power_kw_m2", "volatile_profile", "heat_lt_central-solarthermal-profile", None, 1),
-    ("air_cop", "heatpump_air-profile", "heatpumps_profile", "heatpump_air-efficiency", None, 1),
-]
+    t = Tables(spark, data_dir)
+    given = t.cost_params.filter(F.col("name").isNotNull()).groupBy("site", "scenario", "name", "var_name").agg(
+        F.max_by("var_value", "row_id").alias("var_value")).select("*", F.lit(0).alias("layer"))
+    annual = cost_ops.annual_capacity_costs(t.cost_params).select("site", "scenario", "name", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("var_name"), F.col(c).alias("var_value")) for c in ("capacity_cost", "storage_capacity_cost")])),
+        F.lit(1).alias("layer"))
+    layers = given.unionByName(annual).withColumnRenamed("site", "region").withColumn("var_value", F.col("var_value").cast("string"))
+    regions = t.cost_params.select(F.col("site").alias("region")).distinct()
+    selection = regions.select("region", literal_rows(
+        [(f"scenario_{y}", scenario, rank) for y in COST_YEARS for scenario, rank in ((ALL, 0), (f"scenario_{y}", 1))],
+        "package string, scenario string, scenario_rank int"))
+    declared = component_table(t).unionByName(annual.select(F.lit("costed").alias("grp"), "name", F.col("var_name").alias("attribute"),
+                                                            F.lit(None).cast("string").alias("value"))).distinct()
+    return ops.overlay_elements(ops.expand_components(regions, declared), layers, selection)
 
 
 @dataclass
 class PackageInputs:
-    """Results that several parts of a package read, each computed once.
-
-    The hourly demand statistics and the rescaled waste-heat series are written
-    to the checkpoint folder, so the load files are read and reduced once for the
-    demand layers, sequences, shapes and capacities together.
-    """
+    """Results that several parts of a package read, written once to the checkpoint folder."""
 
     tables: Tables
     profiles: DataFrame
@@ -102,158 +82,156 @@ def package_inputs(spark: SparkSession, data_dir: str) -> PackageInputs:
     t = Tables(spark, data_dir)
     stats = materialize(demand.hourly_series_stats(t.building_loads, t.building_sidecars))
     hourly = stats.select("site", "scenario", "name", F.col("hour_idx").cast("int"), "kwh", "n_buildings")
-    profiles = demand.normalize_profiles(hourly).select("site", "scenario", "name", "hour_idx", "ts", "kwh",
-                                                        "share")
-    totals = demand.annual_totals_from_stats(stats)
-    rescaled = materialize(wh_ops.rescale_to_targets(t.heat_sources, wh_ops.base_shapes(profiles),
-                                                     t.heat_targets))
-    return PackageInputs(t, profiles, totals, rescaled)
-
+    profiles = demand.normalize_profiles(hourly).select("site", "scenario", "name", "hour_idx", "ts", "kwh", "share")
+    rescaled = materialize(wh_ops.rescale_to_targets(t.heat_sources, wh_ops.base_shapes(profiles), t.heat_targets))
+    return PackageInputs(t, profiles, materialize(demand.annual_totals_from_stats(stats)), rescaled)
 
-def _sequence_series(spark: SparkSession, data_dir: str,
-                     profiles: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    t = Tables(spark, data_dir)
-    if profiles is None:
-        profiles = demand.demand_profiles(t.building_loads, t.building_sidecars)
-    demand_series = profiles.select("site", "scenario", F.lit("demand").alias("source"), "name", "hour_idx", "ts",
-                                    F.col("share").alias("value"))
-    demand_routes = profiles.select("name").distinct().select(
-        F.lit("demand").alias("source"), "name", F.lit("demands_profile").alias("sequence_group"),
-        F.col("name").alias("column"), F.lit(None).cast("string").alias("scenario_filter"),
-        F.lit(1).alias("priority"))
-    site_files = _site_weather_scenarios(t)
-    solar = weather.solar_thermal_yield(t.weather_hours).select(
-        "station", "weather_file", "hour_idx", F.lit("solar_thermal").alias("source"),
-        F.lit("power_kw_m2").alias("name"), (F.col("power_w_m2") / 1000.0).alias("value"))
-    air = weather.air_source_cop(t.weather_hours).select(
-        "station", "weather_file", "hour_idx", F.lit("air_cop").alias("source"), "name",
-        F.col("cop").alias("value"))
-    weather_series = solar.unionByName(air).join(site_files, ["station", "weather_file"], "inner")
-    year = horizon_year(F.split(F.col("scenario"), "_").getItem(0))
-    weather_series = weather_series.select("site", "scenario", "source", "name", "hour_idx",
-                                           hour_of_year(year, F.col("hour_idx")).alias("ts"), "value")
-    routes = parameter_table(spark, SEQUENCE_ROUTES, "source string, name string, sequence_group string, "
-                                                     "column string, scenario_filter string, priority int")
-    return demand_series.unionByName(weather_series), routes.unionByName(demand_routes)
 
+def package_elements(spark: SparkSession, data_dir: str, inputs: PackageInputs | None = None) -> DataFrame:
+    """Every parameter of every component per site and scenario, with the layer that it comes from.
 
-def overlay_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand profiles, solar heat yield and air COP routed into the model's sequence groups."""
-    series, routes = _sequence_series(spark, data_dir)
-    return ops.overlay_sequences(series, routes)
-
-
-def _package_layers(spark: SparkSession, data_dir: str, inputs: PackageInputs) -> DataFrame:
-    t = inputs.tables
-    params = t.cost_params
-    catalog = cost_plans.catalog_parameters(spark, data_dir).select(
-        F.lit(1).alias("layer"), "scenario", F.lit(None).cast("string").alias("region"), "name", "var_name",
-        F.col("var_value").cast("string").alias("var_value"))
-    costs = _wide_layer(cost_ops.annual_capacity_costs(params), 2, "scenario",
-                        ["capacity_cost", "storage_capacity_cost"])
+    Layers from the lowest on: catalogue values, their annualised cost, the cost of solar collectors, air heat
+    pumps, annual demand, heat-pump capacities. No list of components limits the names.
+    """
+    inputs = inputs or package_inputs(spark, data_dir)
+    scenarios = inputs.totals.select(*KEY).distinct().withColumn("cost_scenario", F.concat(F.lit("scenario_"), scenario_year(F.col("scenario")).cast("string")))
+    parameters = materialize(cost_plans.catalog_parameters(spark, data_dir))
+    annual = cost_ops.catalog_capacity_costs(parameters)
+    solar = cost_ops.solar_thermal_capacity_cost(parameters, inputs.tables.building_stock)
+    air = cost_plans.air_heat_pump_costs(spark, data_dir).withColumnRenamed("capacity_cost", "capacity_cost_overnight")
+    air = air.withColumn("capacity_cost", cost_ops.annualised_cost(F.col("capacity_cost_overnight"), F.col("fixom_cost"), F.col("lifetime").cast("long")))
     dynamic = hp_ops.percentile_capacity(hp_ops.align_energy_cop(inputs.rescaled))
-    capacities = _wide_layer(hp_ops.heat_pump_capacities(dynamic, hp_ops.static_capacity(t.heat_targets)), 3,
-                             "scenario", ["capacity_potential", "full_load_time_max"])
-    totals = _wide_layer(inputs.totals, 4, "scenario", ["amount"])
-    air = _wide_layer(cost_plans.air_heat_pump_costs(spark, data_dir), 5, "scenario",
-                      ["capacity_cost", "fixom_cost", "lifetime", "marginal_cost"])
-    return (_param_layer(params, 0).unionByName(catalog).unionByName(costs).unionByName(capacities)
-            .unionByName(totals).unionByName(air))
-
-
-def _package_selection(totals: DataFrame) -> DataFrame:
-    """Per site and demand scenario: 'ALL', then 'scenario_{year}', then the scenario itself."""
-    scenarios = totals.select(F.col("site").alias("region"), F.col("scenario").alias("package")).distinct()
-    year = horizon_year(F.split(F.col("package"), "_").getItem(0))
-    entries = F.array(
-        F.struct(F.lit(ALL).alias("scenario"), F.lit(0).alias("scenario_rank")),
-        F.struct(F.concat(F.lit("scenario_"), year.cast("string")).alias("scenario"), F.lit(1).alias("scenario_rank")),
-        F.struct(F.col("package").alias("scenario"), F.lit(2).alias("scenario_rank")))
-    return scenarios.select("region", "package", F.inline(entries))
+    capacity = hp_ops.heat_pump_capacities(dynamic, hp_ops.static_capacity(inputs.tables.heat_targets))
 
+    def of_year(df, on):
+        return scenarios.join(df.withColumnRenamed("scenario", "cost_scenario"), on).drop("cost_scenario")
 
-def package_elements(spark: SparkSession, data_dir: str, inputs: PackageInputs | None = None) -> DataFrame:
-    """Element rows of every site and demand scenario with all parameter layers applied.
+    def long(df, columns):
+        return df.select(*KEY, "name", F.inline(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in columns])))
 
-    Columns: site, scenario, grp, component, name, attribute, value.
-    """
-    inputs = inputs or package_inputs(spark, data_dir)
-    selection = _package_selection(inputs.totals)
-    regions = selection.select("region").distinct()
-    elements = ops.expand_components(regions, ops.blueprint_table(spark))
-    overlaid = ops.overlay_elements(elements, _package_layers(spark, data_dir, inputs), selection)
-    return overlaid.select(F.col("region").alias("site"), F.col("package").alias("scenario"), "grp", "component",
-                           "name", "attribute", "value")
+    def of_scenario(df, columns):
+        return long(df.join(scenarios.select(*KEY), KEY, "left_semi"), columns)
 
+    layers = {
+        "catalogue": of_year(parameters, "cost_scenario").select(*KEY, "name", F.col("var_name").alias("attribute"), F.col("var_value").alias("value")),
+        "catalogue_cost": long(of_year(annual, "cost_scenario"), ["capacity_cost"]),
+        "solar_cost": long(of_year(solar, ["site", "cost_scenario"]), ["capacity_cost"]),
+        "air_cost": of_scenario(air, ["capacity_cost_overnight", "fixom_cost", "lifetime", "marginal_cost", "capacity_cost"]),
+        "demand": long(inputs.totals, ["amount"]),
+        "capacity": of_scenario(capacity, ["capacity_potential", "full_load_time_max"])}
+    stacked = None
+    for rank, (layer, rows) in enumerate(layers.items()):
+        rows = rows.select("*", F.lit(layer).alias("layer"), F.lit(rank).alias("rank"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return ops.winning_parameters(stacked)
 
-def package_sequences(spark: SparkSession, data_dir: str, inputs: PackageInputs | None = None) -> DataFrame:
-    """Hourly rows of every package's sequence groups.
 
-    Routed demand shares, solar heat and air COP, plus the waste-heat potentials
-    and the COP series of the same heat pumps. The rescaled waste-heat result is
-    written once to the checkpoint folder and read by both of the latter.
-    Columns: site, scenario, sequence_group, column, hour_idx, ts, value.
-    """
-    inputs = inputs or package_inputs(spark, data_dir)
-    rescaled = inputs.rescaled
-    potentials = wh_ops.waste_heat_profiles(rescaled).select(
-        "site", "scenario", F.lit("heatpumps_profile").alias("sequence_group"), F.col("name").alias("column"),
-        "hour_idx", "ts", F.col("kwh").alias("value"))
-    cops = hp_ops.align_energy_cop(rescaled).select(
-        "site", "scenario", F.lit("heatpumps_profile").alias("sequence_group"),
-        F.concat(F.col("technology"), F.lit(hp_ops.COP_SUFFIX)).alias("column"), "hour_idx",
-        hour_of_year(F.col("year"), F.col("hour_idx")).alias("ts"), F.col("cop").alias("value"))
-    series, routes = _sequence_series(spark, data_dir, inputs.profiles)
-    return ops.overlay_sequences(series, routes).unionByName(potentials).unionByName(cops)
-
-
-def resource_list(elements: DataFrame, sequences: DataFrame) -> DataFrame:
-    """One row per package resource: its kind, path, field names and row count.
-
-    Element resources are the component groups (fields are the declared
-    attributes, rows the instances); sequence resources are the sequence groups
-    (fields are the time index and the series columns, rows the hours).
-    """
-    elem = elements.groupBy("site", "scenario", F.col("grp").alias("resource")).agg(
-        F.array_sort(F.collect_set("attribute")).alias("attrs"), F.count_distinct("name").alias("rows"))
-    elem = elem.select("site", "scenario", F.lit("elements").alias("kind"), "resource",
-                       F.concat(F.array(F.lit("name")), F.col("attrs")).alias("fields"), "rows")
-    seq = sequences.groupBy("site", "scenario", F.col("sequence_group").alias("resource")).agg(
-        F.array_sort(F.collect_set("column")).alias("cols"), F.count_distinct("hour_idx").alias("rows"))
-    seq = seq.select("site", "scenario", F.lit("sequences").alias("kind"), "resource",
-                     F.concat(F.array(F.lit("timeindex")), F.col("cols")).alias("fields"), "rows")
-    both = elem.unionByName(seq)
-    path = F.concat_ws("/", F.lit("data"), "kind", F.concat(F.lit("site="), "site"),
-                       F.concat(F.lit("scenario="), "scenario"), "resource")
-    return both.select("site", "scenario", "kind", "resource", path.alias("path"), "fields",
-                       F.col("rows").cast("long").alias("rows"))
+def _site_scenarios(t: Tables) -> DataFrame:
+    """Site, station, weather file and scenario of every dated weather file; a site with several stations takes the first."""
+    stations = t.building_stock.groupBy("site").agg(F.min("station").alias("station"))
+    pattern = r"^try_([^.]+)\.(p[123])\.csv$"
+    period = F.regexp_extract("weather_file", pattern, 2)
+    horizon = F.create_map(*[F.lit(x) for pair in WEATHER_PERIODS.items() for x in pair])[period]
+    files = t.weather_hours.filter(F.col("weather_file").rlike(pattern)).select("station", "weather_file").distinct()
+    return stations.join(files.withColumn("scenario", F.concat_ws("_", horizon, F.regexp_extract("weather_file", pattern, 1))), "station")
 
 
-def scenario_package(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resource list of the model data package of every site and demand scenario.
+def _series(df: DataFrame, year: Column | None = None) -> DataFrame:
+    year = scenario_year(F.col("scenario")) if year is None else year
+    return df.select(*KEY, "name", "hour_idx", hour_of_year(year, F.col("hour_idx")).alias("ts"), "value")
+
+
+def volatile_sequences(spark: SparkSession, data_dir: str, turbine: str = TURBINE) -> DataFrame:
+    """Hourly PV, wind and solar-heat profiles per site and scenario, from the site's weather station."""
+    t = Tables(spark, data_dir)
+    files = _site_scenarios(t)
+    pv = weather.pv_feedin(t.weather_hours, t.pv_weights, files.select("site", "station")).select(
+        "site", "weather_file", F.concat(F.lit("pv_"), "technology", F.lit("-profile")).alias("name"), "hour_idx", "value")
+    pv = files.join(pv.filter(F.col("name").isin(*VOLATILE)), ["site", "weather_file"])
+    wind = weather.wind_feedin(t.weather_hours, t.power_curves.filter(F.col("turbine") == turbine)).select(
+        "station", "weather_file", F.lit("wind-profile").alias("name"), "hour_idx", "value")
+    solar = weather.solar_thermal_yield(t.weather_hours).select(
+        "station", "weather_file", F.lit("heat_lt_central-solarthermal-profile").alias("name"), "hour_idx", F.col("power_w_m2").alias("value"))
+    by_station = files.join(wind.unionByName(solar), ["station", "weather_file"])
+    return _series(pv).unionByName(_series(by_station))
+
 
-    Builds the elements (blueprint, catalogue, costs, capacities, demand totals
-    and air heat-pump costs laid over each other) and the sequences of each
-    package and lists them; ``write_scenario_package`` writes the same package.
+def heatpump_sequences(spark: SparkSession, data_dir: str, rescaled: DataFrame | None = None) -> DataFrame:
+    """Hourly waste-heat potentials and heat-pump efficiencies per site and scenario.
+
+    The canal's efficiency is measured at the gauge named for the site, and null without one. Potentials and
+    efficiencies share the scenarios, so each has ten series of 8760 hours.
     """
-    inputs = package_inputs(spark, data_dir)
-    return resource_list(package_elements(spark, data_dir, inputs), package_sequences(spark, data_dir, inputs))
+    t = Tables(spark, data_dir)
+    if rescaled is None:
+        from districtflow.plans.waste_heat import rescale_to_targets
+        rescaled = materialize(rescale_to_targets(spark, data_dir))
+    potentials = wh_ops.waste_heat_profiles(rescaled).select(*KEY, "name", "hour_idx", F.col("kwh").alias("value"))
+    year = scenario_year(F.col("scenario"))
+    hourly = gauges.resample_hourly(gauges.parse_gauge_readings(t.gauge_readings.filter(F.col("metric") == "temperature")))
+    measured = t.site_gauges.join(hourly, "gauge").select("site", "hour_idx", F.col("value").alias("measured_c"))
+    hours = (potentials.select(*KEY).distinct().select("*", hour_axis()).join(measured, ["site", "hour_idx"], "left")
+             .withColumn("year", year).select("*", literal_rows([(c,) for c in hp_ops.COMPONENTS], "component string")))
+    cop = F.when(F.col("component") == hp_ops.CANAL, carnot_cop(F.col("measured_c"), hp_ops.SINK_C, hp_ops.GRADE)).otherwise(
+        hp_ops.fixed_cop(F.col("component"), F.col("year"), F.col("hour_idx")))
+    efficiencies = hours.select(*KEY, F.concat("component", F.lit(hp_ops.COP_SUFFIX)).alias("name"), "hour_idx",
+                                F.when(F.col("year").isin(*hp_ops.TARGET_YEARS), cop).alias("value"))
+    return _series(potentials.unionByName(efficiencies))
 
 
-def write_scenario_package(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write every package: element tables per group (JSON attribute maps), long
-    sequences per group (Parquet) and the resource list, each partitioned by site
-    and scenario so a re-run of one package replaces only its own folders."""
+def overlay_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand shares, solar heat and air heat-pump efficiencies routed into the model's sequence groups."""
+    t = Tables(spark, data_dir)
+    profiles = demand.demand_profiles(t.building_loads, t.building_sidecars)
+    demand_series = profiles.select(*KEY, F.lit("demand").alias("source"), "name", "hour_idx", "ts", F.col("share").alias("value"))
+    solar = weather.solar_thermal_yield(t.weather_hours).select(
+        "station", "weather_file", "hour_idx", F.lit("solar").alias("source"), F.lit("power").alias("name"), F.col("power_w_m2").alias("value"))
+    air = weather.air_source_cop(t.weather_hours).select(
+        "station", "weather_file", "hour_idx", F.lit("air").alias("source"), "name", F.col("cop").alias("value"))
+    by_weather = solar.unionByName(air).join(_site_scenarios(t), ["station", "weather_file"])
+    by_weather = by_weather.select(*KEY, "source", "name", "hour_idx", hour_of_year(scenario_year(F.col("scenario")), F.col("hour_idx")).alias("ts"), "value")
+    fixed = parameter_table(spark, [("solar", "power", "volatile", VOLATILE[3]), ("air", "heatpump_air-profile", "heatpumps", "heatpump_air-efficiency")],
+                            "source string, name string, sequence_group string, column string")
+    demands = profiles.select(F.lit("demand").alias("source"), "name", F.lit("demands").alias("sequence_group"), F.col("name").alias("column")).distinct()
+    routes = fixed.unionByName(demands).select("*", F.lit(None).cast("string").alias("scenario_filter"), F.lit(1).alias("priority"))
+    return ops.overlay_sequences(demand_series.unionByName(by_weather), routes)
+
+
+def _resources(written: DataFrame, table: str) -> DataFrame:
+    """Path, row count and filled fields of each site's and scenario's part of a written table."""
+    fields = [c for c in written.columns if c not in KEY]
+    filled = F.array_compact(F.array(*[F.when(F.count(F.col(f"`{c}`")) > 0, F.lit(c)) for c in fields]))
+    folder = F.regexp_replace(F.min("file"), "/[^/]*$", "")
+    return written.withColumn("file", F.input_file_name()).groupBy(*KEY).agg(
+        F.lit(table).alias("resource"), folder.alias("path"), filled.alias("fields"), F.count("*").alias("rows"))
+
+
+def write_scenario_package(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the packages of all sites and scenarios and return the list of what was written.
+
+    ``elements`` has a row per component and a column per attribute; ``demands``, ``heatpumps`` and
+    ``volatile`` have a row per hour and a column per series. Each is a folder per site and scenario.
+    """
     inputs = package_inputs(spark, data_dir)
-    elements = package_elements(spark, data_dir, inputs)
-    sequences = package_sequences(spark, data_dir, inputs)
-    wide_elements = (elements.groupBy("site", "scenario", F.col("grp").alias("resource"), "name")
-                     .agg(F.map_from_entries(F.collect_list(F.struct("attribute", "value"))).alias("attributes")))
-    element_path = write_partitioned(
-        wide_elements.select("site", "scenario", "resource", "name", F.to_json("attributes").alias("attributes")),
-        f"{out_dir}/data/elements", ["site", "scenario", "resource"], fmt="json")
-    seq_path = write_partitioned(sequences.withColumnRenamed("sequence_group", "resource"),
-                                 f"{out_dir}/data/sequences", ["site", "scenario", "resource"],
-                                 sort_within=["column", "hour_idx"])
-    res_path = write_partitioned(resource_list(elements, sequences), f"{out_dir}/resources", ["site"], fmt="json")
-    return {"elements": element_path, "sequences": seq_path, "resources": res_path}
+    elements = materialize(package_elements(spark, data_dir, inputs))
+    attributes = sorted(r[0] for r in elements.select("attribute").distinct().collect())  # a handful of parameter names
+    names = sorted(r[0] for r in inputs.profiles.select("name").distinct().collect())  # one per carrier and class
+    shares = inputs.profiles.select(*KEY, "name", "hour_idx", "ts", F.col("share").alias("value"))
+    tables = {
+        "elements": elements.groupBy(*KEY, "name").pivot("attribute", attributes).agg(F.first("value")),
+        "demands": ops.pivot_sequences(shares, names),
+        "heatpumps": ops.pivot_sequences(heatpump_sequences(spark, data_dir, inputs.rescaled), POTENTIALS + EFFICIENCIES),
+        # Weather files exist for more scenarios than those with demand.
+        "volatile": ops.pivot_sequences(volatile_sequences(spark, data_dir).join(inputs.totals.select(*KEY).distinct(), KEY, "left_semi"), VOLATILE)}
+    listed = None
+    for table, rows in tables.items():
+        path = write_partitioned(rows, f"{out_dir}/{table}", KEY, sort_within=[*KEY, "name" if table == "elements" else "hour_idx"])
+        part = _resources(spark.read.schema(rows.schema).parquet(path), table)
+        listed = part if listed is None else listed.unionByName(part)
+    write_partitioned(listed, f"{out_dir}/resources", [], fmt="json")
+    return spark.read.json(f"{out_dir}/resources").select(*KEY, "resource", "path", "fields", "rows")
+
+
+def scenario_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the data packages to a new folder beside the checkpoints and return the resource list."""
+    return write_scenario_package(spark, data_dir, fresh_subfolder(checkpoint_root(spark), "package"))

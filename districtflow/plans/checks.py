@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from districtflow.operators import assembly, weather
+from districtflow.operators import weather
 from districtflow.operators.loads import FILE_KEY
 from districtflow.operators.quality import check_references
 from districtflow.sources.tables import Tables
@@ -19,7 +19,7 @@ def reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     - sidecar_without_loads / loads_without_sidecar: file keys on one side only;
     - weight_without_orientation: PV weights for a tilt and azimuth that is not computed;
-    - parameter_without_component: cost parameter names that name no model component;
+    - cost_site_without_stock: sites with cost parameters but no buildings;
     - station_without_weather: stock sites whose weather station has no weather file.
     Nothing is renamed or dropped silently; each check is an anti join on distinct keys.
     """
@@ -28,10 +28,6 @@ def reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     loads_files = t.building_loads.select(*FILE_KEY)
     sidecar_files = t.building_sidecars.select(*FILE_KEY)
     orientations = weather.surfaces(spark, include_flat=False).select("tilt", "azimuth")
-    sites = t.cost_params.select("site").distinct()
-    components = assembly.expand_components(sites.withColumnRenamed("site", "region"),
-                                            assembly.blueprint_table(spark)) \
-        .select(F.col("region").alias("site"), "name")
     stations = t.building_stock.select("site", "station").distinct()
     weather_stations = t.weather_hours.select("station").distinct()
     parts = [
@@ -42,9 +38,8 @@ def reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
                                  .join(orientations, ["tilt", "azimuth"], "left_semi"),
                                  ["site", "technology", "tilt", "azimuth"]),
                 "weight_without_orientation", F.concat_ws("/", "technology", "tilt", "azimuth")),
-        _report(check_references(t.cost_params.filter(F.col("name").isNotNull()).select("site", "name"),
-                                 components, ["site", "name"]),
-                "parameter_without_component", F.col("name")),
+        _report(check_references(t.cost_params.select("site"), t.building_stock.select("site"), ["site"]),
+                "cost_site_without_stock", F.col("site")),
         _report(check_references(stations, stations.join(weather_stations, "station", "left_semi"),
                                  ["site", "station"]),
                 "station_without_weather", F.col("station")),

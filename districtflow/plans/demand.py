@@ -46,6 +46,12 @@ def load_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ops.load_file_checks(t.building_loads, t.building_sidecars)
 
 
+def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the load files that fail their checks, for repair and redelivery."""
+    t = Tables(spark, data_dir)
+    return load_ops.load_quarantine(t.building_loads, t.building_sidecars)
+
+
 def sidecar_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return load_ops.sidecar_pairing(t.building_loads, t.building_sidecars)
@@ -74,6 +80,7 @@ def run_demand_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
         paths = {
             "profiles": write_partitioned(profiles, f"{out_dir}/demand_profiles", ["site", "scenario"]),
             "totals": write_partitioned(totals, f"{out_dir}/annual_demand_totals", ["site"]),
+            "quarantine": write_partitioned(load_quarantine(spark, data_dir), f"{out_dir}/load_quarantine", ["site"]),
             "skipped_files": write_partitioned(skipped, f"{out_dir}/skipped_load_files", []),
         }
     finally:

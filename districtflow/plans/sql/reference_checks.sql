@@ -5,19 +5,6 @@ WITH load_files AS (
   SELECT DISTINCT site, folder, building FROM building_sidecars
 ), weights AS (
   SELECT DISTINCT site, technology, tilt, azimuth FROM pv_weights
-), components(name) AS (VALUES
-  -- model component instances, then the buses they attach to
-  ('heatpump_mt'), ('heatpump_office'), ('heatpump_nt'), ('heatpump_air'),
-  ('heatpump_geothermal'), ('heatpump_wastewater'), ('heatpump_canal'), ('pth'),
-  ('pv_roof'), ('pv_facade'), ('wind'), ('heat_lt_central-solarthermal'),
-  ('heat_decentral-solarthermal'), ('heat_central-heat_recovery'), ('heat_lt_central-heat_recovery'), ('battery_small'),
-  ('battery_large'), ('storage_aquifer'), ('storage_pressure'), ('storage_buffer'),
-  ('heat_central-gas_boiler'), ('heat_decentral-gas_boiler'), ('cool-absorption'), ('cool-compression'),
-  ('bhkw'), ('gasturbine'), ('electricity-residential-demand'), ('electricity-non_residential-demand'),
-  ('heat_central-residential-demand'), ('heat_central-non_residential-demand'), ('heat_lt_central-residential-demand'), ('heat_decentral-residential-demand'),
-  ('heat_decentral-non_residential-demand'), ('cool-residential-demand'), ('cool-non_residential-demand'), ('electricity-import'),
-  ('gas-import'), ('heat_central-import'), ('electricity-export'), ('heat_central-export'),
-  ('cool'), ('electricity'), ('gas'), ('heat_central'), ('heat_decentral'), ('heat_lt_central')
 ), stations AS (
   SELECT DISTINCT site, station FROM building_stock
 )
@@ -30,9 +17,8 @@ UNION ALL
 SELECT 'weight_without_orientation', site, technology || '/' || tilt || '/' || azimuth
 FROM weights WHERE NOT (tilt IN (30, 90) AND azimuth IN (90, 135, 180, 225, 270))
 UNION ALL
-SELECT 'parameter_without_component', site, name
-FROM (SELECT DISTINCT site, name FROM cost_params WHERE name IS NOT NULL)
-WHERE name NOT IN (SELECT name FROM components)
+SELECT 'cost_site_without_stock', site, site
+FROM (SELECT DISTINCT site FROM cost_params EXCEPT SELECT site FROM building_stock)
 UNION ALL
 SELECT 'station_without_weather', site, station
 FROM stations WHERE station NOT IN (SELECT DISTINCT station FROM weather_hours)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from districtflow.operators import stock as ops
+from districtflow.operators.loads import match_building_cluster
 from districtflow.sources.sinks import write_partitioned
 from districtflow.sources.tables import Tables
 
@@ -44,6 +45,13 @@ def building_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.building_specs(t.building_stock, t.weather_hours)
 
 
+def simulation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned buildings without result files, and files that nobody planned."""
+    t = Tables(spark, data_dir)
+    return ops.simulation_gaps(building_specs(spark, data_dir), t.building_loads,
+                               match_building_cluster(t.building_loads, t.building_stock), ops.growth_rates(t.building_stock))
+
+
 def run_stock_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Projected stock, one table per topology partitioned by site."""
     projection = stock_projection(spark, data_dir)

@@ -45,6 +45,14 @@ def waste_heat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.waste_heat_profiles(rescale_to_targets(spark, data_dir))
 
 
+def waste_heat_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of central heat demand that waste heat can cover, and the peak left for other plants."""
+    t = Tables(spark, data_dir)
+    profiles = materialize(demand.demand_profiles(t.building_loads, t.building_sidecars))
+    rescaled = ops.rescale_to_targets(t.heat_sources, materialize(ops.base_shapes(profiles)), t.heat_targets)
+    return ops.waste_heat_coverage(profiles, ops.waste_heat_profiles(rescaled))
+
+
 def run_waste_heat_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Wide sequence table per site and scenario, plus yearly totals next to their targets."""
     from districtflow.operators.assembly import pivot_sequences

@@ -1,104 +1,121 @@
-"""Scenario assembly: component expansion, parameter overlays, sequence routing and package round trip."""
+"""The data package: elements, overlays, sequences, and a package that can be opened from its resource list."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from districtflow.functions.tables import parameter_table
 from districtflow.operators import assembly as ops
-from districtflow.plans import assembly as plans
-
-
-def _blueprint(spark):
-    blueprint = [
-        ("heatpumps", "heatpump", "hp_a", {"from_bus": "electricity", "to_bus": "heat"}),
-        ("demands", "load", "heat-demand", {"bus": "heat", "profile": "heat-profile"}),
-    ]
-    return ops.blueprint_table(spark, blueprint)
-
-
-def _regions(spark, names):
-    return parameter_table(spark, [(n,) for n in names], "region string")
-
-
-def test_expand_components_one_row_per_region_instance_and_attribute(spark):
-    blueprint = _blueprint(spark)
-    out = ops.expand_components(_regions(spark, ["r1", "r2"]), blueprint)
-    per_instance = {
-        "hp_a": len(ops.COMMON_ATTRIBUTES) - 1 + len(ops.COMPONENT_ATTRIBUTES["heatpump"]),
-        "heat-demand": len(ops.COMMON_ATTRIBUTES) - 1 + len(ops.COMPONENT_ATTRIBUTES["load"]),
-    }
-    counts = {(r.region, r.name): r.n for r in out.filter(F.col("grp") != "bus")
-              .groupBy("region", "name").agg(F.count("*").alias("n")).collect()}
-    assert counts == {(r, n): c for r in ("r1", "r2") for n, c in per_instance.items()}
-    got = {(r.name, r.attribute): r.value for r in out.filter(F.col("region") == "r1").collect()}
-    assert got[("hp_a", "expandable")] == "true"
-    assert got[("hp_a", "capacity")] is None
-    assert got[("heat-demand", "profile")] == "heat-profile"
-    # Each bus appears once per region, however many instances attach to it.
-    buses = sorted(r.name for r in out.filter((F.col("grp") == "bus") & (F.col("region") == "r2")).collect())
-    assert buses == ["electricity", "heat"]
-
-
-def test_overlay_later_layer_then_later_scenario_wins(spark):
-    elements = ops.expand_components(_regions(spark, ["r1"]), _blueprint(spark))
+from districtflow.plans import assembly as plans, demand, stock, waste_heat
+from districtflow.operators.waste_heat import waste_heat_coverage
+
+
+def _elements(spark):
+    blueprint = parameter_table(spark, [("pumps", "hp_a", "capacity", None), ("pumps", "hp_a", "efficiency", "3"), ("boilers", "heat-boiler", "capacity", None)],
+                                "grp string, name string, attribute string, value string")
+    return ops.expand_components(parameter_table(spark, [("r1",), ("r2",)], "region string"), blueprint)
+
+
+def test_expand_components(spark):
+    found = {tuple(r) for r in _elements(spark).collect()}
+    assert found == {(r, *row) for r in ("r1", "r2") for row in [
+        ("pumps", "hp_a", "capacity", None), ("pumps", "hp_a", "efficiency", "3"), ("boilers", "heat-boiler", "capacity", None),
+        ("boilers", "heat-boiler", "bus", "heat"), ("bus", "heat", "balanced", "true")]}
+
+
+def test_overlay_later_layer_then_later_scenario_wins_and_nulls_hide_nothing(spark):
     layers = parameter_table(spark, [
-        (0, "ALL", "r1", "hp_a", "capacity", "1"),
-        (0, "s2035", "r1", "hp_a", "capacity", "2"),       # later listed scenario beats ALL
-        (0, "ALL", "r1", "hp_a", "marginal_cost", "5"),
-        (1, "ALL", "r1", "hp_a", "marginal_cost", "6"),     # later layer beats earlier layer
-        (0, "s2050", "r1", "hp_a", "capacity", "9"),        # scenario not selected by the package
-        (0, "ALL", "r1", "no_such_component", "capacity", "7"),
-        (2, "s2035", None, "hp_a", "efficiency", "0.5"),    # no region: applies to every region
+        (0, "ALL", "r1", "hp_a", "capacity", "1"), (0, "s2035", "r1", "hp_a", "capacity", "2"), (1, "ALL", "r1", "hp_a", "capacity", None),
+        (0, "ALL", "r1", "hp_a", "efficiency", "5"), (1, "ALL", None, "hp_a", "efficiency", "6"), (0, "s2050", "r1", "heat-boiler", "capacity", "9"),
+        (0, "ALL", "r1", "unknown", "capacity", "7"),
     ], "layer int, scenario string, region string, name string, var_name string, var_value string")
     selection = parameter_table(spark, [("r1", "p2035", "ALL", 0), ("r1", "p2035", "s2035", 1)],
                                 "region string, package string, scenario string, scenario_rank int")
-    out = ops.overlay_elements(elements, layers, selection)
-    got = {(r.name, r.attribute): r.value for r in out.collect()}
-    assert got[("hp_a", "capacity")] == "2"
-    assert got[("hp_a", "marginal_cost")] == "6"
-    assert got[("hp_a", "to_bus")] == "heat"
-    assert got[("hp_a", "efficiency")] == "0.5"
-    assert got[("heat-demand", "amount")] is None
-    assert out.count() == elements.count()
-    unmatched = ops.unmatched_layer_rows(elements, layers).select("name").collect()
-    assert sorted(r.name for r in unmatched) == ["no_such_component"]
+    elements = _elements(spark).filter("region = 'r1'")
+    found = {(r.name, r.attribute): r.value for r in ops.overlay_elements(elements, layers, selection).collect()}
+    assert found == {("hp_a", "capacity"): "2", ("hp_a", "efficiency"): "6", ("heat-boiler", "capacity"): None, ("heat-boiler", "bus"): "heat",
+                     ("heat", "balanced"): "true"}
+    assert [r.name for r in ops.unmatched_layer_rows(elements, layers).collect()] == ["unknown"]
 
 
 def test_overlay_sequences_filters_and_priorities(spark):
     series = parameter_table(spark, [
-        ("r1", "2035_a", "pv", "roof", 0, 0.5),
-        ("r1", "2035_a", "pv", "roof", 1, 0.25),
-        ("r1", "2050_b", "pv", "roof", 0, 0.75),
-        ("r1", "2035_a", "pv_new", "roof", 0, 0.125),
-    ], "site string, scenario string, source string, name string, hour_idx int, value double") \
+        ("r1", "2035_a", "pv", "roof", 0, 0.5), ("r1", "2035_a", "pv", "roof", 1, 0.25), ("r1", "2050_b", "pv", "roof", 0, 0.75),
+        ("r1", "2035_a", "pv_new", "roof", 0, 0.125)], "site string, scenario string, source string, name string, hour_idx int, value double") \
         .withColumn("ts", F.timestamp_seconds(F.col("hour_idx") * 3600).cast("timestamp_ntz"))
     routes = parameter_table(spark, [
-        ("pv", "roof", "volatile_profile", "pv_roof-profile", None, 1),
-        ("pv_new", "roof", "volatile_profile", "pv_roof-profile", "2035_a", 2),
+        ("pv", "roof", "volatile", "pv_roof-profile", None, 1), ("pv_new", "roof", "volatile", "pv_roof-profile", "2035_a", 2),
     ], "source string, name string, sequence_group string, column string, scenario_filter string, priority int")
     out = {(r.scenario, r.column, r.hour_idx): r.value for r in ops.overlay_sequences(series, routes).collect()}
-    assert out == {("2035_a", "pv_roof-profile", 0): 0.125,
-                   ("2035_a", "pv_roof-profile", 1): 0.25,
-                   ("2050_b", "pv_roof-profile", 0): 0.75}
-
-
-def test_scenario_package_round_trip(spark, sf0001, tmp_path):
-    resources = plans.scenario_package(spark, sf0001)
-    listed = {(r.site, r.scenario, r.kind, r.resource): (r.rows, list(r.fields)) for r in resources.collect()}
-    assert listed, "no packages were built"
-    paths = plans.write_scenario_package(spark, sf0001, str(tmp_path / "package"))
-    elements = spark.read.json(paths["elements"])
-    written_elements = {(r.site, r.scenario, "elements", r.resource): r.n for r in
-                        elements.groupBy("site", "scenario", "resource").agg(F.count("*").alias("n")).collect()}
-    sequences = spark.read.parquet(paths["sequences"])
-    written_sequences = {(r.site, r.scenario, "sequences", r.resource): r.n for r in
-                         sequences.groupBy("site", "scenario", "resource")
-                         .agg(F.count_distinct("hour_idx").alias("n")).collect()}
-    assert {k: v[0] for k, v in listed.items()} == {**written_elements, **written_sequences}
-    written_resources = spark.read.json(paths["resources"])
-    assert written_resources.count() == len(listed)
-    written_cols = {(r.site, r.scenario, "sequences", r.resource): ["timeindex"] + sorted(r.cols) for r in
-                    sequences.groupBy("site", "scenario", "resource").agg(F.collect_set("column").alias("cols"))
-                    .collect()}
-    assert {k: v[1] for k, v in listed.items() if k[2] == "sequences"} == written_cols
+    assert out == {("2035_a", "pv_roof-profile", 0): 0.125, ("2035_a", "pv_roof-profile", 1): 0.25, ("2050_b", "pv_roof-profile", 0): 0.75}
+
+
+def test_package_parameters_carry_all_demand(spark, sf0001):
+    elements = plans.package_elements(spark, sf0001).toPandas()
+    assert not elements.duplicated(["site", "scenario", "name", "attribute"]).any() and elements.value.notna().all()
+    amounts = elements[elements.attribute == "amount"].set_index(["site", "scenario", "name"]).value
+    totals = demand.annual_demand_totals(spark, sf0001).toPandas().set_index(["site", "scenario", "name"]).amount
+    assert len(amounts) == len(totals) and (amounts.sort_index() - totals.sort_index()).abs().max() < 1e-6
+    assert {"catalogue", "catalogue_cost", "solar_cost", "demand", "capacity"} <= set(elements.layer)
+
+
+def test_heat_pump_sequences_have_ten_series_of_a_year(spark, sf0001):
+    found = plans.heatpump_sequences(spark, sf0001)
+    counts = found.groupBy("site", "scenario").agg(F.count("*").alias("n"), F.count_distinct("name").alias("names")).collect()
+    assert counts and {(r["n"], r["names"]) for r in counts} == {(87600, 10)}
+    gauges = {r["site"] for r in spark.read.parquet(f"{sf0001}/site_gauges.parquet").filter("gauge IS NOT NULL").collect()}
+    canal = found.filter("name = 'heatpump_canal-efficiency'").groupBy("site").agg(F.count("value").alias("n")).collect()
+    assert all(r["n"] == 0 for r in canal if r["site"] not in gauges)
+
+
+def test_volatile_sequences_use_dated_files_of_the_first_station(spark):
+    stock_rows = spark.createDataFrame([("s", "w2"), ("s", "w1")], "site string, station string")
+    weather_rows = spark.createDataFrame([(s, f) for s in ("w1", "w2") for f in ("try_mean_rcp85.p2.csv", "try_ref.csv", "try_a.b.p1.csv", "try_low.p1.csv")],
+                                         "station string, weather_file string")
+
+    class Given:
+        building_stock, weather_hours = stock_rows, weather_rows
+
+    assert {(r.site, r.station, r.weather_file, r.scenario) for r in plans._site_scenarios(Given).collect()} == {
+        ("s", "w1", "try_mean_rcp85.p2.csv", "2035_mean_rcp85"), ("s", "w1", "try_low.p1.csv", "statusquo_low")}
+
+
+def test_written_package_opens_from_its_resource_list(spark, sf0001, tmp_path):
+    resources = plans.write_scenario_package(spark, sf0001, str(tmp_path / "package")).collect()
+    packages = {(r.site, r.scenario) for r in resources}
+    assert packages and {(r.site, r.scenario) for r in resources if r.resource == "elements"} == packages
+    for resource in resources[:3] + resources[-6:]:
+        table = spark.read.parquet(resource.path)
+        assert set(resource.fields) <= set(table.columns) and table.count() == resource.rows
+        assert resource.resource == "elements" or resource.rows == 8760
+
+
+def test_waste_heat_coverage(spark):
+    def rows(scenario, name, values):
+        return [("s", scenario, name, hour, value) for hour, value in enumerate(values)]
+
+    schema = "site string, scenario string, name string, hour_idx int, kwh double"
+    profiles = spark.createDataFrame(rows("a", "heat_central-residential", [10.0, 20.0, None]) + rows("b", "heat_central-residential", [0.0])
+                                     + rows("c", "cool-residential", [5.0]), schema)
+    potentials = spark.createDataFrame(rows("a", "heatpump_mt", [15.0, 2.0, 9.0]) + rows("a", "heatpump_nt", [None, 3.0, 9.0]), schema)
+    found = {r.scenario: tuple(r)[2:] for r in waste_heat_coverage(profiles, potentials).collect()}
+    assert found == {"a": pytest.approx((0.03, 0.02, 0.015, 0.5, 15.0, 1)), "b": (0.0, 0.0, 0.0, None, 0.0, 0)}
+
+
+def test_simulation_gaps(spark):
+    specs = spark.createDataFrame([("s", "f", "Büro_existing", 5.0), ("s", "f", "Büro_new", 6.0), ("s", "f", "Haus", 7.0)],
+                                  "site string, scenario_name string, building string, floor_area double")
+    files = spark.createDataFrame([("s", "f", b) for b in ("Büro_1", "Büro_2", "Haus_1", "Haus_1", "other")], "site string, folder string, building string")
+    matched = spark.createDataFrame([("s", "f", "Büro_1", "Büro", False), ("s", "f", "Büro_2", "Büro", False), ("s", "f", "Haus_1", "Haus", False)],
+                                    "site string, folder string, building string, cluster string, is_new boolean")
+    growth = spark.createDataFrame([("Büro", "Gewerbe"), ("Haus", "Wohnen")], "cluster string, sector string")
+    found = {r.building: (r.floor_area, r.n_files, r.status) for r in stock.ops.simulation_gaps(specs, files, matched, growth).collect()}
+    assert found == {"Büro_existing": (5.0, 2, "ok"), "Büro_new": (6.0, 0, "missing"), "Haus": (7.0, 1, "ok"), "other": (None, 1, "unplanned")}
+
+
+def test_coverage_and_gap_jobs_run_on_whole_tables(spark, sf0001):
+    covered = waste_heat.waste_heat_coverage(spark, sf0001).toPandas()
+    assert len(covered) and (covered.covered_mwh <= covered[["demand_mwh", "potential_mwh"]].min(axis=1) + 1e-9).all()
+    gaps = stock.simulation_gaps(spark, sf0001).groupBy("status").count().collect()
+    assert {r["status"] for r in gaps} <= {"ok", "missing", "unplanned"} and gaps

@@ -7,7 +7,6 @@ import os
 import pandas as pd
 import pytest
 
-from districtflow.operators.assembly import BLUEPRINT
 from districtflow.operators.weather import PV_AZIMUTHS, PV_TILTS
 from districtflow.plans.checks import reference_checks
 
@@ -31,10 +30,8 @@ def test_reference_checks_match_set_differences(spark, folder):
     expected = {(r.site, f"{r.technology}/{r.tilt}/{r.azimuth}") for r in weights.itertuples()
                 if (r.tilt, r.azimuth) not in known}
     assert got.get("weight_without_orientation", set()) == expected
-    names = {n for _, _, n, _ in BLUEPRINT}
-    params = table("cost_params").dropna(subset=["name"])
-    assert got.get("parameter_without_component", set()) == {
-        (r.site, r.name) for r in params.itertuples() if r.name not in names}
+    assert got.get("cost_site_without_stock", set()) == {
+        (s, s) for s in set(table("cost_params").site) - set(table("building_stock").site)}
     stations = set(table("weather_hours").station)
     stock = table("building_stock")
     assert got.get("station_without_weather", set()) == {
