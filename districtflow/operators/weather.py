@@ -187,51 +187,51 @@ def solar_thermal_yield(weather: DataFrame) -> DataFrame:
             .select(*HOUR_KEY, "irradiance", "delta_t", "eta", (F.col("eta") * e).alias("power_w_m2")))
 
 
-def pv_orientation_yield(weather: DataFrame) -> DataFrame:
-    """Fixed-mount PV output per installed watt for the ten orientations, after system losses."""
-    hours = _with_sun(weather)
-    expanded = hours.select("*", literal_rows(surface_rows(include_flat=False), "tilt int, azimuth int"))
-    ghi = F.coalesce(F.col("ghi"), F.lit(0.0))
-    dhi = ghi * diffuse_fraction_expr(F.col("ghi"), F.col("dhi"))
-    _, poa = _irradiance_terms(ghi, dhi, F.col("zenith"), F.col("sun_az"), F.col("tilt"), F.col("azimuth"))
-    staged = expanded.withColumn("e", poa)
-    e = F.col("e")
-    g = e / 1000.0
-    lg = F.log(F.when(e > 0, g))
-    t = F.col("temp_c") + PV_TEMP_COEFF * e - 25.0
+def pv_output(irradiance: Column, temp_c: Column) -> Column:
+    """Module output per installed watt at an irradiance on its surface, after system losses."""
+    g = irradiance / 1000.0
+    lg = F.log(F.when(irradiance > 0, g))
+    t = temp_c + PV_TEMP_COEFF * irradiance - 25.0
     k1, k2, k3, k4, k5, k6 = PV_K
     rel = (F.lit(1.0) + k1 * lg + k2 * lg * lg + t * (F.lit(k3) + k4 * lg + k5 * lg * lg) + k6 * t * t)
     y = F.least(F.greatest(g * rel, F.lit(0.0)), F.lit(1.0))
-    out = F.when(F.col("temp_c").isNull(), F.lit(None).cast("double")).when(e <= 0, F.lit(0.0)) \
-        .otherwise(y * (1.0 - PV_SYSTEM_LOSS))
-    return staged.select(*HOUR_KEY, "tilt", "azimuth", out.alias("output_per_w"))
+    return F.when(temp_c.isNull(), F.lit(None).cast("double")).when(irradiance <= 0, F.lit(0.0)).otherwise(y * (1.0 - PV_SYSTEM_LOSS))
+
+
+def _pv_hours(weather: DataFrame) -> DataFrame:
+    """Weather hours with the sun's position and the irradiances that PV output is computed from."""
+    ghi = F.coalesce(F.col("ghi"), F.lit(0.0))
+    return (_with_sun(weather).withColumn("pv_dhi", ghi * diffuse_fraction_expr(F.col("ghi"), F.col("dhi"))).withColumn("pv_ghi", ghi))
+
+
+def _pv_irradiance(tilt: Column, azimuth: Column) -> Column:
+    return _irradiance_terms(F.col("pv_ghi"), F.col("pv_dhi"), F.col("zenith"), F.col("sun_az"), tilt, azimuth)[1]
+
+
+def pv_orientation_yield(weather: DataFrame) -> DataFrame:
+    """Fixed-mount PV output per installed watt for the ten orientations, after system losses."""
+    expanded = _pv_hours(weather).select("*", literal_rows(surface_rows(include_flat=False), "tilt int, azimuth int"))
+    staged = expanded.withColumn("e", _pv_irradiance(F.col("tilt"), F.col("azimuth")))
+    return staged.select(*HOUR_KEY, "tilt", "azimuth", pv_output(F.col("e"), F.col("temp_c")).alias("output_per_w"))
 
 
 def pv_feedin(weather: DataFrame, weights: DataFrame, stock: DataFrame) -> DataFrame:
     """Roof and facade feed-in per site and weather file: area-weighted sums of orientation yields.
 
-    Files failing the weather check are skipped. Weights of unknown orientations
-    contribute nothing; a null weight or output makes the hour null.
+    Files failing the weather check are skipped. Weights of unknown orientations contribute nothing; a null
+    weight or output makes the hour null. An hour keeps its ten outputs in one array and meets the weights of a
+    site and technology as one row, so nothing is expanded and grouped again.
     """
-    spark = weather.sparkSession
-    stations = stock.select("site", "station").distinct()
-    w = weights.dropDuplicates(["site", "technology", "tilt", "azimuth"])
-    good = passing_weather(weather)
-    yields = pv_orientation_yield(good)
-    known = surfaces(spark, include_flat=False)
-    known_w = w.join(F.broadcast(known), ["tilt", "azimuth"], "left_semi").join(stations, "site", "inner")
-    contrib = (known_w.join(yields, ["station", "tilt", "azimuth"], "inner")
-               .withColumn("part", F.col("weight") * F.col("output_per_w")))
-    sums = contrib.groupBy("site", "technology", "weather_file", "hour_idx").agg(
-        F.when(F.count_if(F.col("part").isNull()) > 0, F.lit(None).cast("double"))
-        .otherwise(F.sum("part")).alias("value"))
-    files = good.select("station", "weather_file", F.col("row_pos").alias("hour_idx")).distinct()
-    spine = w.select("site", "technology").distinct().join(stations, "site").join(files, "station")
-    out = spine.join(sums, ["site", "technology", "weather_file", "hour_idx"], "left")
-    known_any = known_w.select("site", "technology").distinct().withColumn("_known", F.lit(True))
-    out = out.join(known_any, ["site", "technology"], "left")
-    return out.select("site", "technology", "weather_file", "hour_idx",
-                      F.when(F.col("_known").isNull(), F.lit(0.0)).otherwise(F.col("value")).alias("value"))
+    orientations = surface_rows(include_flat=False)
+    surface = F.array(*[F.struct(F.lit(t).alias("tilt"), F.lit(a).alias("azimuth")) for t, a in orientations])
+    outputs = F.transform(F.transform(surface, lambda s: _pv_irradiance(s["tilt"], s["azimuth"])), lambda e: pv_output(e, F.col("temp_c")))
+    hours = _pv_hours(passing_weather(weather)).select(*HOUR_KEY, outputs.alias("outputs"))
+    place = F.array_position(surface, F.struct(F.col("tilt"), F.col("azimuth")))
+    known = F.when(place > 0, F.struct(place.cast("int").alias("place"), "weight"))
+    parts = weights.dropDuplicates(["site", "technology", "tilt", "azimuth"]).groupBy("site", "technology").agg(F.collect_list(known).alias("parts"))
+    by_station = parts.join(stock.select("site", "station").distinct(), "site")
+    value = F.aggregate("parts", F.lit(0.0), lambda total, p: total + p["weight"] * F.get("outputs", p["place"] - 1))
+    return hours.join(by_station, "station").select("site", "technology", "weather_file", "hour_idx", value.alias("value"))
 
 
 def skipped_weather_files(weather: DataFrame) -> DataFrame:
