@@ -18,12 +18,11 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,7 +77,7 @@ class MergeTransducer(Vocabulary):
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self.lengths = self._lengths_by_start()
         self.packed = {token: i.to_bytes(4, "little") for token, i in (self.ids | self.added).items()}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by both ids in one number, which takes a third of the memory of strings
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -107,13 +106,14 @@ class MergeTransducer(Vocabulary):
 
     def _fits(self, left: str, right: str) -> bool:
         """Whether ``right`` can follow ``left`` (or start a word, if ``left`` is empty)."""
-        fits = self.pairs.get((left, right))
+        pair = (self.ids.get(left, -1) + 1) << 32 | self.ids[right]
+        fits = self.pairs.get(pair)
         if fits is None:
             both = [left, right] if left else [right]
             fits = self.merge([s for t in both for s in self._symbols(t)]) == both
             if len(self.pairs) >= REMEMBERED_PAIRS:
                 self.pairs.clear()
-            self.pairs[left, right] = fits
+            self.pairs[pair] = fits
         return fits
 
     def encode_word(self, word: str) -> Iterator[str]:
@@ -122,24 +122,22 @@ class MergeTransducer(Vocabulary):
 
     def _search(self, word: str) -> list[str]:
         """A word whose end is in sight: take the longest token that fits, and step back from dead ends."""
-        ids, pairs, n = self.ids, self.pairs, len(word)
+        ids, n = self.ids, len(word)
         path, position, tried = [""], 0, []
         while position < n:
             before = path[-1]
             rest = word[position:] + self.end
-            if rest in ids and (pairs.get((before, rest)) or self._fits(before, rest)):
+            if rest in ids and self._fits(before, rest):
                 path.append(rest)
                 break
             if len(tried) < len(path):
                 tried.append(iter(self.lengths.get(word[position:position + 3], (2, 1))))
             for length in tried[-1]:
                 token = word[position:position + length]
-                if position + length < n and token in ids:
-                    fits = pairs.get((before, token))
-                    if fits or fits is None and self._fits(before, token):
-                        path.append(token)
-                        position += length
-                        break
+                if position + length < n and token in ids and self._fits(before, token):
+                    path.append(token)
+                    position += length
+                    break
             else:
                 tried.pop()
                 position -= len(path.pop())
@@ -259,14 +257,22 @@ class Decoder:
         return "".join([*parts, self.finish()])
 
 
-@lru_cache(maxsize=2)
-def _transducer(specification: Broadcast) -> MergeTransducer:
-    return MergeTransducer(specification.value)
+#: What the last tasks of this worker found out about pairs of tokens, by tokenizer file: pairs and whether they fit.
+_LEARNT: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
 
+@contextmanager
+def _borrowed_transducer(specification: str) -> Iterator[MergeTransducer]:
+    """A transducer for one task. Afterwards only the learnt pairs stay, packed.
 
-@lru_cache(maxsize=2)
-def _decoder(specification: Broadcast) -> Decoder:
-    return Decoder(Vocabulary(specification.value))
+    Workers outlive their task and share the executor's memory with whatever runs next.
+    """
+    transducer = MergeTransducer(specification)
+    pairs, fits = _LEARNT.get(hash(specification), (np.empty(0, np.int64), np.empty(0, bool)))
+    transducer.pairs = dict(zip(pairs.tolist(), fits.tolist()))
+    yield transducer
+    _LEARNT.clear()
+    _LEARNT[hash(specification)] = (np.fromiter(transducer.pairs, np.int64), np.fromiter(transducer.pairs.values(), bool))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, text_col: str = "text", decoded_col: str | None = None) -> DataFrame:
@@ -279,8 +285,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, text_col: str = "text", decod
         specification = docs.sparkSession.sparkContext.broadcast(file.read())
     decoded = [decoded_col] if decoded_col else []
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, decoder = _transducer(specification), _decoder(specification)
+    def encode_batches(batches: Iterator[pa.RecordBatch], transducer: MergeTransducer) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(transducer) if decoded else None
         for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
             ids = [b"".join(transducer.encode(text.as_py() or "")) for text in batch[text_col]]
             texts = [pa.array([decoder.decode(np.frombuffer(i, "<u4")) for i in ids], pa.string()) for _ in decoded]
@@ -288,6 +294,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, text_col: str = "text", decod
             yield pa.record_batch([*batch.columns, pa.array(ids, pa.binary()), counts, *texts],
                                   names=[*batch.schema.names, "token_ids", "n_tokens", *decoded])
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _borrowed_transducer(specification.value) as transducer:
+            yield from encode_batches(batches, transducer)
+        del transducer
+        pa.default_memory_pool().release_unused()
+
     docs = docs.drop("token_ids", "n_tokens", *decoded).withColumn(text_col, F.col(text_col).cast("string"))
     schema = StructType([*docs.schema.fields]).add("token_ids", "binary").add("n_tokens", "long")
     for name in decoded:

@@ -148,6 +148,7 @@ def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                     F.concat("_common", F.array(F.greatest(F.lit(0.0), 1 - _sum(F.col("_common"))))), F.col("word_shares")))
                 .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
     far = (F.coalesce("class_distance", F.lit(0.0)) > max_class_distance) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
-    return (compared.withColumn("kept", ~F.col("base_failed") & ~far)
+    # The verdict comes out of a generator: a filter on it then can't be moved below and compute everything again.
+    return (compared.withColumn("kept", F.explode(F.array(~F.col("base_failed") & ~far)))
             .drop("_language", "_text", "words", "n_chars_read", "class_shares", "common_words", "word_shares", "_spaced", "_common",
                   "n_letters", "n_blanks", "n_digits", "n_marks"))

@@ -32,7 +32,7 @@ from districtflow.llm.suffix_order import SuffixOrder
 PIECE = 16
 SEGMENT_BYTES = 1 << 20
 ROWS_AT_ONCE = 2000
-SLOT_BITS, SLICE_BITS = 30, 6
+SLOT_BITS, SLICE_BITS = 30, 12
 BIN_BYTES = 2 << 20
 NO_ID = (1 << 63) - 1
 FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
@@ -94,7 +94,7 @@ def repeated_slots(texts: DataFrame, length: int) -> list[tuple[int, bytes]]:
                 once[found] = True
             yield pa.record_batch([pa.array([number], pa.int32()), pa.array([zlib.compress(np.packbits(twice).tobytes(), 1)])], names=["slice", "bits"])
 
-    merged = (texts.select("bytes").mapInArrow(slots, "slice int, slots binary").repartition(1 << SLICE_BITS, "slice")
+    merged = (texts.select("bytes").mapInArrow(slots, "slice int, slots binary").repartition("slice")
               .sortWithinPartitions("slice").mapInArrow(merge, "slice int, bits binary"))
     return [(row["slice"], row["bits"]) for row in merged.collect()]  # a fixed number of rows of bounded size
 
