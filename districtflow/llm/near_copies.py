@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from districtflow.llm.common import small_batches
 from districtflow.llm.components import connected_components
 from districtflow.llm.shingles import shingle_hashes, signature, universal_hashes
 from districtflow.session import materialize
@@ -39,7 +40,7 @@ def sketches(docs: DataFrame, n_words: int) -> DataFrame:
     """``id``, ``n_shingles``, ``set_key`` (equal for equal sets) and one key per band for each ``id``, ``text``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = universal_hashes(BANDS * ROWS, SEED)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, keys, bands = [], [], []
             for text in batch["text"]:
                 shingles = shingle_hashes(text.as_py(), n_words)
@@ -83,13 +84,13 @@ def _tile_links(members: list[dict], threshold: float) -> Iterator[tuple[int, in
 def cluster_links(members: DataFrame, n_words: int, threshold: float) -> DataFrame:
     """Links within clusters; ``members`` has ``id``, ``text``, ``cluster``, ``chunk`` and ``n_chunks``."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = pa.array([shingle_hashes(t.as_py(), n_words).tobytes() for t in batch["text"]], pa.binary())
             yield pa.record_batch([*(batch[c] for c in ("id", "cluster", "chunk", "n_chunks")), sets],
                                   names=["id", "cluster", "chunk", "n_chunks", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
         for _, tile in groupby(rows, itemgetter("cluster", "first", "second")):
             links = list(_tile_links(list(tile), threshold))
             yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["one", "two"])
