@@ -3,13 +3,15 @@
 Each language gets two reference histograms from all of its documents: shares of character classes, and shares
 of its most common short words. A document is compared with both by the Jensen-Shannon distance (base 2, so 0
 is the same distribution and 1 has nothing in common). Lists, tables, symbol noise and word salad lie far from
-the references. Short texts have noisy histograms, so a distance counts only from a least number of words on.
+the references. Short texts have noisy histograms, so a distance counts only from a least number of words on, and
+the limit for common words narrows as texts get longer.
 
 Everything is a column expression; the references have one row per configured language and are broadcast.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +28,10 @@ COMMON_WORD_CHARS = 5
 #: A histogram is compared only for documents of so many words at least.
 LEAST_WORDS = 30
 MAX_CLASS_DISTANCE = 0.3
+#: No text may lie further from the common words than this, however short it is.
 MAX_WORD_DISTANCE = 0.45
+#: Where a very long text must stay, as a share of the distance that a text without any common word has.
+MAX_WORD_SHARE = 0.65
 WINDOW = 5
 CLASSES = ("n_letters", "n_blanks", "n_digits", "n_symbols", "n_marks")
 
@@ -89,7 +94,10 @@ def _sum(values: Column) -> Column:
 
 
 def language_references(counted: DataFrame, n_common: int = N_COMMON_WORDS) -> DataFrame:
-    """One row per ``_language``: class shares, the most common short words, and their shares with the rest last."""
+    """One row per ``_language``: class shares, the most common short words, and their shares with the rest last.
+
+    ``no_common_distance`` is how far a text without any of these words lies from the reference.
+    """
     def entry(kind, word, n):
         return F.struct(F.lit(kind).alias("kind"), word.alias("word"), n.cast("long").alias("n"))
 
@@ -107,8 +115,10 @@ def language_references(counted: DataFrame, n_common: int = N_COMMON_WORDS) -> D
         F.array(*[total(c) / total("n_chars_read") for c in CLASSES]).alias("class_shares"), total("n_words").alias("all_words"),
         F.array_sort(F.collect_list(F.when(F.col("kind") == "word", F.struct("rank", "word", "n")))).alias("common"))
     found = found.withColumn("shares", F.transform("common.n", lambda n: n / F.col("all_words")))
-    return found.select("_language", "class_shares", F.col("common.word").alias("common_words"),
-                        F.concat("shares", F.array(1 - _sum(F.col("shares")))).alias("word_shares"))
+    found = found.withColumn("word_shares", F.concat("shares", F.array(1 - _sum(F.col("shares")))))
+    none = F.concat(F.transform("shares", lambda s: F.lit(0.0)), F.array(F.lit(1.0)))
+    return found.select("_language", "class_shares", F.col("common.word").alias("common_words"), "word_shares",
+                        jensen_shannon(none, F.col("word_shares")).alias("no_common_distance"))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -121,9 +131,21 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.when(squared < 0, 0.0).otherwise(squared))
 
 
+def word_limit(most: float, share: float) -> Column:
+    """The largest word distance allowed for a document of ``n_words``.
+
+    Even words drawn from the reference itself lie away from it: by chance, the square of the distance is about
+    ``bins / (8 ln 2 n_words)``. The pooled reference mixes languages, so a good text may have none of its common
+    words; there only ``most`` holds.
+    """
+    by_chance = F.size("common_words") / (8 * math.log(2) * F.col("n_words"))
+    narrow = F.sqrt(F.pow(share * F.col("no_common_distance"), F.lit(2)) + by_chance)
+    return F.when(F.col("_language") == OTHER, F.lit(most)).otherwise(F.least(F.lit(most), narrow))
+
+
 def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", languages: Sequence[str] = LANGUAGES,
                   least_words: int = LEAST_WORDS, max_class_distance: float = MAX_CLASS_DISTANCE,
-                  max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
+                  max_word_distance: float = MAX_WORD_DISTANCE, max_word_share: float = MAX_WORD_SHARE) -> DataFrame:
     """Add counts, both distances and ``kept`` to each document; all its columns stay.
 
     ``base_failed``: under ten words, or over a fifth of the words lie in repeated five-word windows.
@@ -147,8 +169,9 @@ def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 .withColumn("word_distance", jensen_shannon(
                     F.concat("_common", F.array(F.greatest(F.lit(0.0), 1 - _sum(F.col("_common"))))), F.col("word_shares")))
                 .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
-    far = (F.coalesce("class_distance", F.lit(0.0)) > max_class_distance) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
+    far = ((F.coalesce("class_distance", F.lit(0.0)) > max_class_distance)
+           | F.coalesce(F.col("word_distance") > word_limit(max_word_distance, max_word_share), F.lit(False)))
     # The verdict comes out of a generator: a filter on it then can't be moved below and compute everything again.
     return (compared.withColumn("kept", F.explode(F.array(~F.col("base_failed") & ~far)))
-            .drop("_language", "_text", "words", "n_chars_read", "class_shares", "common_words", "word_shares", "_spaced", "_common",
-                  "n_letters", "n_blanks", "n_digits", "n_marks"))
+            .drop("_language", "_text", "words", "n_chars_read", "class_shares", "common_words", "word_shares", "no_common_distance",
+                  "_spaced", "_common", "n_letters", "n_blanks", "n_digits", "n_marks"))

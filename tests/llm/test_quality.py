@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -47,5 +48,21 @@ def test_word_lists_and_symbols_fail_and_prose_stays(spark):
     assert not any(kept[i] for i, *_ in junk)
 
 
+def test_long_texts_without_common_words_fail_and_short_prose_stays(spark):
+    draw = random.Random(5)
+    common = {"en": "the of and to in is that it for was on with".split(), "de": "der die und den von zu das mit auf ist im ein".split()}
+
+    def text(lang, n_words, share=0.25):  # made-up words, of which a share is common in the language
+        words = [draw.choice(common[lang]) if draw.random() < share else "".join(draw.choices("abcdefghilmnorstu", k=draw.randint(6, 10))) for _ in range(n_words)]
+        return " ".join(words) + "."
+
+    prose = [(i, text(lang, n), lang, "") for i, (lang, n) in enumerate([("en", 300), ("de", 300), ("en", 32), ("de", 32)] * 20)]
+    other = [(200, text("en", 200, 0), "en", ""), (201, text("de", 1000, 0), "de", ""), (202, text("de", 300), "en", "")]
+    # Documents in languages without a reference of their own share one, so its words needn't be in a good text.
+    mixed = [(300 + i, text("en", 300), "xx", "") for i in range(20)] + [(330, text("de", 300), None, "")]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules(spark.createDataFrame(prose + other + mixed, SCHEMA)).collect()}
+    assert sorted(i for i, k in kept.items() if not k) == [200, 201, 202]
+
+
 def test_empty_table(spark):
     assert quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0
