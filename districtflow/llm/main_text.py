@@ -4,6 +4,9 @@ A page is read into blocks of text, each with its place in the element tree. A c
 links and length says what it costs to call a block boilerplate or content; calling neighbours differently
 costs extra, the more the closer they are in the page and in the tree. The labelling with the least total cost
 is a minimum cut. So a one-word paragraph follows the article around it, and a well-written advert doesn't.
+
+A class or id such as "sidebar" marks what is in the container as boilerplate, unless most of the page's prose is
+in there: then the name describes the layout.
 """
 
 from __future__ import annotations
@@ -39,20 +42,41 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|header|legal|login|masthead|menu"
     r"|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|recommended|related|replies|respond|share|sharing|sidebar"
     r"|signup|social|sponsor\w*|subscribe|teaser|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that tell what a page has or lacks, not what the element is.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:[^\s_-]+[_-]+)*(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
+#: Readers may well write more than the author, so their part of a page is never taken for an article beside other prose.
+DISCUSSION_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Costs; a plain sentence of ten words counts for about 30.
 MARKED_BOILERPLATE, IN_ARTICLE, LINKS, PER_WORD, MOST_FOR_WORDS, ANY_BLOCK, SENTENCE = 160, 40, 60, 3, 60, 3, 6
 NEXT_BLOCK, SAME_PARENT = 8, 5
+#: Blocks of so many words with few links are prose; a name gives way to so many words of prose at least.
+PROSE_BLOCK, LEAST_PROSE = 10, 50
+
+
+@dataclass
+class NamedContainer:
+    """A container with a boilerplate name: its prose outside and with further ones in it, and whether the name counts."""
+    outer: NamedContainer | None
+    discussion: bool
+    own_prose: int = 0
+    prose: int = 0
+    marks: bool = True
 
 
 @dataclass
 class Element:
     tag: str
     parent: Element | None
-    marked: bool = False
+    in_boilerplate: bool = False
     in_article: bool = False
+    named: NamedContainer | None = None
+
+    @property
+    def marked(self) -> bool:
+        return self.in_boilerplate or self.named is not None and self.named.marks
 
     def ancestors(self) -> Iterator[Element]:
         element = self
@@ -72,6 +96,7 @@ class Block:
 def text_blocks(html: str) -> list[Block]:
     """Blocks with their text: references decoded, white space joined to one space, empty ones left out."""
     top = element = Element("", None)
+    containers: list[NamedContainer] = []
     blocks = [Block(top)]
     in_link, position = False, 0
     while match := TOKEN.match(html, position):
@@ -96,12 +121,37 @@ def text_blocks(html: str) -> list[Block]:
                 element = found.parent if found else element
             else:
                 element = _opened(element, tag, attributes)
+                if element.named and element.named is not element.parent.named:
+                    containers.append(element.named)
             if not closing and tag in VOID_TAGS:
                 element = element.parent
             blocks.append(Block(element))
     for block in blocks:
         block.text = " ".join(unescape("".join(block.parts)).split())
-    return [block for block in blocks if block.text]
+    blocks = [block for block in blocks if block.text]
+    _weigh_names(containers, blocks)
+    return blocks
+
+
+def _weigh_names(containers: list[NamedContainer], blocks: list[Block]) -> None:
+    """Decide which names count; ``containers`` are in page order, so outer ones come first."""
+    elsewhere = 0
+    for block in blocks:
+        n_words = block.text.count(" ") + 1
+        if n_words >= PROSE_BLOCK and 4 * block.link_chars < len(block.text) and not block.parent.in_boilerplate:
+            if block.parent.named:
+                block.parent.named.own_prose += n_words
+            else:
+                elsewhere += n_words
+    for container in reversed(containers):
+        container.prose += container.own_prose
+        if container.outer:
+            container.outer.prose += container.prose
+    for container in containers:
+        if not (container.outer and container.outer.marks):
+            most = elsewhere == 0 if container.discussion else container.prose > elsewhere
+            container.marks = container.prose < LEAST_PROSE or not most
+            elsewhere += 0 if container.marks else container.own_prose
 
 
 def _opened(element: Element, tag: str, attributes: str) -> Element:
@@ -112,13 +162,15 @@ def _opened(element: Element, tag: str, attributes: str) -> Element:
             break
         if open_element.tag in kept_in:
             break
-    names = " ".join("".join(groups) for groups in NAMES.findall(attributes))
+    names = LAYOUT_NAMES.sub("", " ".join("".join(groups) for groups in NAMES.findall(attributes)))
     in_article = element.in_article or tag in ARTICLE_TAGS
-    marked = (element.marked or tag in BOILERPLATE_TAGS or tag == "header" and not in_article
-              or tag != "body" and bool(BOILERPLATE_NAMES.search(names)))
+    in_boilerplate = element.in_boilerplate or tag in BOILERPLATE_TAGS or tag == "header" and not in_article
+    named = element.named
     if tag in ARTICLE_TAGS and not any(e.tag in BOILERPLATE_TAGS or e.tag in ARTICLE_TAGS for e in element.ancestors()):
-        marked = False  # a name like "with-sidebar" around the article says nothing about it
-    return Element(tag, element, marked, in_article)
+        in_boilerplate, named = False, None  # a name around the article says nothing about it
+    elif tag not in ("html", "body") and BOILERPLATE_NAMES.search(names):
+        named = NamedContainer(named, bool(DISCUSSION_NAMES.search(names)))
+    return Element(tag, element, in_boilerplate, in_article, named)
 
 
 def content_score(block: Block) -> int:

@@ -26,6 +26,19 @@ def test_article_without_what_surrounds_it():
     assert main_text(PAGE.replace('id="content"', 'class="content-with-sidebar"').replace("<h2>", "<article><h2>")).split("\n") == ARTICLE
 
 
+def test_names_of_the_layout_do_not_cost_the_article():
+    said = " ".join(["The river carries less water in summer than it does in spring, when the snow melts."] * 2)
+    article = "".join(f"<p>{said}</p>" for _ in range(3))
+    comments = "<section id=comments>" + f"<p>I have to say that {said}</p>" * 9 + "</section>"
+    expected = "\n".join([said] * 3)
+    for page in (f'<div class="layout has-sidebar">{article}</div>', f'<article><div class="entry no-sidebar">{article}</div></article>',
+                 f'<html class="no-js header"><div>{article}</div>', f'<div class="sidebar-left"><div id="share">{article}</div></div>'):
+        assert main_text(page) == expected
+        assert main_text(page.replace(article, article + comments)) == expected
+    assert main_text(f"<div>{article}</div><div class=sidebar><p>{said}</p><p>{said}</p></div>") == expected
+    assert main_text('<div class="layout has-sidebar"><p>A short text.</p></div>') == "A short text."
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<", ""), ("<script>x", ""), ("<nav>a b c</nav>", ""), ("only plain words here", "only plain words here"),
     ("<article><h1>A&am</h1><p><b>One.<br><p>Two", "A&am\nOne.\nTwo"), ("<main><p title='a>b'>x y.</p></main>", "x y.")])
