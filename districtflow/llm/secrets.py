@@ -2,7 +2,8 @@
 
 Three formats are found by pattern. Beyond them, every long run of key characters is a candidate: a window
 slides over it, the character counts are updated for the one character that enters and the one that leaves,
-and the run is reported if some window's Shannon entropy reaches the threshold of its character class.
+and the run is reported if some window's Shannon entropy reaches the threshold of its character class. Hex keys
+have little entropy for mixed text, so one that stands behind a name or path in its run is also judged alone.
 Runs on the allow list (identifiers that look random but open nothing) are not reported.
 
 Everything is a column expression, so a scan needs no shuffle and no Python worker.
@@ -23,7 +24,8 @@ HEX_RUN = r"[0-9a-f]{32,}"
 KEY_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 24
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
-#: Least entropy in bits of some window, by character class of the whole run.
+HEX_PART = rf"(?<![A-Za-z0-9])[0-9A-Fa-f]{{{WINDOW},}}+(?![A-Za-z0-9])"
+#: Least entropy in bits of some window, by character class of the whole run or part.
 THRESHOLDS = {"hex": (r"^[0-9A-Fa-f]+$", 2.9), "key": (r"^[A-Za-z0-9+/_=-]+$", 3.9)}
 #: Runs that need no report: without digits or without letters, UUIDs, and paths or slugs of plain words.
 ALLOWED = (r"^[^0-9]+$", r"^[^A-Za-z]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
@@ -103,7 +105,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: tuple[str, ..
     scanned = (docs.withColumn("_text", text_or_empty(text_col)).withColumn("base", base)
                .withColumn("_runs", _spans("entropy", CANDIDATE)))
     open_runs = F.filter("_runs", lambda run: ~F.exists("base", lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"])))
-    random = F.filter(F.filter(open_runs, lambda run: ~suppressed(run["value"])), lambda run: _too_random(run["value"]))
+
+    def candidates(run):
+        parts = F.filter(F.regexp_extract_all(run["value"], F.lit(HEX_PART), F.lit(0)), lambda part: (part != run["value"]) & ~suppressed(part))
+        return F.concat(F.array(run["value"]), parts)
+
+    random = F.filter(F.filter(open_runs, lambda run: ~suppressed(run["value"])), lambda run: F.exists(candidates(run), _too_random))
     return scanned.withColumn("found", F.array_sort(F.concat("base", random))).drop("_text", "_runs")
 
 

@@ -16,6 +16,9 @@ CASES = [
     ("API_KEY='0123456789abcdef0123456789abcdef'", "assign:0:41,hex:9:41", ""),
     ("AKIA123 0123456789abcdef", "", ""),
     ("key Zk8sQ2mV7tLw0RbYx5NcHd3GfJp1 end", "", "entropy:4:32"),
+    ("key=9F86D081884C7D659A2FEAA0C55AD015", "", "entropy:0:36"),
+    ("at id/9f86d081884c7d659a2feaa0c5 now", "", "entropy:3:32"),
+    ("at v2b/123456789012345678901234567890 and id/550e8400-e29b-41d4-a716-446655440000", "", ""),
     ("id 550e8400-e29b-41d4-a716-446655440000", "", ""),
     ("docs/a-slug-with-many-words-in-it-2024/index and " + "x" * 400, "", ""),
 ]
