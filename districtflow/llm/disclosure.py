@@ -6,12 +6,14 @@ about a protected value is estimated from the whole corpus as the share of the v
 that the term gives: pointwise mutual information over information content. It is 1 if the term occurs only
 next to the value and near 0 for ordinary words. Terms above a threshold are generalised, above a second one
 removed. A term counts only if it was seen next to the value in several different contexts, so copies of one
-text prove nothing.
+text prove nothing. A term that tells is reported wherever it stands, also far from the value and in texts
+without it: each place leads back to the places that have both.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,6 +35,8 @@ LEAST_TERM_CHARS = 3
 #: Words before and after a protected value that can be terms about it.
 REACH = 5
 LEAST_CONTEXTS = 3
+#: Slots of the bitmap that rules out terms; 2 MB, however many terms there are.
+SLOT_BITS = 24
 GENERALISE_FROM = 0.85
 REMOVE_FROM = 0.95
 
@@ -66,7 +70,7 @@ def protected_values(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def nearby_terms(text: str, found: list[tuple[int, int, int, str]]) -> Iterator[tuple]:
-    """Terms around each protected value: value, term, start, end, context, and whether it is the value's first."""
+    """Terms around each protected value: value, term, context, and whether it is the value's first."""
     for _, start, end, value in found:
         left, right = max(0, start - 40 * REACH), end + 40 * REACH
         near = [(s, e) for _, s, e, _ in found if s < right and left < e]
@@ -75,14 +79,13 @@ def nearby_terms(text: str, found: list[tuple[int, int, int, str]]) -> Iterator[
         terms = [m for m in terms if m.end() <= start][-REACH:] + [m for m in terms if m.start() >= end][:REACH]
         context = " ".join(m[0].lower() for m in terms)
         for i, match in enumerate(terms):
-            yield value, match[0].lower(), match.start(), match.end(), context, i == 0
+            yield value, match[0].lower(), context, i == 0
 
 
 SPAN = pa.struct([("rank", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
-NEARBY = pa.struct([("value", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                    ("context", pa.string()), ("first", pa.bool_())])
-SCANNED = ("row long, id long, n_chars long, base array<struct<rank int, start int, end int>>, "
-           "nearby array<struct<value string, term string, start int, end int, context string, first boolean>>")
+NEARBY = pa.struct([("value", pa.string()), ("term", pa.string()), ("context", pa.string()), ("first", pa.bool_())])
+SCANNED = ("row string, id long, n_chars long, base array<struct<rank int, start int, end int>>, "
+           "nearby array<struct<value string, term string, context string, first boolean>>")
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,22 +117,62 @@ def term_disclosure(nearby: DataFrame, texts: DataFrame, n_places: int) -> DataF
             .select("value", "term", F.greatest(F.lit(0.0), 1 - missing / information).alias("disclosure")))
 
 
+def term_places(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """``row``, ``start``, ``end`` and ``disclosure`` of every place of a telling term outside protected values.
+
+    A bitmap of hashes rules out nearly all other terms while texts are read; the join on the term itself decides.
+    """
+    slot = F.shiftrightunsigned(F.crc32(F.col("term").cast("binary")), 32 - SLOT_BITS)
+    slots = telling.select(slot.alias("slot"))
+    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bitmap = {row["part"]: bytes(row["bits"]) for row in parts.collect()}  # a fixed number of rows of 4 kB at most
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+
+        def may_tell(term: str) -> bool:
+            # Spark numbers its buckets from 1, and slot 0 belongs to bucket 0.
+            at = zlib.crc32(term.lower().encode()) >> (32 - SLOT_BITS)
+            part, bit = ((at - 1) // 32768 + 1, (at - 1) % 32768) if at else (0, 0)
+            return part in bits and bool(bits[part][bit >> 3] >> (bit & 7) & 1)
+
+        for batch in batches:
+            places = []
+            for row, text in zip(batch["row"], batch["text"]):
+                text = text.as_py()
+                if terms := set(filter(may_tell, set(TERM.findall(text)))):
+                    values = protected_values(text)
+                    places += [(row.as_py(), m[0].lower(), m.start(), m.end()) for m in TERM.finditer(text)
+                               if m[0] in terms and not any(s < m.end() and m.start() < e for _, s, e, _ in values)]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*places) if places else [[]] * 4, [pa.string(), pa.string(), pa.int32(), pa.int32()])],
+                                  names=["row", "term", "start", "end"])
+
+    if not bitmap:
+        return texts.sparkSession.createDataFrame([], "row string, start int, end int, disclosure double")
+    found = texts.select("row", "text").mapInArrow(find, "row string, term string, start int, end int")
+    return found.join(telling, "term").select("row", "start", "end", "disclosure").distinct()
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        generalise_from: float = GENERALISE_FROM) -> DataFrame:
     """One row per document: the id, ``base`` and ``found``.
 
-    ``base`` holds spans (rank in ``KINDS``, start, end) of protected values, ``found`` also the terms that
-    disclose one, with the ``disclosure`` of each span (1 for the values). Both are ordered by kind and start;
+    ``base`` holds spans (rank in ``KINDS``, start, end) of protected values, ``found`` also every place of a term
+    that discloses one, with the ``disclosure`` of each span (1 for the values). Both are ordered by kind and start;
     offsets count code points and the end is exclusive. Null and empty texts have no spans.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
-                        text_or_empty(text_col).alias("text"))
+    text = text_or_empty(text_col)
+    # Texts are read twice, so rows are told apart by what they hold; equal rows have equal spans.
+    row = F.concat_ws(":", F.col(id_col).cast("string"), F.md5(text.cast("binary")))
+    texts = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
     scanned = materialize(texts.mapInArrow(_scan, SCANNED))
-    nearby = scanned.select("row", F.inline("nearby"))
+    nearby = scanned.select(F.inline("nearby"))
     n_places = scanned.agg(F.sum("n_chars")).first()[0] or 1
-    telling = term_disclosure(nearby, texts, n_places).where(F.col("disclosure") >= generalise_from)
-    spans = (nearby.join(telling, ["value", "term"]).groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("row").agg(F.collect_list(F.struct(F.lit(KINDS.index("term")).alias("rank"), "start", "end", "disclosure")).alias("terms")))
+    telling = materialize(term_disclosure(nearby, texts, n_places).where(F.col("disclosure") >= generalise_from)
+                          .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    spans = (term_places(texts, telling).groupBy("row")
+             .agg(F.collect_list(F.struct(F.lit(KINDS.index("term")).alias("rank"), "start", "end", "disclosure")).alias("terms")))
     values = F.transform("base", lambda s: F.struct(s["rank"].alias("rank"), s["start"].alias("start"), s["end"].alias("end"), F.lit(1.0).alias("disclosure")))
     found = F.when(F.col("terms").isNull(), values).otherwise(F.array_sort(F.concat(values, "terms")))
     return scanned.join(spans, "row", "left").select(F.col("id").alias(id_col), "base", found.alias("found"))

@@ -34,6 +34,17 @@ def test_terms_that_occur_only_near_a_value_are_found(spark):
         assert words == (["+1 (743) 555-3824", "Zaphrod"] if row["doc_id"] < 20 else [])
 
 
+def test_telling_terms_are_found_wherever_they_stand(spark):
+    far = "ZAPHROD and others. " + "river tall green today walks maybe " * 20 + "+1 (743) 555-3824 " + "then lives spoke " * 20 + "said Zaphrod"
+    rows = texts_about_a_person() + [(50, far, ""), (51, "a letter to Zaphrod, not to zaphrod@example.com", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r["doc_id"]: r["found"] for r in find_personal_data(docs, generalise_from=0.8).collect()}
+    terms = {i: [dict((n, t) for n, t, _ in rows)[i][s["start"]:s["end"]] for s in found[i] if KINDS[s["rank"]] == "term"] for i in (0, 50, 51)}
+    assert terms == {0: ["Zaphrod"], 50: ["ZAPHROD", "Zaphrod"], 51: ["Zaphrod"]}
+    texts = {r["doc_id"]: r["text"] for r in sanitise(docs.drop("found")).collect()}
+    assert not any("zaphrod" in texts[i].lower() for i in (0, 50, 51))
+
+
 def test_copies_of_one_text_prove_nothing(spark):
     rows = [(i, "Zaphrod lives here +1 (743) 555-3824 now", "") for i in range(9)]
     found = find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
