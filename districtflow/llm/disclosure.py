@@ -31,9 +31,10 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 TERM = re.compile(r"[^\W_]+")
 TERM_SPLIT = r"[^\p{L}\p{N}]+"
-LEAST_TERM_CHARS = 3
-#: Words before and after a protected value that can be terms about it.
+#: Words before and after a protected value that can be terms about it. Those of up to ``SHORT_TERM_CHARS`` are
+#: terms too, as many names are short, but don't count here: articles and prepositions take no other word's place.
 REACH = 5
+SHORT_TERM_CHARS = 2
 LEAST_CONTEXTS = 3
 #: Slots of the bitmap that rules out terms; 2 MB, however many terms there are.
 SLOT_BITS = 24
@@ -69,14 +70,19 @@ def protected_values(text: str) -> list[tuple[int, int, int, str]]:
     return found
 
 
+def _within_reach(terms: list[re.Match]) -> list[re.Match]:
+    """The first terms up to the last that lies within reach."""
+    longer = [i for i, m in enumerate(terms) if len(m[0]) > SHORT_TERM_CHARS]
+    return terms[:longer[REACH - 1] + 1] if len(longer) >= REACH else terms
+
+
 def nearby_terms(text: str, found: list[tuple[int, int, int, str]]) -> Iterator[tuple]:
     """Terms around each protected value: value, term, context, and whether it is the value's first."""
     for _, start, end, value in found:
         left, right = max(0, start - 40 * REACH), end + 40 * REACH
         near = [(s, e) for _, s, e, _ in found if s < right and left < e]
-        terms = [m for m in TERM.finditer(text, left, right)
-                 if len(m[0]) >= LEAST_TERM_CHARS and not any(s < m.end() and m.start() < e for s, e in near)]
-        terms = [m for m in terms if m.end() <= start][-REACH:] + [m for m in terms if m.start() >= end][:REACH]
+        terms = [m for m in TERM.finditer(text, left, right) if not any(s < m.end() and m.start() < e for s, e in near)]
+        terms = _within_reach([m for m in terms if m.end() <= start][::-1])[::-1] + _within_reach([m for m in terms if m.start() >= end])
         context = " ".join(m[0].lower() for m in terms)
         for i, match in enumerate(terms):
             yield value, match[0].lower(), context, i == 0
@@ -109,7 +115,7 @@ def term_disclosure(nearby: DataFrame, texts: DataFrame, n_places: int) -> DataF
                 .groupBy("value", "term").agg(F.sum("n").alias("n_together"), F.count("*").alias("n_contexts"))
                 .where(F.col("n_contexts") >= LEAST_CONTEXTS))
     values = nearby.where("first").groupBy("value").agg(F.count("*").alias("n_value"))
-    terms = texts.select(F.explode(F.split(F.lower("text"), TERM_SPLIT)).alias("term")).where(F.length("term") >= LEAST_TERM_CHARS)
+    terms = texts.select(F.explode(F.split(F.lower("text"), TERM_SPLIT)).alias("term")).where("term != ''")
     counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
     missing = F.log2(F.greatest("n_term", "n_together") / F.col("n_together"))
     information = F.log2(F.greatest(F.lit(2.0), F.lit(float(n_places)) / F.col("n_value")))

@@ -22,7 +22,7 @@ def texts_about_a_person():
     filler = ["on", "by", "river", "tall", "green", "walks", "today", "maybe"]
     told = [(i, f"{filler[i % 8]} {filler[(3 * i + 1) % 8]} Zaphrod lives {filler[(5 * i + 2) % 8]} +1 (743) 555-3824 then {filler[7 * i % 8]} spoke", "")
             for i in range(8)]
-    return told + [(20 + i, "lives then spoke river tall green today walks maybe " * 100, "") for i in range(5)]
+    return told + [(20 + i, "lives then spoke on by river tall green today walks maybe " * 100, "") for i in range(5)]
 
 
 def test_terms_that_occur_only_near_a_value_are_found(spark):
@@ -45,6 +45,13 @@ def test_telling_terms_are_found_wherever_they_stand(spark):
     assert not any("zaphrod" in texts[i].lower() for i in (0, 50, 51))
 
 
+@pytest.mark.parametrize("name", ["Li", "민준"])
+def test_short_names_are_found_and_short_words_are_not(spark, name):
+    rows = [(i, t.replace("Zaphrod", name), "") for i, t, _ in texts_about_a_person()]
+    found = {r["doc_id"]: r["found"] for r in find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all([t[s["start"]:s["end"]] for s in found[i]] == (["+1 (743) 555-3824", name] if i < 20 else []) for i, t, _ in rows)
+
+
 def test_copies_of_one_text_prove_nothing(spark):
     rows = [(i, "Zaphrod lives here +1 (743) 555-3824 now", "") for i in range(9)]
     found = find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
