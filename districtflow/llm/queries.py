@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from districtflow.llm.bpe import tokenize
 from districtflow.llm.common import read_table
 from districtflow.llm import disclosure
+from districtflow.llm.collocations import collocations
 from districtflow.llm.exact_copies import exact_copies
 from districtflow.llm.main_text import extract_main_text
 from districtflow.llm.mixing import mix_sources
@@ -17,7 +18,9 @@ from districtflow.llm.near_copies import near_copies
 from districtflow.llm.quality import quality_rules
 from districtflow.llm.repeated_passages import remove_repeated_passages
 from districtflow.llm.secrets import count_kind, find_secrets, span_list
+from districtflow.llm.similar_sets import similar_sets
 from districtflow.llm.warc import read_archives, remove_archives, write_archives
+from districtflow.llm.whitening import whiten
 from districtflow.session import checkpoint_root, fresh_subfolder, materialize
 
 
@@ -92,3 +95,19 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with what is left of it without passages of earlier documents."""
     left = remove_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two and three words per language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of documents that share nine tenths of their three-word shingles."""
+    return similar_sets(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first eight whitened principal components."""
+    whitened = whiten(read_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
