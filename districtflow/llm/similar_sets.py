@@ -103,10 +103,24 @@ def _sets(texts: DataFrame, n_words: int) -> DataFrame:
     return texts.mapInArrow(shingle, ", ".join(f"{c} {t}" for c, t in texts.drop("text").dtypes) + ", shingles binary")
 
 
+def _stars(pairs: list[tuple[int, int]]) -> dict[int, int]:
+    """The least id that each linked id is connected to."""
+    members: dict[int, list[int]] = {}
+    least: dict[int, int] = {}
+    for pair in pairs:
+        low, high = sorted(least.setdefault(one, one) for one in pair)
+        if low != high:
+            moved = members.pop(high, [high])
+            members.setdefault(low, [low]).extend(moved)
+            least.update(dict.fromkeys(moved, low))
+    return least
+
+
 def tile_links(members: DataFrame, percent: int) -> DataFrame:
     """Links that connect the members of each tile: ``id``, ``grp`` (known connections), ``side`` and ``shingles``.
 
-    Tiles with members on both sides are searched for pairs across only.
+    Tiles with members on both sides are searched for pairs across only. ``two`` is the least id that the found
+    pairs connect ``one`` with.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in small_batches(batches, 100) for row in batch.to_pylist())
@@ -114,9 +128,9 @@ def tile_links(members: DataFrame, percent: int) -> DataFrame:
             tile = list(tile)
             sets = [np.frombuffer(row["shingles"], np.uint64) for row in tile]
             before = sum(row["side"] == 0 for row in tile)
-            links = [(tile[i]["id"], tile[j]["id"]) for i, j in connecting_pairs(
-                sets, np.array([row["grp"] for row in tile]), percent, before % len(tile))]
-            yield pa.record_batch([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["one", "two"])
+            pairs = connecting_pairs(sets, np.array([row["grp"] for row in tile]), percent, before % len(tile))
+            links = {one: two for one, two in _stars([(tile[i]["id"], tile[j]["id"]) for i, j in pairs]).items() if one != two}
+            yield pa.record_batch([pa.array(links.keys(), pa.int64()), pa.array(links.values(), pa.int64())], names=["one", "two"])
 
     return members.repartition(*TILE).sortWithinPartitions(*TILE, "side", "id").mapInArrow(search, "one long, two long")
 
@@ -142,8 +156,9 @@ def cluster_links(members: DataFrame, percent: int) -> DataFrame:
     links = materialize(tile_links(within.unionByName(first.select("cluster", "chunk", F.lit(0).alias("others"), "id", F.col("id").alias("grp"),
                                                                    F.lit(0).alias("side"), "shingles")), percent))
 
-    known = connected_components(links, "one", "two")
-    split = members.where("n_chunks > 1").join(known, "id", "left").withColumn("grp", F.coalesce("component", "id")).drop("component")
+    # The first document is the least of its cluster, so all that is connected with it has its id by now.
+    known = links.select(F.col("one").alias("id"), F.col("two").alias("known"))
+    split = members.where("n_chunks > 1").join(known, "id", "left").withColumn("grp", F.coalesce("known", "id")).drop("known")
     main = split.groupBy("cluster", "grp").count().groupBy("cluster").agg(F.max_by("grp", F.struct("count", "grp")).alias("main"))
     strays = split.join(main, "cluster").where("grp != main").drop("main")
     counts = strays.groupBy("cluster").agg(_n_chunks().alias("n_others"))
