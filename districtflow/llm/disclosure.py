@@ -28,6 +28,9 @@ PATTERNS = {
     "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")}
+#: Where a long run of these characters cannot start a match, neither can its later characters.
+RUNS = {"email": "[A-Za-z0-9._%+-]", "ip": "[0-9]"}
+RUN_STARTS = {kind: re.compile(f"(?<!{run}){PATTERNS[kind].pattern}") for kind, run in RUNS.items()}
 KINDS = (*PATTERNS, "term")
 TERM = re.compile(r"[^\W_]+")
 TERM_SPLIT = r"[^\p{L}\p{N}]+"
@@ -53,18 +56,30 @@ def passes_luhn(number: str) -> bool:
 
 def is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in value.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in value.split("."))
     if kind == "card":
         return 16 <= len(digits(value)) <= 19 and passes_luhn(digits(value))
     return kind == "email" or 8 <= len(digits(value)) <= 15
 
 
+def matches(kind: str, text: str) -> Iterator[re.Match]:
+    """All matches of a kind's pattern, in time that grows with the text, however long its runs are."""
+    if kind not in RUN_STARTS:
+        yield from PATTERNS[kind].finditer(text)
+        return
+    end = 0
+    # The rest of a run that the last match ended in can start the next one.
+    while match := PATTERNS[kind].match(text, end) or RUN_STARTS[kind].search(text, end):
+        yield match
+        end = match.end()
+
+
 def protected_values(text: str) -> list[tuple[int, int, int, str]]:
     """Spans (place in KINDS, start, end, normalised value) of valid matches, by kind and start."""
     found = []
-    for rank, (kind, pattern) in enumerate(PATTERNS.items()):
+    for rank, kind in enumerate(PATTERNS):
         if ("@" if kind == "email" else "+" if kind == "phone" else "") in text:
-            for match in pattern.finditer(text):
+            for match in matches(kind, text):
                 if is_valid(kind, match[0]):
                     found.append((rank, match.start(), match.end(), match[0].lower() if kind == "email" else digits(match[0])))
     return found
@@ -78,10 +93,12 @@ def _within_reach(terms: list[re.Match]) -> list[re.Match]:
 
 def nearby_terms(text: str, found: list[tuple[int, int, int, str]]) -> Iterator[tuple]:
     """Terms around each protected value: value, term, context, and whether it is the value's first."""
+    taken = bytearray(len(text) if found else 0)
+    for _, start, end, _ in found:
+        taken[start:end] = b"\1" * (end - start)
     for _, start, end, value in found:
         left, right = max(0, start - 40 * REACH), end + 40 * REACH
-        near = [(s, e) for _, s, e, _ in found if s < right and left < e]
-        terms = [m for m in TERM.finditer(text, left, right) if not any(s < m.end() and m.start() < e for s, e in near)]
+        terms = [m for m in TERM.finditer(text, left, right) if 1 not in taken[m.start():m.end()]]
         terms = _within_reach([m for m in terms if m.end() <= start][::-1])[::-1] + _within_reach([m for m in terms if m.start() >= end])
         context = " ".join(m[0].lower() for m in terms)
         for i, match in enumerate(terms):

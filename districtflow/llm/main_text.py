@@ -29,7 +29,7 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is no text of the page.
-SILENT_TAGS = frozenset("script style title noscript template textarea select button svg math iframe object video audio canvas".split())
+SILENT_TAGS = frozenset("script style title noscript template textarea select button svg iframe object video audio canvas".split())
 VOID_TAGS = frozenset({"hr"})
 #: An element that starts ends an open one of the second group, unless one of the third lies between.
 IMPLIED_ENDS = {
@@ -51,6 +51,8 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 
 #: Costs; a plain sentence of ten words counts for about 30.
 MARKED_BOILERPLATE, IN_ARTICLE, LINKS, PER_WORD, MOST_FOR_WORDS, ANY_BLOCK, SENTENCE = 160, 40, 60, 3, 60, 3, 6
+#: What links cost instead once their article has begun: a list of links or a link of its own is part of the text there.
+LINKS_IN_TEXT = 30
 NEXT_BLOCK, SAME_PARENT = 8, 5
 #: Blocks of so many words with few links are prose; a name gives way to so many words of prose at least.
 PROSE_BLOCK, LEAST_PROSE = 10, 50
@@ -133,12 +135,17 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _is_prose(block: Block) -> bool:
+    """A block of many words and few links that no element marks as boilerplate."""
+    return block.text.count(" ") + 1 >= PROSE_BLOCK and 4 * block.link_chars < len(block.text) and not block.parent.in_boilerplate
+
+
 def _weigh_names(containers: list[NamedContainer], blocks: list[Block]) -> None:
     """Decide which names count; ``containers`` are in page order, so outer ones come first."""
     elsewhere = 0
     for block in blocks:
         n_words = block.text.count(" ") + 1
-        if n_words >= PROSE_BLOCK and 4 * block.link_chars < len(block.text) and not block.parent.in_boilerplate:
+        if _is_prose(block):
             if block.parent.named:
                 block.parent.named.own_prose += n_words
             else:
@@ -173,11 +180,11 @@ def _opened(element: Element, tag: str, attributes: str) -> Element:
     return Element(tag, element, in_boilerplate, in_article, named)
 
 
-def content_score(block: Block) -> int:
-    """What it costs to drop the block, or if negative, to keep it."""
+def content_score(block: Block, links: int = LINKS) -> int:
+    """What it costs to drop the block, or if negative, to keep it; ``links`` is the cost of text that is all links."""
     n_words = block.text.count(" ") + 1
     score = min(PER_WORD * n_words, MOST_FOR_WORDS) + SENTENCE * (block.text[-1] in ".!?…。:\"'”») ") - ANY_BLOCK
-    score -= LINKS * min(block.link_chars, len(block.text)) // len(block.text)
+    score -= links * min(block.link_chars, len(block.text)) // len(block.text)
     return score + IN_ARTICLE * block.parent.in_article - MARKED_BOILERPLATE * block.parent.marked
 
 
@@ -192,7 +199,11 @@ def main_text(html: str | None) -> str:
         if last_child.get(container, i) < i - 1:
             ties.append((last_child[container], i, SAME_PARENT))
         last_child[container] = i
-    content = cheapest_labels([content_score(block) for block in blocks], ties)
+    scores, begun = [], False
+    for block in blocks:
+        scores.append(content_score(block, LINKS_IN_TEXT if begun and block.parent.in_article else LINKS))
+        begun = begun or block.parent.in_article and not block.parent.marked and _is_prose(block)
+    content = cheapest_labels(scores, ties)
     return "\n".join(block.text for block, kept in zip(blocks, content) if kept)
 
 

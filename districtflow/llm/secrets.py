@@ -27,9 +27,10 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 HEX_PART = rf"(?<![A-Za-z0-9])[0-9A-Fa-f]{{{WINDOW},}}+(?![A-Za-z0-9])"
 #: Least entropy in bits of some window, by character class of the whole run or part.
 THRESHOLDS = {"hex": (r"^[0-9A-Fa-f]+$", 2.9), "key": (r"^[A-Za-z0-9+/_=-]+$", 3.9)}
-#: Runs that need no report: without digits or without letters, UUIDs, and paths or slugs of plain words.
+#: Runs that need no report: without digits or without letters, UUIDs, and paths or slugs of plain words and numbers.
+#: A slug is told by what it lacks, as Java's regular expressions run out of stack on long runs of repeated groups.
 ALLOWED = (r"^[^0-9]+$", r"^[^A-Za-z]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-           r"^[/_=-]*([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*$")
+           r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]|\+))")
 KINDS = ("assign", "access", "hex", "entropy")
 
 
@@ -95,7 +96,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: tuple[str, ..
 
     ``base`` has the known formats; ``found`` adds random-looking runs that overlap none of them and match no
     ``allowed`` pattern. Offsets count code points, the end is exclusive, ``rank`` is the kind's place in
-    ``KINDS``. A null or empty text has no spans. All columns and rows of ``docs`` stay.
+    ``KINDS``. A null or empty text has no spans; texts and runs may have any length. All rows and columns of ``docs``
+    stay, but for own columns named ``base`` and ``found``, which are replaced.
     """
     def suppressed(value):
         hits = [value.rlike(pattern) for pattern in allowed]

@@ -1,7 +1,10 @@
+import random
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from districtflow.llm.disclosure import find_personal_data, protected_values, sanitise, span_list, KINDS
+from districtflow.llm.disclosure import KINDS, PATTERNS, find_personal_data, matches, nearby_terms, protected_values, sanitise, span_list
 
 SCHEMA = "doc_id long, text string, found string"
 
@@ -18,6 +21,25 @@ def test_values(text, spans):
     assert [f"{KINDS[rank]}:{start}:{end}" for rank, start, end, _ in protected_values(text)] == spans
 
 
+def test_matches_equal_those_of_the_plain_patterns():
+    draw = random.Random(6)
+    for pieces in (["a", "b.c", "@", "_", "-", ".", " ", "é"], ["1", "22", "300", ".", ".", " ", "007"]):
+        for _ in range(3000):
+            text = "".join(draw.choices(pieces, k=draw.randint(1, 25)))
+            for kind, pattern in PATTERNS.items():
+                assert [m.span() for m in matches(kind, text)] == [m.span() for m in pattern.finditer(text)], text
+
+
+@pytest.mark.parametrize("text, n_found", [
+    ("7" * 1_000_000, 0), ("a" * 1_000_000 + " @", 0), ("a@" + "b" * 1_000_000, 0), ("1." + "0" * 1_000_000 + ".2.3", 1), ("ab-1-" * 200_000 + "@", 0),
+    ("1.2.3.4 " * 20_000, 20_000), ("+1" * 500_000, 0)])
+def test_long_runs_take_little_time(text, n_found):
+    started = time.monotonic()
+    found = protected_values(text)
+    assert len(found) == n_found and sum(1 for _ in nearby_terms(text, found)) >= 0
+    assert time.monotonic() - started < 10
+
+
 def texts_about_a_person():
     filler = ["on", "by", "river", "tall", "green", "walks", "today", "maybe"]
     told = [(i, f"{filler[i % 8]} {filler[(3 * i + 1) % 8]} Zaphrod lives {filler[(5 * i + 2) % 8]} +1 (743) 555-3824 then {filler[7 * i % 8]} spoke", "")

@@ -39,6 +39,14 @@ def test_names_of_the_layout_do_not_cost_the_article():
     assert main_text('<div class="layout has-sidebar"><p>A short text.</p></div>') == "A short text."
 
 
+def test_links_and_formulas_of_an_article_stay():
+    said = "The river carries less water in summer than it does in spring, when the snow melts."
+    links = "<ul><li><a href=/1>Ice</a><li><a href=/2>How slush is formed</a></ul>"
+    menu = f"<nav>{links}</nav><div class=related>{links}</div><aside>{links}</aside><div class=ad><a href=/b>Buy skates</a></div>"
+    page = f"{menu}<article><div>{links}</div><p>{said}</p>{links}<p><a href=/3>Map</a></p><p>So <math><mi>a</mi>=2</math></p><p>{said}</p>{menu}</article>{menu}"
+    assert main_text(page).split("\n") == [said, "Ice", "How slush is formed", "Map", "So a=2", said]
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<", ""), ("<script>x", ""), ("<nav>a b c</nav>", ""), ("only plain words here", "only plain words here"),
     ("<article><h1>A&am</h1><p><b>One.<br><p>Two", "A&am\nOne.\nTwo"), ("<main><p title='a>b'>x y.</p></main>", "x y.")])

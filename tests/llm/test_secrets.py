@@ -1,4 +1,6 @@
 import math
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -44,3 +46,22 @@ def test_entropy_equals_a_fresh_count_of_every_window(spark):
 
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_runs(spark):
+    texts = ["ab-1-" * 200_000, "1-" * 500_000, "x" * 1_000_000, "0123456789" * 100_000]
+    rows = find_secrets(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).orderBy("doc_id").select(span_list(F.col("found"))).collect()
+    assert [r[0] for r in rows] == ["", "", "", "hex:0:1000000"]
+
+
+def test_formats_equal_a_plain_recount(spark):
+    patterns = {"assign": (r"""(?:[Pp][Aa][Ss][Ss][Ww][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+                "access": (r"AKIA[A-Z0-9]+", 0, 16), "hex": (r"[0-9a-f]+", 0, 32)}
+    draw = random.Random(5)
+    pieces = ["token", "PassWd", "api_key", "APIKEY", ":", "=", " ", '"', "'", "AKIA", "ABCDEFGH", "0123456789abcdef", "é🙂", "x.y", "-", "12", "zz"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 40))) for _ in range(300)]
+    rows = find_secrets(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).select("doc_id", span_list(F.col("base"))).collect()
+    for number, spans in rows:
+        found = sorted((m.start(), rank, m.end(), kind) for rank, (kind, (pattern, group, least)) in enumerate(patterns.items())
+                       for m in re.finditer(pattern, texts[number]) if len(m[group]) >= least)
+        assert spans == ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in found), texts[number]
