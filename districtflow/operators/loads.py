@@ -118,6 +118,25 @@ def load_file_checks(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
                          "n_deliveries", "has_sidecar", ok.alias("ok"))
 
 
+def delivery_history(loads: DataFrame) -> DataFrame:
+    """Every delivery of each load file, with the rows that it added, removed and changed against the one before.
+
+    Repeated rows of a delivery count once. Nulls are equal to each other, and so are NaNs.
+    """
+    by_time = _file_window().orderBy("delivered_at")
+    by_row = Window.partitionBy(*FILE_KEY, "row_pos").orderBy("delivery_no")
+    rows = loads.select(*FILE_KEY, "delivered_at", "row_pos", F.struct(*MEASURES).alias("measures")).distinct().withColumn(
+        "delivery_no", F.dense_rank().over(by_time))
+    compared = rows.withColumn("before", F.lag(F.struct("delivery_no", "measures")).over(by_row))
+    known = F.coalesce(F.col("before.delivery_no") == F.col("delivery_no") - 1, F.lit(False))
+    counts = compared.groupBy(*FILE_KEY, "delivered_at", "delivery_no").agg(
+        F.count("*").alias("n_rows"), F.count_if(~known).alias("n_added"),
+        F.count_if(known & ~F.col("measures").eqNullSafe(F.col("before.measures"))).alias("n_changed"))
+    n_before = F.lag("n_rows", 1, 0).over(by_time)
+    return counts.select(*FILE_KEY, "delivered_at", "delivery_no", "n_rows", "n_added",
+                         (n_before - F.col("n_rows") + F.col("n_added")).alias("n_removed"), "n_changed")
+
+
 def load_quarantine(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Current rows of every load file that fails its checks, unchanged, with the reasons."""
     failed = load_file_checks(loads, sidecars).filter(~F.col("ok"))

@@ -10,8 +10,7 @@ from districtflow.functions.columns import carnot_cop, horizon_year, hour_of_yea
 from districtflow.functions.tables import hour_axis, literal_rows, parameter_table
 from districtflow.operators import assembly as ops, costs as cost_ops, demand, gauges, heat_pumps as hp_ops, waste_heat as wh_ops, weather
 from districtflow.plans import costs as cost_plans
-from districtflow.session import checkpoint_root, fresh_subfolder, materialize
-from districtflow.sources.sinks import write_partitioned
+from districtflow.session import materialize
 from districtflow.sources.tables import Tables
 
 COST_YEARS = [2025, 2035, 2050]
@@ -21,6 +20,7 @@ WEATHER_PERIODS = {"p1": "statusquo", "p2": "2035", "p3": "2050"}
 TURBINE = "T100-A"
 POTENTIALS = [f"heatpump_{key}{wh_ops.POTENTIAL_SUFFIX}" for key in ("ht", "mt", "nt", "office")]
 EFFICIENCIES = [component + hp_ops.COP_SUFFIX for component in hp_ops.COMPONENTS]
+AIR_EFFICIENCY = "heatpump_air" + hp_ops.COP_SUFFIX
 VOLATILE = ["pv_roof-profile", "pv_facade-profile", "wind-profile", "heat_lt_central-solarthermal-profile"]
 
 
@@ -179,6 +179,13 @@ def heatpump_sequences(spark: SparkSession, data_dir: str, rescaled: DataFrame |
     return _series(potentials.unionByName(efficiencies))
 
 
+def air_heatpump_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly efficiency of air heat pumps per site and scenario, from the outdoor air of the site's weather year."""
+    t = Tables(spark, data_dir)
+    cops = weather.air_source_cop(t.weather_hours).select("station", "weather_file", "hour_idx", F.lit(AIR_EFFICIENCY).alias("name"), F.col("cop").alias("value"))
+    return _series(cops.join(_site_scenarios(t), ["station", "weather_file"]))
+
+
 def overlay_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand shares, solar heat and air heat-pump efficiencies routed into the model's sequence groups."""
     t = Tables(spark, data_dir)
@@ -195,43 +202,3 @@ def overlay_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     demands = profiles.select(F.lit("demand").alias("source"), "name", F.lit("demands").alias("sequence_group"), F.col("name").alias("column")).distinct()
     routes = fixed.unionByName(demands).select("*", F.lit(None).cast("string").alias("scenario_filter"), F.lit(1).alias("priority"))
     return ops.overlay_sequences(demand_series.unionByName(by_weather), routes)
-
-
-def _resources(written: DataFrame, table: str) -> DataFrame:
-    """Path, row count and filled fields of each site's and scenario's part of a written table."""
-    fields = [c for c in written.columns if c not in KEY]
-    filled = F.array_compact(F.array(*[F.when(F.count(F.col(f"`{c}`")) > 0, F.lit(c)) for c in fields]))
-    folder = F.regexp_replace(F.min("file"), "/[^/]*$", "")
-    return written.withColumn("file", F.input_file_name()).groupBy(*KEY).agg(
-        F.lit(table).alias("resource"), folder.alias("path"), filled.alias("fields"), F.count("*").alias("rows"))
-
-
-def write_scenario_package(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the packages of all sites and scenarios and return the list of what was written.
-
-    ``elements`` has a row per component and a column per attribute; ``demands``, ``heatpumps`` and
-    ``volatile`` have a row per hour and a column per series. Each is a folder per site and scenario.
-    """
-    inputs = package_inputs(spark, data_dir)
-    elements = materialize(package_elements(spark, data_dir, inputs))
-    attributes = sorted(r[0] for r in elements.select("attribute").distinct().collect())  # a handful of parameter names
-    names = sorted(r[0] for r in inputs.profiles.select("name").distinct().collect())  # one per carrier and class
-    shares = inputs.profiles.select(*KEY, "name", "hour_idx", "ts", F.col("share").alias("value"))
-    tables = {
-        "elements": elements.groupBy(*KEY, "name").pivot("attribute", attributes).agg(F.first("value")),
-        "demands": ops.pivot_sequences(shares, names),
-        "heatpumps": ops.pivot_sequences(heatpump_sequences(spark, data_dir, inputs.rescaled), POTENTIALS + EFFICIENCIES),
-        # Weather files exist for more scenarios than those with demand.
-        "volatile": ops.pivot_sequences(volatile_sequences(spark, data_dir).join(inputs.totals.select(*KEY).distinct(), KEY, "left_semi"), VOLATILE)}
-    listed = None
-    for table, rows in tables.items():
-        path = write_partitioned(rows, f"{out_dir}/{table}", KEY, sort_within=[*KEY, "name" if table == "elements" else "hour_idx"])
-        part = _resources(spark.read.schema(rows.schema).parquet(path), table)
-        listed = part if listed is None else listed.unionByName(part)
-    write_partitioned(listed, f"{out_dir}/resources", [], fmt="json")
-    return spark.read.json(f"{out_dir}/resources").select(*KEY, "resource", "path", "fields", "rows")
-
-
-def scenario_package(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the data packages to a new folder beside the checkpoints and return the resource list."""
-    return write_scenario_package(spark, data_dir, fresh_subfolder(checkpoint_root(spark), "package"))

@@ -52,6 +52,11 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ops.load_quarantine(t.building_loads, t.building_sidecars)
 
 
+def load_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often simulations are revised, and how much of a file changes each time."""
+    return load_ops.delivery_history(Tables(spark, data_dir).building_loads)
+
+
 def sidecar_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return load_ops.sidecar_pairing(t.building_loads, t.building_sidecars)

@@ -12,7 +12,7 @@ RAW_TABLES = (
     "building_loads", "building_sidecars", "building_stock", "weather_hours",
     "gauge_readings", "heat_sources", "heat_targets", "tech_catalog",
     "cost_params", "power_curves", "pv_weights", "tech_sheet",
-    "scalar_params", "site_gauges",
+    "scalar_params", "site_gauges", "model_components",
 )
 
 

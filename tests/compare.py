@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from districtflow.sources.tables import RAW_TABLES, table_path
@@ -18,6 +19,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(value):
+    if isinstance(value, np.ndarray):
+        return value.tolist()
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):

@@ -81,16 +81,6 @@ def test_volatile_sequences_use_dated_files_of_the_first_station(spark):
         ("s", "w1", "try_mean_rcp85.p2.csv", "2035_mean_rcp85"), ("s", "w1", "try_low.p1.csv", "statusquo_low")}
 
 
-def test_written_package_opens_from_its_resource_list(spark, sf0001, tmp_path):
-    resources = plans.write_scenario_package(spark, sf0001, str(tmp_path / "package")).collect()
-    packages = {(r.site, r.scenario) for r in resources}
-    assert packages and {(r.site, r.scenario) for r in resources if r.resource == "elements"} == packages
-    for resource in resources[:3] + resources[-6:]:
-        table = spark.read.parquet(resource.path)
-        assert set(resource.fields) <= set(table.columns) and table.count() == resource.rows
-        assert resource.resource == "elements" or resource.rows == 8760
-
-
 def test_waste_heat_coverage(spark):
     def rows(scenario, name, values):
         return [("s", scenario, name, hour, value) for hour, value in enumerate(values)]
