@@ -1,4 +1,4 @@
-"""Data checks that report instead of raising: share sums, series lengths, orphans."""
+"""Data checks that report instead of raising: share sums and orphans."""
 
 from __future__ import annotations
 
@@ -20,13 +20,6 @@ def share_sum_check(weights: DataFrame, tolerance: float = SHARE_TOLERANCE) -> D
     return stats.select("site", "technology", "total", "n", "n_null", "n_unknown", ok.alias("ok"))
 
 
-def check_series_length(series: DataFrame, keys: list[str], expected: int = 8760) -> DataFrame:
-    """Rows and distinct hours per series; ok when both equal ``expected``."""
-    stats = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                      F.count_distinct("hour_idx").alias("n_hours"))
-    return stats.withColumn("ok", (F.col("n") == expected) & (F.col("n_hours") == expected))
-
-
 def check_references(child: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
     """Child keys without a parent row."""
     return child.select(*keys).distinct().join(parent.select(*keys).distinct(), keys, "left_anti")

@@ -50,6 +50,9 @@ SHAPE_SERIES = {
 LEVEL_TARGET_KEYS = {"HT": "ht", "MT": "mt", "NT": "nt", "OFFICE": "office"}
 POTENTIAL_SUFFIX = "-low_temperature_potential"
 
+#: Parts into which the sources of one operating class are dealt.
+SOURCE_SLICES = 16
+
 
 def potential_name(level: Column) -> Column:
     return F.concat(F.lit("heatpump_"), F.lower(level), F.lit(POTENTIAL_SUFFIX))
@@ -208,12 +211,17 @@ def disaggregate_annual(sources: DataFrame, shapes: DataFrame) -> DataFrame:
     kwh = annual_kwh x month weight x the hour's fraction of its month for the
     source's operating class; NT sources follow the cool shape, others heat.
     """
-    fractions = class_hour_fractions(sources, shapes)
-    src = _source_classes(sources)
-    joined = src.join(fractions, ["site", *CLASS_KEY], "inner")
-    weight = F.get(F.col("weights"), F.col("month") - 1)
-    return joined.select("site", "scenario", "source_id", "hour_idx",
-                         (F.col("annual_kwh") * weight * F.col("fraction")).alias("kwh"))
+    # A class's month is one row with at most 744 hours. It meets its sources month by month and in slices, so a site
+    # whose sources are all of one class is spread over many tasks; hours are expanded after that.
+    months = class_hour_fractions(sources, shapes).groupBy("site", "scenario", *CLASS_KEY, "month").agg(
+        F.collect_list(F.struct("hour_idx", "fraction")).alias("hours"))
+    months = months.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_SLICES - 1))))
+    src = _source_classes(sources).select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"),
+                                          F.pmod(F.xxhash64("source_id"), F.lit(SOURCE_SLICES)).cast("int").alias("slice"))
+    month_kwh = F.col("annual_kwh") * F.get(F.col("weights"), F.col("month") - 1)
+    spread = src.withColumn("month_kwh", month_kwh).join(months, ["site", *CLASS_KEY, "month", "slice"]).select(
+        "site", "scenario", "source_id", "month_kwh", F.inline("hours"))
+    return spread.select("site", "scenario", "source_id", "hour_idx", (F.col("month_kwh") * F.col("fraction")).alias("kwh"))
 
 
 def level_hours(sources: DataFrame, shapes: DataFrame) -> DataFrame:

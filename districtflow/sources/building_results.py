@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from districtflow.operators.loads import FILE_KEY, MEASURES, sidecar_info
+from districtflow.sources.files import path_names
 
 #: Column of each measure in the CSV files.
 CSV_COLUMNS = dict(zip(MEASURES, ["plugLoadsProfile", "emobProfile", "spaceHeatProfile", "dhwProfile", "spaceCoolProfile", "processCoolProfile"]))
@@ -16,9 +17,7 @@ CSV_COLUMNS = dict(zip(MEASURES, ["plugLoadsProfile", "emobProfile", "spaceHeatP
 
 def _file_key(path: Column) -> list[Column]:
     """site, folder and building of a file from its path, with umlauts and blanks as they are on disk."""
-    parts = F.slice(F.split(path, "/"), -3, 3)
-    # In a URI a plus sign is a plus sign; url_decode would make it a blank.
-    names = F.transform(parts, lambda p: F.url_decode(F.replace(p, F.lit("+"), F.lit("%2B"))))
+    names = path_names(path, 3)
     return [F.get(names, 0).alias("site"), F.get(names, 1).alias("folder"), F.regexp_replace(F.get(names, 2), r"\.[^.]*$", "").alias("building")]
 
 

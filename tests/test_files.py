@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from districtflow.sources.exports import read_catalog_export
 from districtflow.sources.files import read_delimited, read_orientation_matrix, read_positional_series
 
 
@@ -45,6 +46,8 @@ def test_positional_series_skips_preamble_and_misses_absent_columns(spark, tmp_p
                                  skip_lines=2)
     rows = sorted((r.hour_idx, r.value, r.other) for r in got.collect())
     assert rows == [(0, 1.5, None), (1, None, None), (2, None, None)]
+    with pytest.raises(Exception, match="column other is missing in .*s.csv"):
+        read_positional_series(spark, str(tmp_path / "s.csv"), {"value": "double", "other": "double"}, skip_lines=2, required=True).collect()
 
 
 def test_delimited_selects_by_name_and_rejects_reordered_files(spark, sf0001, tmp_path):
@@ -73,3 +76,14 @@ def test_orientation_matrix(spark, tmp_path):
     assert rows[:2] == [(0, 30, 180, 0.0, "2035-01-01 00:00:00"), (0, 90, 270, 0.1, "2035-01-01 00:00:00")]
     assert (1, 90, 270, None, "2035-01-01 01:00:00") in rows
     assert len(rows) == 6
+
+
+def test_catalog_export_keeps_text_as_written(spark, tmp_path):
+    # Made-up records: other column order, a further column, quoted text with a separator, a quote and line breaks.
+    (tmp_path / "c.csv").write_bytes(('Wert;Jahr;Extra;Technologie;Dimensionierung;Dimensionierungseinheit;Parameter\n'
+                                      ' 1.234,5 ;2025;x;Wärmepumpe;;MWth;"a;b ""c""\r\nd"\n"";2030;;;0,3;;\n').encode("latin-1"))
+    rows = [tuple(r) for r in read_catalog_export(spark, str(tmp_path / "c.csv")).collect()]
+    assert rows == [(0, "Wärmepumpe", None, "MWth", "2025", 'a;b "c"\r\nd', " 1.234,5 "), (1, None, "0,3", None, "2030", None, None)]
+    (tmp_path / "d.csv").write_text("Wert;Jahr\n1;2\n")
+    with pytest.raises(ValueError, match="Technologie"):
+        read_catalog_export(spark, str(tmp_path / "d.csv"))

@@ -112,7 +112,12 @@ def test_rescaled_series_meet_their_targets(spark, sf001):
         assert math.isclose(r.total, r.t, rel_tol=1e-9)
 
 
-def test_spread_example_from_zero_months():
+def test_spread_example_from_zero_months(spark):
     """8928 kWh with all-zero months and shape gives 1 kWh per January hour (744 hours)."""
-    weights = [1.0 / 12] * 12
-    assert math.isclose(8928 * weights[0] / 744, 1.0)
+    sources = spark.createDataFrame([(1, "s", "Halle", "60 - 90 °C", 8928.0, 24.0, "Ja", [0.0] * 12)],
+                                    "source_id long, site string, name string, temp_range string, annual_kwh double, hours_per_day double, weekend string, monthly_kw array<double>")
+    shapes = spark.range(8760).select(F.lit("s").alias("site"), F.lit("2035_mean_rcp60").alias("scenario"), F.lit("heat").alias("shape"),
+                                      F.col("id").cast("int").alias("hour_idx"), F.lit(0.0).alias("share"))
+    spread = wh.disaggregate_annual(sources, shapes).toPandas().set_index("hour_idx").kwh.sort_index()
+    assert len(spread) == 8760 and math.isclose(spread.sum(), 8928)
+    assert spread[:744].to_list() == pytest.approx([1.0] * 744) and spread[744] == pytest.approx(744 / 672)
