@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,9 @@ BASE_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Folders that this process has named for its own use.
+_OWN_FOLDERS: set[str] = set()
+
 
 def build_session(master: str | None = None, app_name: str = "districtflow",
                   shuffle_partitions: int | None = None,
@@ -62,14 +65,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_subfolder(root: str, prefix: str) -> str:
     """A new, unused sub-path of ``root`` for one run's state or output."""
-    import uuid
-
-    if "://" in root:
-        return f"{root}/{prefix}-{uuid.uuid4().hex}"
-    path = os.path.join(root, f"{prefix}-{uuid.uuid4().hex}")
+    path = f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    _OWN_FOLDERS.add(path)
     return path
 
 
+def remove_subfolder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``fresh_subfolder`` named in this run; any other path is an error."""
+    if path not in _OWN_FOLDERS:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _OWN_FOLDERS.discard(path)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 

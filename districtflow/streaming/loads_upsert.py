@@ -1,25 +1,24 @@
 """Current load table kept up to date from a stream of load-file deliveries.
 
 A delivery is all rows of one (site, folder, building, delivered_at). Each
-micro-batch keeps, per file, only the rows of its latest delivery in the batch
-(identical repeats once) and writes them into the persistent table under its own
-``batch_id`` partition with dynamic partition overwrite, so replaying a batch
-after a restart rewrites the same partition instead of adding rows. The file
-stream source's checkpoint records which delivery files are done, so a restart
-neither loses nor repeats deliveries.
-
-The current version of a file is resolved by key: the rows of the file's latest
-``delivered_at`` over all batches. Rows of older deliveries therefore disappear
-even at row positions the newer delivery lacks, whatever order deliveries
-arrive in. ``compact_current`` rewrites the resolved table as one snapshot.
+micro-batch appends, per file, the rows of its latest delivery in the batch. The
+current version of a file is the rows of its latest ``delivered_at``, identical
+rows once. Rows of older deliveries therefore disappear even at row positions the
+newer delivery lacks, whatever order deliveries arrive in, and a batch that is
+repeated after a restart changes nothing.
+
+``compact_current`` writes the current rows alone into a new table. The stream goes
+on from there with the same checkpoint, and the old table can be deleted by whoever
+owns it, so storage and the cost of reading follow the current loads and not their
+history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from districtflow.operators.loads import FILE_KEY, current_versions
-from districtflow.session import checkpoint_root, fresh_subfolder
+from districtflow.session import checkpoint_root, fresh_subfolder, remove_subfolder
 from districtflow.streaming.sources import read_stream
 
 LOAD_COLUMNS = ["site", "folder", "building", "row_pos", "plug_loads", "emob", "space_heat", "dhw",
@@ -28,11 +27,7 @@ LOAD_COLUMNS = ["site", "folder", "building", "row_pos", "plug_loads", "emob", "
 
 def _upsert_batch(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = current_versions(batch.select(*LOAD_COLUMNS))
-        (latest.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .repartition("batch_id", *FILE_KEY)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
+        current_versions(batch.select(*LOAD_COLUMNS)).write.mode("append").parquet(table_path)
     return write
 
 
@@ -52,17 +47,18 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return current_versions(stored)
 
 
-def compact_current(spark: SparkSession, table_path: str, snapshot_path: str) -> str:
-    """Write the resolved current table as one snapshot (to start a fresh table from)."""
-    read_current(spark, table_path).repartition(*FILE_KEY).write.mode("overwrite").parquet(snapshot_path)
-    return snapshot_path
+def compact_current(spark: SparkSession, table_path: str, new_table_path: str) -> str:
+    """Write the current rows as a new table, from which the stopped stream can go on; the old one stays as it is."""
+    read_current(spark, table_path).repartition(*FILE_KEY).write.parquet(new_table_path)
+    return new_table_path
 
 
 def loads_current_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the load deliveries of a data folder into a fresh current table and return it."""
-    root = fresh_subfolder(checkpoint_root(spark), "loads-current")
-    table, ckpt = f"{root}/table", f"{root}/checkpoint"
+    """Stream the load deliveries of a data folder into a fresh table and return it without superseded deliveries."""
+    root = checkpoint_root(spark)
+    deliveries, current = fresh_subfolder(root, "load-deliveries"), fresh_subfolder(root, "loads-current")
     stream = read_stream(spark, data_dir, "building_loads", max_files_per_trigger)
-    query = run_loads_upsert(spark, stream, table, ckpt)
-    query.awaitTermination()
-    return read_current(spark, table)
+    run_loads_upsert(spark, stream, f"{deliveries}/table", f"{current}/checkpoint").awaitTermination()
+    compact_current(spark, f"{deliveries}/table", f"{current}/table")
+    remove_subfolder(spark, deliveries)
+    return spark.read.parquet(f"{current}/table")

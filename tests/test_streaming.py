@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from districtflow.operators import gauges
 from districtflow.operators.loads import current_versions
+from districtflow.session import fresh_subfolder, remove_subfolder
 from districtflow.streaming import gauge_stream, loads_upsert
 from districtflow.streaming.sources import read_stream
 
@@ -52,6 +54,32 @@ def test_upsert_keeps_latest_delivery_whatever_the_order(spark):
     q.awaitTermination()
     assert loads_upsert.read_current(spark, table).count() == 2
 
+    # Superseded rows are gone from the compacted table, and the stream goes on from it.
+    compacted = loads_upsert.compact_current(spark, table, f"{state}/compacted")
+    assert spark.read.parquet(compacted).count() == 2
+    _delivery(spark, src, 4, [_row("A_1", 0, 7.0, 4), _row("A_1 ", 2, 8.0, 2)])
+    q = loads_upsert.run_loads_upsert(spark, read_stream(spark, src, "building_loads", 1), compacted, ckpt)
+    q.awaitTermination()
+    got = {(r.building, r.row_pos): r.plug_loads for r in loads_upsert.read_current(spark, compacted).collect()}
+    assert got == {("A_1", 5): 3.0, ("A_1 ", 2): 8.0}
+
+
+def test_repeated_batches_change_nothing(spark):
+    table = f"{tempfile.mkdtemp(prefix='replay-')}/table"
+    batch = spark.createDataFrame([_row("A_1", 0, 2.0, 5), _row("A_1", 0, 1.0, 3)], SCHEMA)
+    for _ in range(2):
+        loads_upsert._upsert_batch(table)(batch, 0)
+    assert [r.plug_loads for r in loads_upsert.read_current(spark, table).collect()] == [2.0]
+
+
+def test_only_own_folders_are_removed(spark, tmp_path):
+    with pytest.raises(ValueError):
+        remove_subfolder(spark, str(tmp_path))
+    own = fresh_subfolder(str(tmp_path), "own")
+    spark.range(1).write.parquet(own)
+    remove_subfolder(spark, own)
+    assert tmp_path.exists() and not os.path.exists(own)
+
 
 def test_upsert_of_a_whole_table_equals_batch_current_versions(spark, odd):
     got = loads_upsert.loads_current_upsert(spark, odd)
@@ -92,4 +120,9 @@ def test_gauge_stream_takes_overlapping_files_late_readings_and_restarts(spark):
     # A backfill that arrives weeks later, one row of it a repeat.
     _readings(spark, src, [("02.06.2025 10:45", "0,0", 29), ("02.06.2025 10:30", "8,0", 2)])
     assert run() == {10: (4.0, 3), 11: (None, 0), 12: (None, 0)}
+    stored = {part: spark.read.parquet(f"{state}/table/{part}") for part in ("readings", "hours")}
+    # The repeat was not stored again, and only the hour of the late reading was computed anew.
+    assert stored["readings"].count() == 6
+    last = stored["hours"].agg(F.max("batch_id")).first()[0]
+    assert [r.hour_start.hour for r in stored["hours"].where(F.col("batch_id") == last).collect()] == [10]
     assert run() == {10: (4.0, 3), 11: (None, 0), 12: (None, 0)}
