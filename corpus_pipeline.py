@@ -15,14 +15,14 @@ from districtflow.llm.common import lower_ascii, text_or_empty
 from districtflow.llm.exact_copies import exact_copies
 from districtflow.llm.mixing import mix_sources
 from districtflow.llm.near_copies import near_copies
-from districtflow.llm.quality import quality_rules
+from districtflow.llm.quality import judge
 from districtflow.llm.queries import word_tokenizer_file
 from districtflow.session import checkpoint_root, fresh_subfolder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules(docs).where("kept").select(*docs.columns)
+    return judge(docs).where("kept").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, those of small sources up to twice, in the order in which they are to be read."""
-    return mix_sources(docs).orderBy("position", F.xxhash64("doc_id", "pass")).select(*docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
+    return mix_sources(rows).orderBy("position", F.xxhash64("doc_id", "pass")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

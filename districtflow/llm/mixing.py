@@ -2,7 +2,7 @@
 
 With token shares ``p``, a source gets weight ``p ** exponent``, normalised. Exponent 1 keeps the shares, 0
 makes all sources equal. The exponent is bisected: either the most even mix in which no source is repeated more
-often than a limit, or the mix closest to the shares that still reaches a target entropy. The largest source is
+often than a limit, or, within that limit, the mix closest to the shares that still reaches a target entropy. The largest source is
 read once, so no document is lost, and the others as often as their weight asks.
 
 Documents are dealt into blocks per source. Each pass over a source visits its blocks in another pseudo-random
@@ -44,22 +44,18 @@ def mix_figures(shares: DataFrame, exponents: list[float]) -> list[Row]:
 def mixing_exponent(shares: DataFrame, max_repeats: float = MAX_REPEATS, target_entropy: float | None = None) -> float:
     """Bisect the exponent in [0, 1]; the interval that holds the answer shrinks sixteenfold with each job.
 
-    With ``target_entropy`` it is the largest exponent whose mix reaches that entropy (0 if none does),
-    otherwise the smallest one that repeats no source more than ``max_repeats`` times.
+    It is the smallest exponent that repeats no source more than ``max_repeats`` times. With ``target_entropy``
+    it is the largest one whose mix reaches that entropy, unless the limit on repeats asks for a larger one.
     """
     low, high = 0.0, 1.0
     for _ in range(ROUNDS):
         tried = [low + (high - low) * i / (TRIED_AT_ONCE + 1) for i in range(TRIED_AT_ONCE + 2)]
-        figures = mix_figures(shares, tried)
-        if target_entropy is None:
-            above = [r["exponent"] for r in figures if r["repeats"] <= max_repeats]
-            high = min(above, default=1.0)
-            low = max([e for e in tried if e < high], default=high)
-        else:
-            below = [r["exponent"] for r in figures if r["entropy"] >= target_entropy]
-            low = max(below, default=0.0)
-            high = min([e for e in tried if e > low], default=low)
-    return high if target_entropy is None else low
+        # Both figures fall as the exponent grows, so the exponents that are too small come first.
+        too_small = [r["exponent"] for r in mix_figures(shares, tried)
+                     if r["repeats"] > max_repeats or (target_entropy is not None and r["entropy"] >= target_entropy)]
+        low = max(too_small, default=low)
+        high = min([e for e in tried if e > low], default=low) if too_small else low
+    return high
 
 
 def block_schedule(blocks: DataFrame, exponent: float, seed: int) -> DataFrame:
@@ -89,7 +85,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     Returns the columns of ``docs`` with ``pass`` (1 for the first visit) and ``position``. Every row occurs at
     least once. Rows without a source form a source of their own; empty texts weigh nothing and occur once per
-    visit of their block. Tokens are counted as words. An empty table stays empty.
+    visit of their block. Tokens are counted as words, in texts of any length. An empty table stays empty. Columns
+    named ``pass`` or ``position`` are replaced.
     """
     block = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BLOCKS_PER_SOURCE))
     blocks = materialize(docs.select(F.col(source_col).alias("source"), block.alias("block"), n_words(text_col).alias("tokens"))

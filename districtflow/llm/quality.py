@@ -33,6 +33,7 @@ MAX_WORD_DISTANCE = 0.45
 #: Where a very long text must stay, as a share of the distance that a text without any common word has.
 MAX_WORD_SHARE = 0.65
 WINDOW = 5
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed", "kept")
 CLASSES = ("n_letters", "n_blanks", "n_digits", "n_symbols", "n_marks")
 
 
@@ -143,16 +144,18 @@ def word_limit(most: float, share: float) -> Column:
     return F.when(F.col("_language") == OTHER, F.lit(most)).otherwise(F.least(F.lit(most), narrow))
 
 
-def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", languages: Sequence[str] = LANGUAGES,
-                  least_words: int = LEAST_WORDS, max_class_distance: float = MAX_CLASS_DISTANCE,
-                  max_word_distance: float = MAX_WORD_DISTANCE, max_word_share: float = MAX_WORD_SHARE) -> DataFrame:
-    """Add counts, both distances and ``kept`` to each document; all its columns stay.
+def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", languages: Sequence[str] = LANGUAGES,
+          least_words: int = LEAST_WORDS, max_class_distance: float = MAX_CLASS_DISTANCE,
+          max_word_distance: float = MAX_WORD_DISTANCE, max_word_share: float = MAX_WORD_SHARE) -> DataFrame:
+    """Each document as a struct ``row`` beside its ``MEASURES``, so that no column of the table can clash with them.
 
     ``base_failed``: under ten words, or over a fifth of the words lie in repeated five-word windows.
-    Distances are null below ``least_words`` words and then reject nothing. A null text counts as empty and
-    fails; a null language is compared with the reference of all other languages. An empty table stays empty.
+    Distances are null below ``least_words`` words and then reject nothing; texts of any length are counted whole.
+    A null text counts as empty and fails; a null language is compared with the reference of all other languages.
+    An empty table stays empty.
     """
-    counted = _with_language(text_counts(docs, text_col), lang_col, languages)
+    docs = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    counted = _with_language(text_counts(docs), "lang", languages)
     # The references have one row for each configured language and one for the others.
     joined = counted.join(F.broadcast(language_references(counted)), "_language", "left")
     long_enough = F.col("n_words") >= least_words
@@ -173,5 +176,12 @@ def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
            | F.coalesce(F.col("word_distance") > word_limit(max_word_distance, max_word_share), F.lit(False)))
     # The verdict comes out of a generator: a filter on it then can't be moved below and compute everything again.
     return (compared.withColumn("kept", F.explode(F.array(~F.col("base_failed") & ~far)))
-            .drop("_language", "_text", "words", "n_chars_read", "class_shares", "common_words", "word_shares", "no_common_distance",
-                  "_spaced", "_common", "n_letters", "n_blanks", "n_digits", "n_marks"))
+            .select("row", *MEASURES))
+
+
+def quality_rules(docs: DataFrame, **limits) -> DataFrame:
+    """Add the ``MEASURES`` of ``judge``, which also takes the limits, to each document.
+
+    All other columns stay; a column that has the name of a measure is replaced by it.
+    """
+    return judge(docs, **limits).select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in MEASURES], *MEASURES)

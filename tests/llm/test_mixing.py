@@ -41,10 +41,20 @@ def test_exponent_for_a_target_entropy(spark):
         weights = [v ** exponent for v in values]
         return -sum(w / sum(weights) * math.log2(w / sum(weights)) for w in weights)
 
-    found = mixing_exponent(shares(spark, values), target_entropy=1.4)
+    found = mixing_exponent(shares(spark, values), max_repeats=math.inf, target_entropy=1.4)
     assert entropy(found) == pytest.approx(1.4, abs=1e-4)
     assert mix_figures(shares(spark, values), [0.5])[0]["entropy"] == pytest.approx(entropy(0.5))
-    assert mixing_exponent(shares(spark, values), target_entropy=9.0) == 0.0
+    assert mixing_exponent(shares(spark, values), max_repeats=math.inf, target_entropy=9.0) == 0.0
+
+
+def test_repeat_limit_holds_with_a_target_entropy_too(spark):
+    # The least source has a thousandth of the largest: at most two repeats need an exponent of 1 - log(2) / log(1000).
+    values = [0.999, 0.000999]
+    least = 1 - math.log(2) / math.log(1000)
+    assert mixing_exponent(shares(spark, values), target_entropy=0.9) == pytest.approx(least, abs=1e-5)
+    assert mixing_exponent(shares(spark, values), target_entropy=0.0) == 1.0
+    docs = spark.createDataFrame([(i, "many words here " * 100, "large", "") for i in range(50)] + [(99, "one", "small", "")], SCHEMA)
+    assert mix_sources(docs, target_entropy=1.0).where("source = 'small'").count() <= 2
 
 
 def test_odd_tables(spark):

@@ -25,6 +25,17 @@ def test_stages_in_turn(spark):
     assert docs.where("n_tokens > 0").count() == docs.count()
 
 
+def test_foreign_columns_pass_through_all_stages(spark):
+    names = ["words", "n_words", "common_words", "kept", "pass", "position", "row", "keep_id"]
+    docs = spark.createDataFrame([(i, prose(i), "en", "s", 0, *[f"{name} {i}" for name in names]) for i in range(12)],
+                                 ", ".join([SCHEMA, *[f"{name} string" for name in names]]))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "").checkpoint()
+    rows = docs.collect()
+    assert {r["doc_id"] for r in rows} == set(range(12))
+    assert all(r[name] == f"{name} {r['doc_id']}" for r in rows for name in names)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:

@@ -64,5 +64,12 @@ def test_long_texts_without_common_words_fail_and_short_prose_stays(spark):
     assert sorted(i for i, k in kept.items() if not k) == [200, 201, 202]
 
 
+def test_columns_of_the_table_stay(spark):
+    clashing = "words string, common_words string, _text string, row string, n_words string"
+    docs = spark.createDataFrame([(1, "a few words of text", "en", "", "w", "c", "t", "r", "n")], f"{SCHEMA}, {clashing}")
+    found = quality_rules(docs).first()
+    assert (found["words"], found["common_words"], found["_text"], found["row"], found["n_words"]) == ("w", "c", "t", "r", 5)
+
+
 def test_empty_table(spark):
     assert quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0
