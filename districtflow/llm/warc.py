@@ -1,7 +1,7 @@
 """Write pages as WARC archives, sharded the same way on every run, and read them back.
 
-Records are dealt into shards of neighbouring ids. The boundaries come from a histogram of payload bytes over
-a fixed number of id ranges, not from a sample, so a repeated run writes the same files byte for byte. Each
+Records are dealt into shards of neighbouring ids. The boundaries come from counts of payload bytes by ranges of
+ids, not from a sample, so a repeated run writes the same files byte for byte. Each
 task sorts its shards by id and streams records into files, starting the next one when the compressed size
 reaches a limit. Files get temporary names; the attempts that succeeded are listed, renamed, and only then
 recorded in the manifest that readers go by. A task that is lost and run again leaves an unlisted file, which
@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,9 +29,12 @@ from pyspark.sql import functions as F
 from districtflow.llm.common import text_or_empty
 from districtflow.session import materialize
 
-ID_RANGES = 4096
-SHARD_BYTES = 16 << 20
-ROLL_BYTES = 1 << 30
+#: Ids are counted in 2 ** RANGE_BITS ranges, heavy ranges again in 2 ** NARROWER_BITS each.
+RANGE_BITS, NARROWER_BITS = 12, 5
+MAX_SHARDS = 4096
+SHARD_BYTES = 64 << 20
+#: HTML shrinks to about a fifth, so a shard usually fills more than one file.
+ROLL_BYTES = 8 << 20
 LEAST_REVISIT_BYTES = 1000
 DATE = "2000-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -43,19 +47,53 @@ MANIFEST_SCHEMA = "name string, temporary string, n_records long, n_bytes long,
 _WRITTEN: set[str] = set()
 
 
-def shard_of(pages: DataFrame, shard_bytes: int = SHARD_BYTES) -> Column:
-    """Shard number of ``page_id``: ranges of ids with about ``shard_bytes`` of payload. Null ids go to shard 0."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return F.lit(0)
-    width = (high - low) // ID_RANGES + 1
-    cell = F.floor((F.col("page_id") - F.lit(low)) / F.lit(width)).cast("int")
-    sizes = dict(pages.where("page_id IS NOT NULL").groupBy(cell.alias("cell")).agg(F.sum(F.octet_length("payload"))).collect())
-    shards, before = [], 0
-    for i in range(ID_RANGES):
-        shards.append(before // shard_bytes)
-        before += sizes.get(i, 0)
-    return F.coalesce(F.get(F.array(*map(F.lit, shards)), cell), F.lit(0))
+def id_ranges(rows: DataFrame, most_bytes: int) -> list[tuple[int, int]]:
+    """Bytes of payload per range of ids, in order of the first id; only single ids can exceed ``most_bytes``.
+
+    The ids are counted in ranges of equal width. Those that are too heavy are counted again in narrower ones, so
+    outlying ids cost another count or two but don't push all others into one range.
+    """
+    low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
+    found, left = [], rows.where("page_id IS NOT NULL")
+    shift = 0 if low is None else max(0, (high - low).bit_length() - RANGE_BITS)
+    while low is not None:
+        cell = F.shiftright("page_id", shift)
+        sizes = left.groupBy(cell.alias("cell")).agg(F.sum("size").alias("size")).collect()  # bounded: few ranges can be heavy
+        heavy = [r["cell"] for r in sizes if r["size"] > most_bytes and shift]
+        found += [(r["cell"] << shift, r["size"]) for r in sizes if r["size"] <= most_bytes or not shift]
+        if not heavy:
+            break
+        left, shift = left.where(cell.isin(heavy)), max(0, shift - NARROWER_BITS)
+    return sorted(found)
+
+
+def shard_of(rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[Column, int]:
+    """Shard number by ``page_id`` and ``digest``, and the number of shards.
+
+    A shard is a range of ids with about ``shard_bytes`` of payload, more if that made over ``MAX_SHARDS``. Rows
+    without an id, and those of a single id that is heavier than a shard, are spread over several by their digest.
+    """
+    sizes = rows.select("page_id", F.octet_length("payload").alias("size"))
+    total, without_id = sizes.agg(F.sum("size"), F.sum(F.when(F.col("page_id").isNull(), F.col("size")))).first()
+    shard_bytes = max(shard_bytes, (total or 0) // MAX_SHARDS)
+    # For each range of shards: its first id (null ids come first), first shard and number of shards.
+    n_shards = 0 if without_id is None else without_id // shard_bytes + 1
+    starts, firsts, counts = [], [0], [max(1, n_shards)]
+    filled = shard_bytes
+    for start, size in id_ranges(sizes, shard_bytes // 4):  # whole ranges then fill a shard well
+        if filled + size > shard_bytes:
+            starts.append(start)
+            firsts.append(n_shards)
+            counts.append(max(1, math.ceil(size / shard_bytes)))
+            n_shards += counts[-1]
+            filled = 0
+        filled += size
+
+    def longs(values):
+        return F.array(*map(F.lit, values)).cast("array<long>")
+
+    at = F.size(F.filter(longs(starts), lambda start: start <= F.col("page_id")))
+    return (F.get(longs(firsts), at) + F.crc32("digest") % F.get(longs(counts), at)).cast("int"), max(1, n_shards)
 
 
 def record_id(page_id: int | None, digest: str) -> str:
@@ -133,15 +171,15 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     files.create_dir(f"{path}/_temporary", recursive=True)
     _WRITTEN.add(folder)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        text_or_empty("html").cast("binary").alias("payload"))
-    shard = shard_of(rows, shard_bytes)
-    large = rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("page_id", F.sha2("payload", 256).alias("digest"))
+                        text_or_empty("html").cast("binary").alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    shard, n_shards = shard_of(rows, shard_bytes)
+    large = rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
     stored = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
     marks = (large.join(stored, "digest").where("page_id < refers_to").distinct()
              .select(shard.alias("shard"), "page_id", F.lit(0).alias("step"), "refers_to", "digest",
                      F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload")))
     stream = marks.unionByName(rows.select(shard.alias("shard"), "page_id", F.lit(1).alias("step"), F.lit(None).cast("long").alias("refers_to"),
-                                           F.sha2("payload", 256).alias("digest"), "url", "payload"))
+                                           "digest", "url", "payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll, marked, current = _Roll(folder, roll_bytes), {}, None
@@ -166,7 +204,6 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
                     there.move(f"{root}/{row['temporary']}", f"{root}/{row['name']}")
             yield batch
 
-    n_shards = (rows.agg(F.max(shard)).first()[0] or 0) + 1
     written = materialize(stream.repartitionByRange(n_shards, "shard").sortWithinPartitions("shard", "page_id", "step", "digest", "url")
                           .mapInArrow(write, MANIFEST_SCHEMA))
     written.mapInArrow(commit, MANIFEST_SCHEMA).drop("temporary").write.parquet(f"{folder}/{MANIFEST}")
@@ -174,7 +211,6 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     return pages.sparkSession.read.parquet(f"{folder}/{MANIFEST}")
 
 
-
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the archives in the manifest, payloads of responses checked against their digest.
 

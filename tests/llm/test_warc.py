@@ -1,8 +1,10 @@
 import hashlib
+import random
+from collections import Counter
 
 import pytest
 
-from districtflow.llm.warc import read_archives, remove_archives, write_archives
+from districtflow.llm.warc import ROLL_BYTES, read_archives, remove_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, payload string"
 ROWS = [(1, "u", "x" * 2000, ""), (2, None, "x" * 2000, ""), (2, None, "x" * 2000, ""), (3, "v", None, ""), (None, "n", "x" * 2000, ""),
@@ -34,6 +36,33 @@ def test_files_do_not_depend_on_the_order_of_rows(spark, tmp_path):
     assert not (tmp_path / "a" / "_temporary").exists()
 
 
+def records_by_shard(manifest):
+    found = Counter()
+    for row in manifest.collect():
+        found[row["name"].split("-")[1]] += row["n_records"]
+    return sorted(found.values())
+
+
+def test_outlying_repeated_and_missing_ids_are_spread(spark, tmp_path):
+    def shards(name, ids):
+        rows = [(page_id, "u", f"{i:04d}" + "x" * 996, "") for i, page_id in enumerate(ids)]
+        return records_by_shard(write_archives(spark.createDataFrame(rows, SCHEMA), str(tmp_path / name), shard_bytes=20_000))
+
+    assert shards("usual", range(200)) == [20] * 10
+    assert shards("outlying", [*range(200), -2 ** 62, 2 ** 62]) == [5, 17, *[20] * 9]
+    for name, page_id in (("missing", None), ("repeated", 7)):
+        found = shards(name, [*range(100, 200), *[page_id] * 200])
+        assert sum(found) == 300 and len(found) >= 14 and max(found) <= 40
+
+
+def test_usual_settings_fill_several_files(spark, tmp_path):
+    draw = random.Random(3)
+    pages = spark.createDataFrame([(i, "u", draw.randbytes(1 << 19).hex(), "") for i in range(24)], SCHEMA)
+    manifest = write_archives(pages, str(tmp_path / "rolled")).orderBy("name").collect()
+    assert [r["name"] for r in manifest] == ["pages-00000-00000.warc.gz", "pages-00000-00001.warc.gz"]
+    assert all(r["n_bytes"] <= ROLL_BYTES for r in manifest)
+
+
 def test_folders_of_others_are_safe(spark, tmp_path):
     with pytest.raises(ValueError):
         remove_archives(str(tmp_path))
