@@ -243,7 +243,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}").select("name")
-    return manifest.repartition("name").mapInArrow(
+    # A given number of partitions keeps Spark from merging them: the names are short, but the files are not.
+    return manifest.repartition(max(1, min(manifest.count(), MAX_SHARDS)), "name").mapInArrow(
         read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
