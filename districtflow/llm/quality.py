@@ -154,7 +154,8 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", langu
     A null text counts as empty and fails; a null language is compared with the reference of all other languages.
     An empty table stays empty.
     """
-    docs = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    columns, carried = docs.columns, [f"_carried_{i}" for i in range(len(docs.columns))]
+    docs = docs.select("*", F.col(text_col), F.col(lang_col)).toDF(*carried, "text", "lang")
     counted = _with_language(text_counts(docs), "lang", languages)
     # The references have one row for each configured language and one for the others.
     joined = counted.join(F.broadcast(language_references(counted)), "_language", "left")
@@ -176,7 +177,7 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", langu
            | F.coalesce(F.col("word_distance") > word_limit(max_word_distance, max_word_share), F.lit(False)))
     # The verdict comes out of a generator: a filter on it then can't be moved below and compute everything again.
     return (compared.withColumn("kept", F.explode(F.array(~F.col("base_failed") & ~far)))
-            .select("row", *MEASURES))
+            .select(F.struct(*[F.col(name).alias(c) for name, c in zip(carried, columns)]).alias("row"), *MEASURES))
 
 
 def quality_rules(docs: DataFrame, **limits) -> DataFrame:
