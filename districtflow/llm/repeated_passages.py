@@ -4,8 +4,8 @@ Every string of ``length`` bytes is a window. Its anchor is the least hash of th
 equal windows have equal anchors wherever they stand, and neighbouring windows mostly share theirs. That deals
 all windows into bins that can be compared one by one:
 
-1. Anchors that occur in one document only are ruled out by a bitmap of fixed size. It may keep some that
-   needn't be kept, and keeps more of them on a very large corpus, but never loses one.
+1. Anchors are counted by a shuffle, in slices whose number grows with the corpus, and those of several documents
+   are joined back to them. So unique text is ruled out alike at every size.
 2. Text around the other anchors is sent to the bins. A task sends equal pieces of text once, for the earliest
    of its documents; the others are known to repeat it.
 3. Each bin's text is put into suffix order. Windows that are equal are neighbours there, and all but those of
@@ -14,27 +14,26 @@ all windows into bins that can be compared one by one:
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from districtflow.llm.common import text_or_empty
+from districtflow.llm.common import small_batches, text_or_empty
 from districtflow.llm.suffix_order import SuffixOrder
 
 PIECE = 16
 SEGMENT_BYTES = 1 << 20
 ROWS_AT_ONCE = 2000
-SLOT_BITS, SLICE_BITS = 30, 12
+#: Bytes of text whose anchors are counted together; there is about one anchor in 19 bytes.
+SLICE_BYTES = 128 << 20
 BIN_BYTES = 2 << 20
 NO_ID = (1 << 63) - 1
+NO_ANCHORS = np.empty(0, np.uint64)
 FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
 
@@ -63,49 +62,76 @@ def anchor_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield anchors[first], first + begin, np.append(changes, len(anchors) - 1) + begin
 
 
-def _slots(anchors: np.ndarray) -> np.ndarray:
-    return (anchors * FACTORS[1]) >> np.uint64(64 - SLOT_BITS)
+def anchor_places(anchors: np.ndarray, n_slices: int) -> np.ndarray:
+    """A number for each anchor: its slice in the upper 32 bits, a hash in the lower ones.
 
+    Different anchors may share a number. A slice is small against 2^32, so that is rare at every size.
+    """
+    mixed = anchors * FACTORS[1]
+    return ((mixed >> np.uint64(32)) % np.uint64(n_slices) << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
-def repeated_slots(texts: DataFrame, length: int) -> list[tuple[int, bytes]]:
-    """For each slice of the slots, the compressed bitmap of those that anchors of several rows fall into."""
-    low_bits = SLOT_BITS - SLICE_BITS
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(_slots(np.concatenate(anchors))) for text in batch["bytes"]
-                     if (anchors := [a for a, _, _ in anchor_runs(text.as_py(), length)])]
-            every = np.sort(np.concatenate(found)) if found else np.empty(0, np.uint64)
-            # Two copies of a slot say as much as more of them.
-            every = every[np.concatenate((np.ones(min(2, len(every)), bool), every[2:] != every[:-2]))]
-            bounds = np.searchsorted(every, np.arange((1 << SLICE_BITS) + 1, dtype=np.uint64) << np.uint64(low_bits))
-            low = (every & np.uint64((1 << low_bits) - 1)).astype(np.uint32)
-            yield pa.record_batch([pa.array(range(1 << SLICE_BITS), pa.int32()),
-                                   pa.array([low[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["slice", "slots"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+def _compress(columns: Sequence[np.ndarray]) -> bytes:
+    return pa.compress(b"".join(c.tobytes() for c in columns), "zstd", asbytes=True)
+
+
+def _decompress(data: bytes, n: int, kinds: Sequence[type]) -> list[np.ndarray]:
+    """Columns of ``n`` numbers each, as ``_compress`` took them."""
+    sizes = [np.dtype(kind).itemsize * n for kind in kinds]
+    plain = pa.decompress(data, sum(sizes), "zstd", asbytes=True)
+    return [np.frombuffer(plain, kind, n, sum(sizes[:i])) for i, kind in enumerate(kinds)]
+
+
+def shared_places(texts: DataFrame, length: int, n_slices: int) -> DataFrame:
+    """``id``, ``check`` and ``places`` of anchors that other rows have too; a row's places come in several parts.
+
+    A task sends a place to its slice for two rows at most. Further rows are known to share it, and their part
+    goes to slices of its own, so an anchor that very many documents have crowds into no task.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, ROWS_AT_ONCE):
+            found = [np.unique(anchor_places(np.concatenate([NO_ANCHORS, *(a for a, _, _ in anchor_runs(text.as_py(), length))]), n_slices))
+                     for text in batch["bytes"]]
+            places, owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
+            if not len(places):
+                continue
+            order = np.argsort(places, kind="stable")
+            places, owner = places[order], owner[order]
+            known = np.concatenate((np.zeros(min(2, len(places)), bool), places[2:] == places[:-2]))
+            slices = (places >> 32) + np.where(known, n_slices, 0)
+            order = np.lexsort((owner, slices))
+            places, owner, slices = places[order], owner[order], slices[order]
+            ids = batch["id"].fill_null(NO_ID).to_numpy()[owner]
+            checks = batch["check"].to_numpy()[owner]
+            lower = places.astype(np.uint32)
+            borders = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(slices)]
+            yield pa.record_batch([pa.array(slices[borders[:-1]]), pa.array(np.diff(borders).astype(np.int32)),
+                                   pa.array([_compress([ids[a:b], checks[a:b], lower[a:b]]) for a, b in zip(borders, borders[1:])], pa.binary())],
+                                  names=["slice", "n", "columns"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
         for number, group in groupby(rows, itemgetter("slice")):
-            once, twice = np.zeros((2, 1 << low_bits), bool)
-            for row in group:
-                found = np.frombuffer(row["slots"], np.uint32)
-                twice[found[1:][found[1:] == found[:-1]]] = True
-                twice[found[once[found]]] = True
-                once[found] = True
-            yield pa.record_batch([pa.array([number], pa.int32()), pa.array([zlib.compress(np.packbits(twice).tobytes(), 1)])], names=["slice", "bits"])
+            parts = (_decompress(row["columns"], row["n"], (np.int64, np.int32, np.uint32)) for row in group)
+            if number >= n_slices:
+                yield from (_place_batch(*part, number - n_slices) for part in parts)
+                continue
+            ids, checks, lower = map(np.concatenate, zip(*parts))
+            ordered = np.sort(lower)
+            shared = ordered[1:][ordered[1:] == ordered[:-1]]
+            kept = np.flatnonzero(np.isin(lower, shared))
+            if len(kept):
+                yield _place_batch(ids[kept], checks[kept], lower[kept], number)
 
-    merged = (texts.select("bytes").mapInArrow(slots, "slice int, slots binary").repartition("slice")
-              .sortWithinPartitions("slice").mapInArrow(merge, "slice int, bits binary"))
-    return [(row["slice"], row["bits"]) for row in merged.collect()]  # a fixed number of rows of bounded size
+    return (texts.mapInArrow(gather, "slice long, n int, columns binary").repartition("slice").sortWithinPartitions("slice")
+            .mapInArrow(count, "id long, check int, places array<long>"))
 
 
-@lru_cache(maxsize=1)
-def _bitmap(slices: Broadcast) -> np.ndarray:
-    bits = np.zeros(1 << (SLOT_BITS - 3), np.uint8)
-    size = len(bits) >> SLICE_BITS
-    for number, packed in slices.value:
-        bits[number * size:(number + 1) * size] = np.frombuffer(zlib.decompress(packed), np.uint8)
-    return bits
+def _place_batch(ids: np.ndarray, checks: np.ndarray, lower: np.ndarray, number: int) -> pa.RecordBatch:
+    """One row for each run of places of the same document."""
+    first = np.concatenate(([0], np.flatnonzero((np.diff(ids) != 0) | (np.diff(checks) != 0)) + 1))
+    places = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)).astype(np.int32)), pa.array(lower.astype(np.int64) | number << 32))
+    return pa.record_batch([pa.array(ids[first]), pa.array(checks[first]), places], names=["id", "check", "places"])
 
 
 ROW = "bin long, n int, columns binary, text_size int, text binary"
@@ -123,28 +149,23 @@ def known_repeats(parts: list[bytes], ids: np.ndarray) -> np.ndarray:
 
 def _packed(columns: Sequence[np.ndarray], text: bytes | None) -> tuple:
     """Columns of a group of pieces and their text as one compressed row; see ``_unpacked``."""
-    data = b"".join(c.tobytes() for c in columns)
-    return (len(columns[0]), pa.compress(data, "zstd", asbytes=True), len(text or b""), text and pa.compress(text, "zstd", asbytes=True))
+    return (len(columns[0]), _compress(columns), len(text or b""), text and pa.compress(text, "zstd", asbytes=True))
 
 
 def _unpacked(row: dict) -> tuple[list[np.ndarray], bytes | None]:
-    n = row["n"]
-    data = pa.decompress(row["columns"], n * 20, "zstd", asbytes=True)
-    columns = [np.frombuffer(data, kind, n, at * n) for kind, at in ((np.int64, 0), (np.int32, 8), (np.int32, 12), (np.int32, 16))]
+    columns = _decompress(row["columns"], row["n"], (np.int64, np.int32, np.int32, np.int32))
     return columns, row["text"] and pa.decompress(row["text"], row["text_size"], "zstd", asbytes=True)
 
 
-def candidate_text(texts: DataFrame, slices: Broadcast, length: int, n_bins: int) -> DataFrame:
-    """Text around repeated anchors by bin; rows without text hold spans that are known to repeat others."""
+def candidate_text(texts: DataFrame, length: int, n_slices: int, n_bins: int) -> DataFrame:
+    """Text around anchors in ``places`` by bin; rows without text hold spans that are known to repeat others."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = _bitmap(slices)
-        for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
+        for batch in small_batches(batches, ROWS_AT_ONCE):
             parts, found = [], []
-            for id_, check, text in zip(batch["id"].to_pylist(), batch["check"].to_pylist(), batch["bytes"]):
-                text = text.as_py()
+            for id_, check, text, places in zip(batch["id"].to_pylist(), batch["check"].to_pylist(), batch["bytes"], batch["places"]):
+                text, shared = text.as_py(), np.concatenate([part.values.to_numpy() for part in places])
                 for anchors, first, last in anchor_runs(text, length):
-                    slots = _slots(anchors)
-                    kept = np.flatnonzero(bits[slots >> np.uint64(3)] & (np.uint8(128) >> (slots & np.uint64(7)).astype(np.uint8)))
+                    kept = np.flatnonzero(np.isin(anchor_places(anchors, n_slices), shared))
                     ends = last[kept] + length
                     parts += [text[s:e] for s, e in zip(first[kept].tolist(), ends.tolist())]
                     found.append((np.full(len(kept), NO_ID if id_ is None else id_), np.full(len(kept), check, np.int32),
@@ -234,9 +255,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     data = text_or_empty(text_col).cast("binary")
     # The check tells rows apart that share an id.
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(data).alias("check"), data.alias("bytes"))
-    n_bins = (texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BIN_BYTES + 1
-    slices = docs.sparkSession.sparkContext.broadcast(repeated_slots(texts, length))
-    spans = repeated_spans(candidate_text(texts, slices, length, n_bins), length)
+    n_bytes = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    n_slices, n_bins = n_bytes // SLICE_BYTES + 1, n_bytes // BIN_BYTES + 1
+    # Both joins read the same columns by the same key, so that the text is shuffled once for the two.
+    keyed = texts.select(F.struct(F.coalesce("id", F.lit(NO_ID)).alias("id"), "check").alias("key"), "id", "bytes")
+    places = (shared_places(texts, length, n_slices).groupBy(F.struct(F.col("id"), F.col("check")).alias("key"))
+              .agg(F.collect_list("places").alias("places")))
+    candidates = keyed.join(places, "key").select("id", "key.check", "bytes", "places")
+    spans = repeated_spans(candidate_text(candidates, length, n_slices, n_bins), length)
     by_text = spans.groupBy(F.struct("id", "check").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,6 +273,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.record_batch([batch["id"], *(pa.array(c, pa.int64()) for c in counts), pa.array([kept for kept, _ in cut], pa.binary())],
                                   names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    keyed = texts.withColumn("key", F.struct(F.coalesce("id", F.lit(NO_ID)).alias("id"), "check"))
     return (keyed.join(by_text, "key", "left").select("id", "bytes", "spans")
             .mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col))

@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from districtflow.llm.repeated_passages import remove_repeated_passages
+from districtflow.llm.repeated_passages import remove_repeated_passages, shared_places
 from districtflow.llm.suffix_order import SuffixOrder
 
 SCHEMA = "doc_id long, text string, key string"
@@ -41,7 +42,9 @@ def test_suffix_order_equals_plain_sorting():
         assert list(suffixes.same_prefix(ordered)) == [a == b for a, b in zip(prefixes, prefixes[1:])]
 
 
-def test_removal_equals_brute_force(spark):
+@pytest.mark.parametrize("slice_bytes", [128 << 20, 100])
+def test_removal_equals_brute_force(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr("districtflow.llm.repeated_passages.SLICE_BYTES", slice_bytes)
     draw = random.Random(8)
 
     def prose(n):
@@ -73,3 +76,13 @@ def test_texts_longer_than_a_segment(spark, monkeypatch):
     expected = removed_by_hand({i: t.encode() for i, t in texts.items()})
     found = remove_repeated_passages(spark.createDataFrame([(i, t, "") for i, t in texts.items()], SCHEMA)).collect()
     assert {r["doc_id"]: r["n_removed"] for r in found} == {i: e[1] for i, e in expected.items()}
+
+
+@pytest.mark.parametrize("n_slices", [1, 50])
+def test_unique_text_is_ruled_out(spark, n_slices):
+    draw = random.Random(10)
+    rows = [(i, i, "".join(draw.choices("abcdefghij", k=2000)).encode()) for i in range(300)]
+    shared = "".join(draw.choices("abcdefghij", k=200)).encode()
+    rows += [(i, i, rows[i - 300][2][:900] if i < 303 else shared) for i in range(300, 310)]
+    texts = spark.createDataFrame(rows, "id long, check int, bytes binary").repartition(3)
+    assert {r["id"] for r in shared_places(texts, 50, n_slices).collect()} == {0, 1, 2, *range(300, 310)}
