@@ -29,6 +29,7 @@ from districtflow.llm.suffix_order import SuffixOrder
 PIECE = 16
 SEGMENT_BYTES = 1 << 20
 ROWS_AT_ONCE = 2000
+ANCHORS_AT_ONCE = 100_000
 #: Bytes of text whose anchors are counted together; there is about one anchor in 19 bytes.
 SLICE_BYTES = 128 << 20
 BIN_BYTES = 2 << 20
@@ -62,13 +63,10 @@ def anchor_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield anchors[first], first + begin, np.append(changes, len(anchors) - 1) + begin
 
 
-def anchor_places(anchors: np.ndarray, n_slices: int) -> np.ndarray:
-    """A number for each anchor: its slice in the upper 32 bits, a hash in the lower ones.
-
-    Different anchors may share a number. A slice is small against 2^32, so that is rare at every size.
-    """
+def anchor_marks(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 32-bit hashes of each anchor: one to deal anchors into slices, one to tell them apart there."""
     mixed = anchors * FACTORS[1]
-    return ((mixed >> np.uint64(32)) % np.uint64(n_slices) << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (mixed >> np.uint64(32)).astype(np.int64), mixed.astype(np.uint32).view(np.int32)
 
 
 def _compress(columns: Sequence[np.ndarray]) -> bytes:
@@ -82,56 +80,47 @@ def _decompress(data: bytes, n: int, kinds: Sequence[type]) -> list[np.ndarray]:
     return [np.frombuffer(plain, kind, n, sum(sizes[:i])) for i, kind in enumerate(kinds)]
 
 
-def shared_places(texts: DataFrame, length: int, n_slices: int) -> DataFrame:
-    """``id``, ``check`` and ``places`` of anchors that other rows have too; a row's places come in several parts.
+def shared_anchors(texts: DataFrame, length: int, n_slices: int) -> DataFrame:
+    """``id``, ``check`` and ``mark`` of every anchor that other rows have too, each in a row of its own.
 
-    A task sends a place to its slice for two rows at most. Further rows are known to share it, and their part
-    goes to slices of its own, so an anchor that very many documents have crowds into no task.
+    Marks of different anchors may be equal, which lets a little unique text through. A slice and a text are
+    small against 2^32, so that is rare at every size. A task sends an anchor to its slice for two rows at most.
+    Further rows are known to share it and go elsewhere, so an anchor that very many documents have crowds into
+    no task.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, ROWS_AT_ONCE):
-            found = [np.unique(anchor_places(np.concatenate([NO_ANCHORS, *(a for a, _, _ in anchor_runs(text.as_py(), length))]), n_slices))
-                     for text in batch["bytes"]]
-            places, owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
-            if not len(places):
+            found = [np.unique(np.concatenate([NO_ANCHORS, *(a for a, _, _ in anchor_runs(text.as_py(), length))])) for text in batch["bytes"]]
+            anchors, owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
+            if not len(anchors):
                 continue
-            order = np.argsort(places, kind="stable")
-            places, owner = places[order], owner[order]
-            known = np.concatenate((np.zeros(min(2, len(places)), bool), places[2:] == places[:-2]))
-            slices = (places >> 32) + np.where(known, n_slices, 0)
+            order = np.argsort(anchors, kind="stable")
+            anchors, owner = anchors[order], owner[order]
+            known = np.concatenate((np.zeros(min(2, len(anchors)), bool), anchors[2:] == anchors[:-2]))
+            slices, marks = anchor_marks(anchors)
+            slices = slices % n_slices + np.where(known, n_slices, 0)
             order = np.lexsort((owner, slices))
-            places, owner, slices = places[order], owner[order], slices[order]
-            ids = batch["id"].fill_null(NO_ID).to_numpy()[owner]
-            checks = batch["check"].to_numpy()[owner]
-            lower = places.astype(np.uint32)
+            owner, slices, marks = owner[order], slices[order], marks[order]
+            ids, checks = batch["id"].fill_null(NO_ID).to_numpy()[owner], batch["check"].to_numpy()[owner]
             borders = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(slices)]
             yield pa.record_batch([pa.array(slices[borders[:-1]]), pa.array(np.diff(borders).astype(np.int32)),
-                                   pa.array([_compress([ids[a:b], checks[a:b], lower[a:b]]) for a, b in zip(borders, borders[1:])], pa.binary())],
+                                   pa.array([_compress([ids[a:b], checks[a:b], marks[a:b]]) for a, b in zip(borders, borders[1:])], pa.binary())],
                                   names=["slice", "n", "columns"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
         for number, group in groupby(rows, itemgetter("slice")):
-            parts = (_decompress(row["columns"], row["n"], (np.int64, np.int32, np.uint32)) for row in group)
-            if number >= n_slices:
-                yield from (_place_batch(*part, number - n_slices) for part in parts)
-                continue
-            ids, checks, lower = map(np.concatenate, zip(*parts))
-            ordered = np.sort(lower)
-            shared = ordered[1:][ordered[1:] == ordered[:-1]]
-            kept = np.flatnonzero(np.isin(lower, shared))
-            if len(kept):
-                yield _place_batch(ids[kept], checks[kept], lower[kept], number)
+            parts = (_decompress(row["columns"], row["n"], (np.int64, np.int32, np.int32)) for row in group)
+            if number < n_slices:
+                columns = [np.concatenate(column) for column in zip(*parts)]
+                ordered = np.sort(columns[2])
+                kept = np.isin(columns[2], ordered[1:][ordered[1:] == ordered[:-1]])
+                parts = [[column[kept] for column in columns]]
+            for part in parts:
+                yield from pa.table(dict(zip(("id", "check", "mark"), part))).to_batches(ANCHORS_AT_ONCE)
 
     return (texts.mapInArrow(gather, "slice long, n int, columns binary").repartition("slice").sortWithinPartitions("slice")
-            .mapInArrow(count, "id long, check int, places array<long>"))
-
-
-def _place_batch(ids: np.ndarray, checks: np.ndarray, lower: np.ndarray, number: int) -> pa.RecordBatch:
-    """One row for each run of places of the same document."""
-    first = np.concatenate(([0], np.flatnonzero((np.diff(ids) != 0) | (np.diff(checks) != 0)) + 1))
-    places = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)).astype(np.int32)), pa.array(lower.astype(np.int64) | number << 32))
-    return pa.record_batch([pa.array(ids[first]), pa.array(checks[first]), places], names=["id", "check", "places"])
+            .mapInArrow(count, "id long, check int, mark int"))
 
 
 ROW = "bin long, n int, columns binary, text_size int, text binary"
@@ -157,15 +146,15 @@ def _unpacked(row: dict) -> tuple[list[np.ndarray], bytes | None]:
     return columns, row["text"] and pa.decompress(row["text"], row["text_size"], "zstd", asbytes=True)
 
 
-def candidate_text(texts: DataFrame, length: int, n_slices: int, n_bins: int) -> DataFrame:
-    """Text around anchors in ``places`` by bin; rows without text hold spans that are known to repeat others."""
+def candidate_text(texts: DataFrame, length: int, n_bins: int) -> DataFrame:
+    """Text around anchors whose marks are in ``marks``, by bin; rows without text hold spans that are known to repeat others."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, ROWS_AT_ONCE):
             parts, found = [], []
-            for id_, check, text, places in zip(batch["id"].to_pylist(), batch["check"].to_pylist(), batch["bytes"], batch["places"]):
-                text, shared = text.as_py(), np.concatenate([part.values.to_numpy() for part in places])
+            for id_, check, text, marks in zip(batch["id"].to_pylist(), batch["check"].to_pylist(), batch["bytes"], batch["marks"]):
+                text, shared = text.as_py(), marks.values.to_numpy()
                 for anchors, first, last in anchor_runs(text, length):
-                    kept = np.flatnonzero(np.isin(anchor_places(anchors, n_slices), shared))
+                    kept = np.flatnonzero(np.isin(anchor_marks(anchors)[1], shared))
                     ends = last[kept] + length
                     parts += [text[s:e] for s, e in zip(first[kept].tolist(), ends.tolist())]
                     found.append((np.full(len(kept), NO_ID if id_ is None else id_), np.full(len(kept), check, np.int32),
@@ -258,12 +247,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     n_bytes = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     n_slices, n_bins = n_bytes // SLICE_BYTES + 1, n_bytes // BIN_BYTES + 1
     # Both joins read the same columns by the same key, so that the text is shuffled once for the two.
-    keyed = texts.select(F.struct(F.coalesce("id", F.lit(NO_ID)).alias("id"), "check").alias("key"), "id", "bytes")
-    places = (shared_places(texts, length, n_slices).groupBy(F.struct(F.col("id"), F.col("check")).alias("key"))
-              .agg(F.collect_list("places").alias("places")))
-    candidates = keyed.join(places, "key").select("id", "key.check", "bytes", "places")
-    spans = repeated_spans(candidate_text(candidates, length, n_slices, n_bins), length)
-    by_text = spans.groupBy(F.struct("id", "check").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    keyed = texts.select(F.coalesce("id", F.lit(NO_ID)).alias("key"), "check", "id", "bytes")
+    marks = (shared_anchors(texts, length, n_slices).withColumnRenamed("id", "key").repartition("key", "check")
+             .groupBy("key", "check").agg(F.collect_list("mark").alias("marks")))
+    candidates = keyed.join(marks, ["key", "check"]).select("id", "check", "bytes", "marks")
+    spans = repeated_spans(candidate_text(candidates, length, n_bins), length)
+    by_text = spans.groupBy(F.col("id").alias("key"), "check").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,5 +262,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.record_batch([batch["id"], *(pa.array(c, pa.int64()) for c in counts), pa.array([kept for kept, _ in cut], pa.binary())],
                                   names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (keyed.join(by_text, "key", "left").select("id", "bytes", "spans")
+    return (keyed.join(by_text, ["key", "check"], "left").select("id", "bytes", "spans")
             .mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col))

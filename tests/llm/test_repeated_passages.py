@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from districtflow.llm.repeated_passages import remove_repeated_passages, shared_places
+from districtflow.llm.repeated_passages import remove_repeated_passages, shared_anchors
 from districtflow.llm.suffix_order import SuffixOrder
 
 SCHEMA = "doc_id long, text string, key string"
@@ -85,4 +85,4 @@ def test_unique_text_is_ruled_out(spark, n_slices):
     shared = "".join(draw.choices("abcdefghij", k=200)).encode()
     rows += [(i, i, rows[i - 300][2][:900] if i < 303 else shared) for i in range(300, 310)]
     texts = spark.createDataFrame(rows, "id long, check int, bytes binary").repartition(3)
-    assert {r["id"] for r in shared_places(texts, 50, n_slices).collect()} == {0, 1, 2, *range(300, 310)}
+    assert {r["id"] for r in shared_anchors(texts, 50, n_slices).collect()} == {0, 1, 2, *range(300, 310)}
