@@ -149,6 +149,32 @@ def district_peak_loads(hourly: DataFrame) -> DataFrame:
                     "n_null_hours"))
 
 
+def electrified_peak_load(profiles: DataFrame, cops: DataFrame) -> DataFrame:
+    """Peak electricity load of each scenario when air heat pumps supply its decentral heat.
+
+    ``cops`` has the hourly efficiency (``value``) per site and scenario; scenarios without any are left out. Series
+    that a scenario lacks count as 0. Hours with a null in a present series, or without a positive efficiency,
+    are only counted (``n_skipped``).
+    """
+    key, kwh, zero = ["site", "scenario"], F.col("kwh"), F.lit(0.0)
+    classes = ("residential", "non_residential")
+    is_base = F.col("name").isin(*(f"{carrier}-{c}" for carrier in ("electricity", "mobility") for c in classes))
+    is_heat = F.col("name").isin(*(f"heat_decentral-{c}" for c in classes))
+    hours = profiles.groupBy(*key, "hour_idx").agg(
+        F.coalesce(F.sum(F.when(is_base, kwh)), zero).alias("base"), F.coalesce(F.sum(F.when(is_heat, kwh)), zero).alias("heat"),
+        F.bool_or((is_base | is_heat) & kwh.isNull()).alias("has_null"))
+    joined = hours.join(cops.select(*key, "hour_idx", F.col("value").alias("cop"), F.lit(1).alias("known")), [*key, "hour_idx"], "left")
+    counts = ~F.col("has_null") & F.coalesce(F.col("cop") > 0, F.lit(False))
+    loads = joined.select(*key, "hour_idx", "known", F.when(counts, F.col("base")).alias("base"),
+                          F.when(counts, F.col("heat") / F.col("cop")).alias("pumps")).withColumn("total", F.col("base") + F.col("pumps"))
+    first_peak = F.when(F.col("total").isNotNull(), F.struct(-F.col("total"), F.col("hour_idx")))
+    return loads.groupBy(*key).agg(
+        F.max("base").alias("base_peak_kwh"), F.max("total").alias("total_peak_kwh"),
+        F.min_by("hour_idx", first_peak).cast("int").alias("peak_hour_idx"),
+        (F.coalesce(F.sum("base"), zero) / 1000).alias("base_mwh"), (F.coalesce(F.sum("pumps"), zero) / 1000).alias("heat_pump_mwh"),
+        F.count_if(F.col("total").isNull()).alias("n_skipped"), F.count("known").alias("known")).where("known > 0").drop("known")
+
+
 def skipped_files(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Load files left out of the demand profiles, with the reason."""
     from districtflow.operators.loads import load_file_checks

@@ -325,12 +325,8 @@ def yearly_target_report(profiles: DataFrame, targets: DataFrame) -> DataFrame:
                     (_target_of_year(F.col("year")) * 1000.0).alias("target_kwh")))
 
 
-def waste_heat_coverage(profiles: DataFrame, potentials: DataFrame) -> DataFrame:
-    """How much of each scenario's central heat demand its waste heat covers, hour by hour.
-
-    ``profiles`` has the demand series, ``potentials`` the waste-heat series. Hours in which a present demand
-    series is null are only counted (``n_skipped``).
-    """
+def demand_and_potential(profiles: DataFrame, potentials: DataFrame) -> DataFrame:
+    """Central heat demand ``d`` and waste heat ``p`` of every hour; both are null where a present demand series is."""
     key = ["site", "scenario"]
     demand = profiles.filter(F.col("name").isin(*SHAPE_SERIES["heat"])).groupBy(*key, "hour_idx").agg(
         F.sum("kwh").alias("demand"), F.bool_or(F.col("kwh").isNull()).alias("skipped"))
@@ -338,13 +334,45 @@ def waste_heat_coverage(profiles: DataFrame, potentials: DataFrame) -> DataFrame
     hours = demand.join(supply, [*key, "hour_idx"], "left")
     zero = F.lit(0.0)
     wanted, offered = (F.when(~F.col("skipped"), F.greatest(zero, F.coalesce(c, zero))) for c in ("demand", "potential"))
+    return hours.select(*key, "hour_idx", "skipped", wanted.alias("d"), offered.alias("p"))
+
+
+def waste_heat_coverage(profiles: DataFrame, potentials: DataFrame) -> DataFrame:
+    """How much of each scenario's central heat demand its waste heat covers, hour by hour.
+
+    ``profiles`` has the demand series, ``potentials`` the waste-heat series. Hours in which a present demand
+    series is null are only counted (``n_skipped``).
+    """
+    key, zero = ["site", "scenario"], F.lit(0.0)
 
     def total(value):
         return F.coalesce(F.sum(value), zero) / 1000.0
 
-    sums = hours.select(*key, "skipped", wanted.alias("d"), offered.alias("p")).groupBy(*key).agg(
+    sums = demand_and_potential(profiles, potentials).groupBy(*key).agg(
         total(F.col("d")).alias("demand_mwh"), total(F.col("p")).alias("potential_mwh"),
         total(F.when(~F.col("skipped"), F.least("d", "p"))).alias("covered_mwh"),
         F.greatest(zero, F.coalesce(F.max(F.col("d") - F.col("p")), zero)).alias("residual_peak_kwh"), F.count_if("skipped").alias("n_skipped"))
     return sums.select(*key, "demand_mwh", "potential_mwh", "covered_mwh",
                        F.when(F.col("demand_mwh") != 0, F.col("covered_mwh") / F.col("demand_mwh")).alias("coverage"), "residual_peak_kwh", "n_skipped")
+
+
+def heat_storage_need(hours: DataFrame) -> DataFrame:
+    """The smallest heat store that lets waste heat cover as much demand as any store could.
+
+    ``hours`` comes from ``demand_and_potential``. The store starts the year empty and loses nothing. ``balance`` is
+    potential less demand since then. Heat is missing whenever the balance falls below all earlier values, so
+    the balance above its least value so far is what an unlimited store holds, and only as much of that is useful
+    as the balance will still fall. The largest useful content is the size needed.
+    """
+    key, zero = ["site", "scenario"], F.lit(0.0)
+    year = Window.partitionBy(*key).orderBy("hour_idx")
+    past, future = year.rowsBetween(Window.unboundedPreceding, 0), year.rowsBetween(0, Window.unboundedFollowing)
+    balances = hours.withColumn("balance", F.sum(F.coalesce(F.col("p") - F.col("d"), zero)).over(past))
+    contents = (balances.withColumn("least", F.least(zero, F.min("balance").over(past)))
+                .withColumn("useful", F.least(F.col("balance") - F.col("least"), F.col("balance") - F.min("balance").over(future))))
+    sums = contents.groupBy(*key).agg(
+        F.coalesce(F.sum("d"), zero).alias("demand"), F.coalesce(F.sum(F.least("d", "p")), zero).alias("direct"),
+        F.min("least").alias("least"), F.max("useful").alias("store"))
+    covered = F.greatest(F.col("direct"), F.col("demand") + F.col("least"))
+    return sums.select(*key, (F.col("direct") / 1000).alias("direct_mwh"), (covered / 1000).alias("covered_mwh"),
+                       F.when(F.col("demand") != 0, covered / F.col("demand")).alias("coverage"), (F.col("store") / 1000).alias("storage_mwh"))

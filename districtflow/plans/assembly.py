@@ -186,6 +186,12 @@ def air_heatpump_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(cops.join(_site_scenarios(t), ["station", "weather_file"]))
 
 
+def electrified_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak electricity load of a district whose decentral heat comes from air heat pumps, which need most power when it is cold."""
+    t = Tables(spark, data_dir)
+    return demand.electrified_peak_load(demand.demand_profiles(t.building_loads, t.building_sidecars), air_heatpump_sequences(spark, data_dir))
+
+
 def overlay_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand shares, solar heat and air heat-pump efficiencies routed into the model's sequence groups."""
     t = Tables(spark, data_dir)

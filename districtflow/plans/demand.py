@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from districtflow.operators import demand, loads as load_ops
+from districtflow.operators import benchmarks, demand, loads as load_ops
 from districtflow.sources.sinks import write_partitioned
 from districtflow.sources.tables import Tables
 
@@ -57,6 +57,12 @@ def load_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ops.delivery_history(Tables(spark, data_dir).building_loads)
 
 
+def specific_heat_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat demand per square metre against similar buildings, to find wrong floor areas or units before they distort demand."""
+    t = Tables(spark, data_dir)
+    return benchmarks.specific_heat_benchmark(t.building_loads, t.building_sidecars)
+
+
 def sidecar_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return load_ops.sidecar_pairing(t.building_loads, t.building_sidecars)

@@ -45,12 +45,22 @@ def waste_heat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.waste_heat_profiles(rescale_to_targets(spark, data_dir))
 
 
-def waste_heat_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of central heat demand that waste heat can cover, and the peak left for other plants."""
+def _demand_and_waste_heat(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Hourly demand profiles and waste-heat potentials; the loads are read once for both."""
     t = Tables(spark, data_dir)
     profiles = materialize(demand.demand_profiles(t.building_loads, t.building_sidecars))
     rescaled = ops.rescale_to_targets(t.heat_sources, materialize(ops.base_shapes(profiles)), t.heat_targets)
-    return ops.waste_heat_coverage(profiles, ops.waste_heat_profiles(rescaled))
+    return profiles, ops.waste_heat_profiles(rescaled)
+
+
+def waste_heat_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of central heat demand that waste heat can cover, and the peak left for other plants."""
+    return ops.waste_heat_coverage(*_demand_and_waste_heat(spark, data_dir))
+
+
+def heat_storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large a heat store a district needs to use its waste heat fully, and how much demand that covers."""
+    return ops.heat_storage_need(ops.demand_and_potential(*_demand_and_waste_heat(spark, data_dir)))
 
 
 def run_waste_heat_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
