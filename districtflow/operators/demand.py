@@ -1,9 +1,9 @@
 """Demand: current building load files to carrier series, hourly profiles and totals.
 
-The six simulated loads map linearly onto four carriers, so buildings are summed
-with one partial (map-side) aggregation right after the carrier expansion, and
-every later step works on the much smaller per-series hourly table. Windows are
-keyed by series, which bounds each window group at 8760 rows.
+The six simulated loads map linearly onto four carriers. Buildings are summed where
+the rows of a site's scenario lie together, and every later step works on the much
+smaller hourly table. Windows are keyed by series, which bounds each window group
+at 8760 rows.
 """
 
 from __future__ import annotations
@@ -53,14 +53,30 @@ def carrier_demand(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
 def hourly_series_stats(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Per site, scenario, series and hour: kwh (null if any term is null), non-null sum and file count.
 
-    Only complete files (all hours 0-8759) with a sidecar count.
+    ``annual_kwh`` is the year's sum of the series' non-null kwh. Only complete files (all hours 0-8759) with a sidecar count.
     """
     rows = counted_rows(loads, sidecars, require_complete=True)
-    carriers = _expand_carriers(rows, ["site", "scenario", "hour_idx"])
-    return carriers.groupBy("site", "scenario", "name", "hour_idx").agg(
-        null_if_any_null_sum(F.col("kwh")).alias("kwh"),
-        F.sum("kwh").alias("kwh_nonnull"),
+    terms = dict(_carrier_terms())
+    heat = terms.pop("heat")
+    # Heat has a series per topology. The other carriers of a building class are summed side by side, in one row.
+    cls = F.when(F.col("is_residential"), F.lit("residential")).otherwise(F.lit("non_residential"))
+    none = F.lit(None).cast("double")
+    pair = F.array(F.struct(cls.alias("series"), F.lit(False).alias("is_heat"), *(kwh.cast("double").alias(carrier) for carrier, kwh in terms.items())),
+                   F.struct(F.concat(F.lit("heat_"), F.col("topology"), F.lit("-"), cls).alias("series"), F.lit(True).alias("is_heat"),
+                            *(value.alias(carrier) for carrier, value in zip(terms, (heat.cast("double"), none, none)))))
+    key = ["site", "scenario", "series", "is_heat"]
+    sums = rows.select("site", "scenario", "hour_idx", F.inline(pair)).groupBy(*key, "hour_idx").agg(
+        *(F.struct(null_if_any_null_sum(F.col(c)).alias("kwh"), F.sum(c).alias("kwh_nonnull")).alias(c) for c in terms),
         F.count(F.lit(1)).alias("n_buildings"))
+    year = Window.partitionBy(*key)
+    sums = sums.withColumns({f"{c}_year": F.sum(f"{c}.kwh").over(year) for c in terms})
+
+    def series(name, c):
+        return F.struct(name.alias("name"), "hour_idx", F.col(f"{c}.kwh").alias("kwh"), F.col(f"{c}.kwh_nonnull").alias("kwh_nonnull"),
+                        "n_buildings", F.col(f"{c}_year").alias("annual_kwh"))
+
+    others = F.array(*(series(F.concat(F.lit(f"{c}-"), F.col("series")), c) for c in terms))
+    return sums.select("site", "scenario", F.inline(F.when(F.col("is_heat"), F.array(series(F.col("series"), next(iter(terms))))).otherwise(others)))
 
 
 def hourly_demand(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
@@ -69,19 +85,16 @@ def hourly_demand(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
         "site", "scenario", "name", F.col("hour_idx").cast("int"), "kwh", "n_buildings")
 
 
-def normalize_profiles(hourly: DataFrame) -> DataFrame:
-    """Adds ts and share = kwh / annual sum of non-null kwh of its series (null when that sum is 0 or null)."""
-    total = F.sum("kwh").over(Window.partitionBy(*SERIES_KEY))
+def normalize_profiles(stats: DataFrame) -> DataFrame:
+    """Hourly profiles with ts and share = kwh / annual sum of non-null kwh of its series (null when that sum is 0 or null)."""
     horizon = F.split(F.col("scenario"), "_").getItem(0)
-    return (hourly
-            .withColumn("ts", hour_of_year(horizon_year(horizon), F.col("hour_idx")))
-            .withColumn("share", safe_share(F.col("kwh"), total)))
+    return stats.select("site", "scenario", "name", F.col("hour_idx").cast("int"), hour_of_year(horizon_year(horizon), F.col("hour_idx")).alias("ts"),
+                        "kwh", safe_share(F.col("kwh"), F.col("annual_kwh")).alias("share"))
 
 
 def demand_profiles(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Hourly carrier profiles per site and scenario with each hour's share of the annual total."""
-    return normalize_profiles(hourly_demand(loads, sidecars)).select(
-        "site", "scenario", "name", "hour_idx", "ts", "kwh", "share")
+    return normalize_profiles(hourly_series_stats(loads, sidecars))
 
 
 def site_series_grid(totals: DataFrame) -> DataFrame:

@@ -81,8 +81,7 @@ class PackageInputs:
 def package_inputs(spark: SparkSession, data_dir: str) -> PackageInputs:
     t = Tables(spark, data_dir)
     stats = materialize(demand.hourly_series_stats(t.building_loads, t.building_sidecars))
-    hourly = stats.select("site", "scenario", "name", F.col("hour_idx").cast("int"), "kwh", "n_buildings")
-    profiles = demand.normalize_profiles(hourly).select("site", "scenario", "name", "hour_idx", "ts", "kwh", "share")
+    profiles = demand.normalize_profiles(stats)
     rescaled = materialize(wh_ops.rescale_to_targets(t.heat_sources, wh_ops.base_shapes(profiles), t.heat_targets))
     return PackageInputs(t, profiles, materialize(demand.annual_totals_from_stats(stats)), rescaled)
 

@@ -83,9 +83,7 @@ def run_demand_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     t = Tables(spark, data_dir)
     stats = demand.hourly_series_stats(t.building_loads, t.building_sidecars).cache()
     try:
-        hourly = stats.select("site", "scenario", "name", "hour_idx", "kwh", "n_buildings")
-        profiles = demand.normalize_profiles(hourly).select(
-            "site", "scenario", "name", "hour_idx", "ts", "kwh", "share")
+        profiles = demand.normalize_profiles(stats)
         totals = demand.annual_totals_from_stats(stats)
         skipped = demand.skipped_files(t.building_loads, t.building_sidecars)
         paths = {
