@@ -39,3 +39,10 @@ def test_demand_profiles_move_hours_once(tables):
     expected = {"electricity-residential": 3, "mobility-residential": 3, "cool-residential": 6, "heat_central-residential": 2, "heat_decentral-residential": 4,
                 "electricity-non_residential": 4, "mobility-non_residential": 4, "cool-non_residential": 8, "heat_central-non_residential": 8}
     assert found == {name: (8760, kwh, kwh, pytest.approx(1)) for name, kwh in expected.items()}
+
+
+def test_delivery_history_moves_rows_once(tables):
+    history = load_ops.delivery_history(tables[0])
+    assert len(exchanges(history)) == 1
+    assert {(r["building"], r["delivery_no"], r["n_rows"], r["n_added"], r["n_changed"]) for r in history.collect()} == {
+        ("a", 1, 8760, 8760, 0), ("a", 2, 8760, 0, 8760), ("b", 1, 8760, 8760, 0), ("c", 1, 8760, 8760, 0), ("d", 1, 8760, 8760, 0)}
