@@ -46,3 +46,11 @@ def test_delivery_history_moves_rows_once(tables):
     assert len(exchanges(history)) == 1
     assert {(r["building"], r["delivery_no"], r["n_rows"], r["n_added"], r["n_changed"]) for r in history.collect()} == {
         ("a", 1, 8760, 8760, 0), ("a", 2, 8760, 0, 8760), ("b", 1, 8760, 8760, 0), ("c", 1, 8760, 8760, 0), ("d", 1, 8760, 8760, 0)}
+
+
+def test_file_checks_keep_no_table_of_all_rows(tables):
+    checks = load_ops.load_file_checks(*tables)
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)", checks._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("row_pos" in key or "plug_loads" in key for key in keys)
+    assert {(r["building"], r["n_rows"], r["n_hours"], r["n_deliveries"], r["ok"]) for r in checks.collect()} == {
+        ("a", 8760, 8760, 2, True), ("b", 8760, 8760, 1, True), ("c", 8760, 8760, 1, True), ("d", 8760, 8760, 1, False)}
