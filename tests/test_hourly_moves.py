@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from districtflow.operators import demand, loads as load_ops
+from districtflow.operators import demand, loads as load_ops, waste_heat
 
 FIRST, LAST = datetime(2024, 1, 1), datetime(2024, 2, 1)
 FILES = [("2035_mean_rcp60_central", "a", "residential", FIRST, 5.0), ("2035_mean_rcp60_central", "a", "residential", LAST, 1.0),
@@ -54,3 +54,16 @@ def test_file_checks_keep_no_table_of_all_rows(tables):
     assert keys and not any("row_pos" in key or "plug_loads" in key for key in keys)
     assert {(r["building"], r["n_rows"], r["n_hours"], r["n_deliveries"], r["ok"]) for r in checks.collect()} == {
         ("a", 8760, 8760, 2, True), ("b", 8760, 8760, 1, True), ("c", 8760, 8760, 1, True), ("d", 8760, 8760, 1, False)}
+
+
+def test_levels_are_scaled_before_they_meet_the_hours(spark):
+    sources = spark.createDataFrame([(1, "s", "Halle", "60 - 90 °C", 500.0, 24.0, "Ja", [1.0] * 12), (2, "s", "RLT", None, 70.0, 4.0, "Nein", [2.0] * 12)],
+                                    "source_id long, site string, name string, temp_range string, annual_kwh double, hours_per_day double, weekend string, monthly_kw array<double>")
+    targets = spark.createDataFrame([("s", key, 1.0, 2.0, 3.0) for key in ("ht", "mt", "nt", "office")], "site string, source_key string, mwh_2025 double, mwh_2035 double, mwh_2050 double")
+    shapes = spark.range(8760).select(F.lit("s").alias("site"), F.lit("2035_mean_rcp60").alias("scenario"), F.explode(F.array(F.lit("heat"), F.lit("cool"))).alias("shape"),
+                                      F.col("id").cast("int").alias("hour_idx"), F.lit(1 / 8760).alias("share"))
+    rescaled = waste_heat.rescale_to_targets(sources, shapes, targets)
+    assert not any("hour_idx" in move for move in exchanges(rescaled))
+    found = {r["name"].split("-")[0]: (r["n"], r["n_filled"], r["total"]) for r in rescaled.groupBy("name").agg(
+        F.count("*").alias("n"), F.count("kwh").alias("n_filled"), F.sum("kwh").alias("total")).collect()}
+    assert found == {"heatpump_ht": (8760, 0, None), **{f"heatpump_{key}": (8760, 8760, pytest.approx(2000)) for key in ("mt", "nt", "office")}}
