@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from districtflow.operators import demand, loads as load_ops, waste_heat
+from districtflow.plans import package
 
 FIRST, LAST = datetime(2024, 1, 1), datetime(2024, 2, 1)
 FILES = [("2035_mean_rcp60_central", "a", "residential", FIRST, 5.0), ("2035_mean_rcp60_central", "a", "residential", LAST, 1.0),
@@ -67,3 +68,18 @@ def test_levels_are_scaled_before_they_meet_the_hours(spark):
     found = {r["name"].split("-")[0]: (r["n"], r["n_filled"], r["total"]) for r in rescaled.groupBy("name").agg(
         F.count("*").alias("n"), F.count("kwh").alias("n_filled"), F.sum("kwh").alias("total")).collect()}
     assert found == {"heatpump_ht": (8760, 0, None), **{f"heatpump_{key}": (8760, 8760, pytest.approx(2000)) for key in ("mt", "nt", "office")}}
+
+
+def test_hours_of_a_series_are_counted_where_they_are(spark):
+    series = spark.range(8760).select(F.lit("s").alias("site"), F.lit("2035_mean_rcp60").alias("scenario"), F.explode(F.array(F.lit("whole"), F.lit("short"))).alias("name"),
+                                      F.col("id").cast("int").alias("hour_idx"), F.lit(1.0).alias("value")).where("name = 'whole' OR hour_idx < 9")
+    wanted = spark.createDataFrame([("s", "2035_mean_rcp60", name) for name in ("whole", "short", "none")], "site string, scenario string, series string")
+    found = package._with_status(wanted, series)
+    assert "hour_idx" not in "".join(exchanges(found))
+    assert {(r["series"], r["n_hours"], r["status"]) for r in found.collect()} == {("whole", 8760, "complete"), ("short", 9, "gaps"), ("none", 0, "missing")}
+
+
+def test_current_rows_have_one_zero(spark):
+    rows = [("s", "f", "a", 0, zero, FIRST) for zero in (0.0, -0.0)]
+    current = load_ops.current_versions(spark.createDataFrame(rows, "site string, folder string, building string, row_pos int, emob double, delivered_at timestamp"))
+    assert [str(r["emob"]) for r in current.collect()] == ["0.0"]
