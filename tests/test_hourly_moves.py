@@ -42,6 +42,12 @@ def test_demand_profiles_move_hours_once(tables):
     assert found == {name: (8760, kwh, kwh, pytest.approx(1)) for name, kwh in expected.items()}
 
 
+def test_more_rows_get_more_tasks(tables, monkeypatch):
+    monkeypatch.setattr(load_ops, "ROWS_PER_TASK", 1000, raising=False)
+    n_tasks = re.search(r"hashpartitioning\(site#\d+, scenario#\d+, (\d+)\)", exchanges(demand.hourly_demand(*tables))[0])
+    assert int(n_tasks[1]) >= tables[0].count() / 1000
+
+
 def test_delivery_history_moves_rows_once(tables):
     history = load_ops.delivery_history(tables[0])
     assert len(exchanges(history)) == 1
