@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from districtflow.operators import demand, waste_heat as ops
-from districtflow.session import materialize
+from districtflow.session import materialize_columns
 from districtflow.sources.sinks import write_partitioned
 from districtflow.sources.tables import Tables
 
@@ -33,12 +33,12 @@ def base_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disaggregate_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.disaggregate_annual(t.heat_sources, materialize(base_shapes(spark, data_dir)))
+    return ops.disaggregate_annual(t.heat_sources, base_shapes(spark, data_dir))
 
 
 def rescale_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.rescale_to_targets(t.heat_sources, materialize(base_shapes(spark, data_dir)), t.heat_targets)
+    return ops.rescale_to_targets(t.heat_sources, base_shapes(spark, data_dir), t.heat_targets)
 
 
 def waste_heat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,12 @@ def waste_heat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _demand_and_waste_heat(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Hourly demand profiles and waste-heat potentials; the loads are read once for both."""
+    """Hourly profiles of central heat and cooling, and waste-heat potentials; the loads are read once for both."""
     t = Tables(spark, data_dir)
-    profiles = materialize(demand.demand_profiles(t.building_loads, t.building_sidecars))
-    rescaled = ops.rescale_to_targets(t.heat_sources, materialize(ops.base_shapes(profiles)), t.heat_targets)
+    # Every building has a cooling series, so every scenario stays.
+    names = [name for names in ops.SHAPE_SERIES.values() for name in names]
+    profiles = materialize_columns(demand.demand_profiles(t.building_loads, t.building_sidecars).filter(F.col("name").isin(*names)).drop("ts"))
+    rescaled = ops.rescale_to_targets(t.heat_sources, ops.base_shapes(profiles), t.heat_targets)
     return profiles, ops.waste_heat_profiles(rescaled)
 
 
