@@ -381,7 +381,9 @@ def heat_storage_need(hours: DataFrame) -> DataFrame:
     """
     key, zero = ["site", "scenario"], F.lit(0.0)
     year = Window.partitionBy(*key).orderBy("hour_idx")
-    past, future = year.rowsBetween(Window.unboundedPreceding, 0), year.rowsBetween(0, Window.unboundedFollowing)
+    past = year.rowsBetween(Window.unboundedPreceding, 0)
+    # Read backwards, what is still to come is a frame that grows; one that shrinks is searched again for every hour.
+    future = Window.partitionBy(*key).orderBy(F.desc("hour_idx")).rowsBetween(Window.unboundedPreceding, 0)
     balances = hours.withColumn("balance", F.sum(F.coalesce(F.col("p") - F.col("d"), zero)).over(past))
     contents = (balances.withColumn("least", F.least(zero, F.min("balance").over(past)))
                 .withColumn("useful", F.least(F.col("balance") - F.col("least"), F.col("balance") - F.min("balance").over(future))))

@@ -86,3 +86,9 @@ def test_jobs_on_given_tables(spark, odd):
     assert peaks and len({(r["site"], r["scenario"]) for r in peaks}) == len(peaks)
     files = demand.specific_heat_benchmark(spark, odd)
     assert files.count() == files.select("site", "folder", "building").distinct().count() == demand.sidecar_pairing(spark, odd).where("has_loads AND has_sidecar").count()
+
+
+def test_storage_searches_no_shrinking_frame(spark):
+    """The rest of the year is read backwards, so the work of a year grows with its hours, not with their square."""
+    need = heat_storage_need(spark.createDataFrame([], HOURS))
+    assert "unboundedfollowing" not in need._jdf.queryExecution().executedPlan().toString()
