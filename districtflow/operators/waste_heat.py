@@ -15,6 +15,7 @@ from districtflow.functions.tables import hour_axis
 
 from districtflow.functions.calendar import calendar_parts
 from districtflow.functions.columns import horizon_year, hour_of_year, null_if_any_null_sum
+from districtflow.session import materialize_columns
 
 # Surveyed temperature ranges of each level; every other value (null included) is NT.
 HT_RANGES = [">=110 °C", "90 - 110 °C"]
@@ -275,9 +276,10 @@ def _level_coefficients(sources: DataFrame, cells: DataFrame) -> DataFrame:
 
 def level_hours(sources: DataFrame, shapes: DataFrame) -> DataFrame:
     """Hourly sum of each level's sources per site and scenario, without expanding sources or classes."""
-    hours = _shape_hours(shapes)
-    applied = hours.join(_level_coefficients(sources, _cells(hours)), ["site", "scenario", "shape", *CELL], "inner")
-    level_kwh = F.when(~F.col("missing"), F.col("v") * F.col("coef") + F.col("const"))
+    cells = _cells(shapes)
+    applied = cells.select("site", "scenario", "shape", *CELL, "hours").join(
+        _level_coefficients(sources, cells.drop("hours")), ["site", "scenario", "shape", *CELL], "inner").select("*", F.inline("hours"))
+    level_kwh = F.when(~F.col("missing"), F.coalesce("share", F.lit(0.0)) * F.col("coef") + F.col("const"))
     return applied.select("site", "scenario", "level", "hour_idx", level_kwh.alias("level_kwh"))
 
 
@@ -296,11 +298,11 @@ def rescale_to_targets(sources: DataFrame, shapes: DataFrame, targets: DataFrame
     """Four potential series per site, scenario and hour: each level's hourly source sum scaled to its
     annual target (MWh x 1000), and office as the cool shape x its target.
 
-    An annual sum follows from the cells, so levels are scaled before they meet the hours, and every hour of a
-    shape moves once for all of its levels.
+    An annual sum follows from the cells, so levels are scaled before they meet the hours. A cell's hours stay in one
+    row until then; these rows are written once, so that the shapes are computed once.
     """
-    hours = _shape_hours(shapes)
-    cells = _cells(hours)
+    packed = materialize_columns(_cells(shapes))
+    cells = packed.drop("hours")
     of_level = Window.partitionBy("site", "scenario", "level")
     total = F.sum(F.col("cv") * F.col("coef") + F.col("cn") * F.col("const")).over(of_level)
     complete = ~F.max("missing").over(of_level) & (total != 0)
@@ -318,9 +320,11 @@ def rescale_to_targets(sources: DataFrame, shapes: DataFrame, targets: DataFrame
     def series(level, share):
         return F.struct(potential_name(F.lit(level)).alias("name"), "hour_idx", (share * F.col(f"{level}.coef") + F.col(f"{level}.const")).alias("kwh"))
 
-    heat, cool = F.array(series("HT", F.col("v")), series("MT", F.col("v"))), F.array(series("NT", F.col("v")), series("OFFICE", F.col("share")))
-    return hours.join(scaled, ["site", "scenario", "shape", *CELL], "left").select(
-        "site", "scenario", F.inline(F.when(F.col("shape") == "heat", heat).otherwise(cool)))
+    v = F.coalesce("share", F.lit(0.0))
+    heat, cool = F.array(series("HT", v), series("MT", v)), F.array(series("NT", v), series("OFFICE", F.col("share")))
+    hours = packed.join(scaled, ["site", "scenario", "shape", *CELL], "left").select(
+        "site", "scenario", "shape", *LEVEL_TARGET_KEYS, F.inline("hours"))
+    return hours.select("site", "scenario", F.inline(F.when(F.col("shape") == "heat", heat).otherwise(cool)))
 
 
 def waste_heat_profiles(rescaled: DataFrame) -> DataFrame:
