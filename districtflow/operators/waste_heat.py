@@ -51,8 +51,8 @@ SHAPE_SERIES = {
 LEVEL_TARGET_KEYS = {"HT": "ht", "MT": "mt", "NT": "nt", "OFFICE": "office"}
 POTENTIAL_SUFFIX = "-low_temperature_potential"
 
-#: Parts into which the sources of one operating class are dealt.
-SOURCE_SLICES = 16
+#: Sources of a site that share one copy of its shapes' hours.
+SOURCES_PER_SLICE = 64
 
 
 def potential_name(level: Column) -> Column:
@@ -180,50 +180,33 @@ def _source_classes(sources: DataFrame) -> DataFrame:
         month_weight_array(F.col("monthly_kw")).alias("weights"))
 
 
-def class_hour_fractions(sources: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Fraction of a month's energy that falls in each hour, per site, scenario and operating class.
-
-    In each month the basis is shape x availability if its month sum is non-zero,
-    else the shape if that sum is non-zero, else one per hour. Month sums are one
-    grouped aggregate over (shape hours x classes of the site), which is small
-    whatever the number of sources.
-    """
-    classes = _source_classes(sources).select("site", *CLASS_KEY).distinct()
-    year = _scenario_year(F.col("scenario"))
-    cal = calendar_parts(year, F.col("hour_idx"))
-    shaped = shapes.select("site", "scenario", "shape", "hour_idx",
-                           F.coalesce(F.col("share"), F.lit(0.0)).alias("v"),
-                           cal["month"].alias("month"), cal["hour"].alias("hour"), cal["weekday"].alias("weekday"))
-    inside = ((F.col("hour") >= F.col("start_hour")) & (F.col("hour") < F.col("end_hour"))
-              & ~(F.col("weekday_only") & (F.col("weekday") >= 5)) & F.col("active"))
-    rows = (shaped.join(classes, ["site", "shape"], "inner")
-            .withColumn("b1", F.when(inside, F.col("v")).otherwise(F.lit(0.0))))
-    # Month sums as a window: one group is at most 744 hours of one class.
-    month = Window.partitionBy("site", "scenario", *CLASS_KEY, "month")
-    s1, s2, n = F.sum("b1").over(month), F.sum("v").over(month), F.count(F.lit(1)).over(month)
-    fraction = (F.when(s1 != 0, F.col("b1") / s1)
-                .when(s2 != 0, F.col("v") / s2)
-                .otherwise(F.lit(1.0) / n))
-    return rows.select("site", "scenario", *CLASS_KEY, "month", "hour_idx", fraction.alias("fraction"))
-
-
 def disaggregate_annual(sources: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each source's annual kWh spread over the hours of each month, conserving energy.
 
-    kwh = annual_kwh x month weight x the hour's fraction of its month for the
-    source's operating class; NT sources follow the cool shape, others heat.
+    kwh = annual_kwh x month weight x the hour's share of its month's basis, which is shape x availability if its
+    sum is non-zero, else the shape if that sum is non-zero, else one per hour. NT sources follow the cool shape,
+    others heat.
     """
-    # A class's month is one row with at most 744 hours. It meets its sources month by month and in slices, so a site
-    # whose sources are all of one class is spread over many tasks; hours are expanded after that.
-    months = class_hour_fractions(sources, shapes).groupBy("site", "scenario", *CLASS_KEY, "month").agg(
-        F.collect_list(F.struct("hour_idx", "fraction")).alias("hours"))
-    months = months.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_SLICES - 1))))
-    src = _source_classes(sources).select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"),
-                                          F.pmod(F.xxhash64("source_id"), F.lit(SOURCE_SLICES)).cast("int").alias("slice"))
-    month_kwh = F.col("annual_kwh") * F.get(F.col("weights"), F.col("month") - 1)
-    spread = src.withColumn("month_kwh", month_kwh).join(months, ["site", *CLASS_KEY, "month", "slice"]).select(
-        "site", "scenario", "source_id", "month_kwh", F.inline("hours"))
-    return spread.select("site", "scenario", "source_id", "hour_idx", (F.col("month_kwh") * F.col("fraction")).alias("kwh"))
+    # A month of a shape is one row with at most 744 hours. It meets the site's sources in slices, so that a site with
+    # very many sources is spread over many tasks and others copy no hours; hours are expanded after that.
+    src = _source_classes(sources).withColumn("n_slices", F.ceil(F.count("*").over(Window.partitionBy("site", "shape")) / SOURCES_PER_SLICE).cast("int"))
+    slices = src.select("site", "shape", "n_slices").distinct().select(
+        "site", "shape", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"))
+    months = _shape_hours(shapes).groupBy("site", "scenario", "shape", "month").agg(
+        F.sum("v").alias("s2"), F.collect_list(F.struct("hour_idx", "hour", "weekend", "v")).alias("hours"))
+
+    def basis(hour, weekend, v):
+        inside = (hour >= F.col("start_hour")) & (hour < F.col("end_hour")) & ~(F.col("weekday_only") & weekend) & F.col("active")
+        return F.when(inside, v).otherwise(F.lit(0.0))
+
+    of_month = src.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"), F.pmod(F.xxhash64("source_id"), "n_slices").cast("int").alias("slice"))
+    spread = of_month.join(months.join(slices, ["site", "shape"]), ["site", "shape", "month", "slice"]).select(
+        "site", "scenario", "source_id", "start_hour", "end_hour", "weekday_only", "active", "s2", F.size("hours").alias("n"),
+        (F.col("annual_kwh") * F.get(F.col("weights"), F.col("month") - 1)).alias("month_kwh"),
+        F.aggregate("hours", F.lit(0.0), lambda total, h: total + basis(h["hour"], h["weekend"], h["v"])).alias("s1"), F.inline("hours"))
+    fraction = (F.when(F.col("s1") != 0, basis(F.col("hour"), F.col("weekend"), F.col("v")) / F.col("s1"))
+                .when(F.col("s2") != 0, F.col("v") / F.col("s2")).otherwise(F.lit(1.0) / F.col("n")))
+    return spread.select("site", "scenario", "source_id", "hour_idx", (F.col("month_kwh") * fraction).alias("kwh"))
 
 
 # Hours of a month with the same availability in every operating class: an hour of day, on weekdays or at weekends.
@@ -237,8 +220,10 @@ def _shape_hours(shapes: DataFrame) -> DataFrame:
                          cal["month"].alias("month"), cal["hour"].alias("hour"), (cal["weekday"] >= 5).alias("weekend"))
 
 
-def _cells(hours: DataFrame) -> DataFrame:
-    return hours.groupBy("site", "scenario", "shape", *CELL).agg(F.sum("v").alias("cv"), F.count(F.lit(1)).alias("cn"))
+def _cells(shapes: DataFrame) -> DataFrame:
+    """One row per shape and cell: the sum ``cv`` and number ``cn`` of its hours, and the ``hours`` themselves."""
+    return _shape_hours(shapes).groupBy("site", "scenario", "shape", *CELL).agg(
+        F.sum("v").alias("cv"), F.count(F.lit(1)).alias("cn"), F.collect_list(F.struct("hour_idx", "share")).alias("hours"))
 
 
 def _level_coefficients(sources: DataFrame, cells: DataFrame) -> DataFrame:

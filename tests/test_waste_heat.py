@@ -121,3 +121,30 @@ def test_spread_example_from_zero_months(spark):
     spread = wh.disaggregate_annual(sources, shapes).toPandas().set_index("hour_idx").kwh.sort_index()
     assert len(spread) == 8760 and math.isclose(spread.sum(), 8928)
     assert spread[:744].to_list() == pytest.approx([1.0] * 744) and spread[744] == pytest.approx(744 / 672)
+
+
+def _even_shapes(spark):
+    return spark.range(8760).select(F.lit("s").alias("site"), F.lit("2035_mean_rcp60").alias("scenario"), F.explode(F.array(F.lit("heat"), F.lit("cool"))).alias("shape"),
+                                    F.col("id").cast("int").alias("hour_idx"), F.lit(1 / 8760).alias("share"))
+
+
+def test_hours_are_copied_once_per_slice_of_sources(spark, monkeypatch):
+    """Two sources need one copy of the hours; with a copy for each, the result is the same."""
+    sources = spark.createDataFrame([(i, "s", "Halle", "60 - 90 °C", 12.0 * i, 24.0, "Nein", [1.0] * 12) for i in (1, 2)],
+                                    "source_id long, site string, name string, temp_range string, annual_kwh double, hours_per_day double, weekend string, monthly_kw array<double>")
+
+    def totals():
+        spread = wh.disaggregate_annual(sources, _even_shapes(spark)).groupBy("source_id").agg(F.count("kwh").alias("n"), F.sum("kwh").alias("kwh"))
+        return {r["source_id"]: (r["n"], pytest.approx(r["kwh"])) for r in spread.collect()}
+
+    expected = {1: (8760, 12.0), 2: (8760, 24.0)}
+    assert totals() == expected
+    monkeypatch.setattr(wh, "SOURCES_PER_SLICE", 1)
+    assert totals() == expected
+
+
+def test_rescaling_reads_written_shapes(spark, sf0001):
+    """The load files are not read again for the hours of shapes that were already computed."""
+    files = plans.rescale_to_targets(spark, sf0001).inputFiles()
+    assert files and not any("building_loads" in file for file in files)
+    assert any("/hours-" in file for file in files)
