@@ -203,7 +203,8 @@ def disaggregate_annual(sources: DataFrame, shapes: DataFrame) -> DataFrame:
     spread = of_month.join(months.join(slices, ["site", "shape"]), ["site", "shape", "month", "slice"]).select(
         "site", "scenario", "source_id", "start_hour", "end_hour", "weekday_only", "active", "s2", F.size("hours").alias("n"),
         (F.col("annual_kwh") * F.get(F.col("weights"), F.col("month") - 1)).alias("month_kwh"),
-        F.aggregate("hours", F.lit(0.0), lambda total, h: total + basis(h["hour"], h["weekend"], h["v"])).alias("s1"), F.inline("hours"))
+        F.aggregate("hours", F.lit(0.0), lambda total, h: total + basis(h["hour"], h["weekend"], h["v"])).alias("s1"), "hours")
+    spread = spread.select("*", F.inline("hours"))  # a step of its own, so that the sum is taken once a month, not for every hour
     fraction = (F.when(F.col("s1") != 0, basis(F.col("hour"), F.col("weekend"), F.col("v")) / F.col("s1"))
                 .when(F.col("s2") != 0, F.col("v") / F.col("s2")).otherwise(F.lit(1.0) / F.col("n")))
     return spread.select("site", "scenario", "source_id", "hour_idx", (F.col("month_kwh") * fraction).alias("kwh"))
