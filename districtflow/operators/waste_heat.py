@@ -221,52 +221,61 @@ def _shape_hours(shapes: DataFrame) -> DataFrame:
                          cal["month"].alias("month"), cal["hour"].alias("hour"), (cal["weekday"] >= 5).alias("weekend"))
 
 
-def _cells(shapes: DataFrame) -> DataFrame:
-    """One row per shape and cell: the sum ``cv`` and number ``cn`` of its hours, and the ``hours`` themselves."""
-    return _shape_hours(shapes).groupBy("site", "scenario", "shape", *CELL).agg(
+def _months(shapes: DataFrame) -> DataFrame:
+    """One row per shape and month: its sum ``s2``, its ``n`` hours, and ``cells`` with the sum ``cv`` and the hours of each cell."""
+    cells = _shape_hours(shapes).groupBy("site", "scenario", "shape", *CELL).agg(
         F.sum("v").alias("cv"), F.count(F.lit(1)).alias("cn"), F.collect_list(F.struct("hour_idx", "share")).alias("hours"))
+    return cells.groupBy("site", "scenario", "shape", "month").agg(
+        F.sum("cv").alias("s2"), F.sum("cn").alias("n"), F.collect_list(F.struct("hour", "weekend", "cv", "hours")).alias("cells"))
 
 
-def _level_coefficients(sources: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per level and cell ``coef`` and ``const``, which make an hour's kWh ``v x coef + const``.
+def _level_months(sources: DataFrame) -> DataFrame:
+    """Per site, level and month: the energy ``month_kwh``, null if that of a source is, and the operating ``classes`` with theirs."""
+    monthly = _source_classes(sources).select("site", "level", *CLASS_KEY, "annual_kwh", F.posexplode("weights").alias("pos", "w"))
+    classes = monthly.groupBy("site", "level", *CLASS_KEY, (F.col("pos") + 1).alias("month")).agg(
+        null_if_any_null_sum(F.col("annual_kwh") * F.col("w")).alias("kwh"))
+    return classes.groupBy("site", "shape", "level", "month").agg(
+        null_if_any_null_sum(F.col("kwh")).alias("month_kwh"),
+        F.collect_list(F.struct("start_hour", "end_hour", "weekday_only", "active", "kwh")).alias("classes"))
 
-    The spread is linear and a class's availability depends only on the hour of
-    day and the weekend flag, so the two coefficients sum over the level's
-    operating classes (month energy over the basis sum of the class's tier).
-    They are computed on 48 cells per month instead of 8760 hours per class. A
-    month is ``missing`` for a level as soon as one of its classes has null month energy.
+
+def _inside(k: Column, cell: Column) -> Column:
+    """Whether an operating class works in a cell."""
+    return (cell["hour"] >= k["start_hour"]) & (cell["hour"] < k["end_hour"]) & ~(k["weekday_only"] & cell["weekend"]) & k["active"]
+
+
+def _with_basis(classes: Column) -> Column:
+    """A month's operating classes with ``s1``, the shape's sum over the cells in which they work."""
+    def basis(k):
+        return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + F.when(_inside(k, cell), cell["cv"]).otherwise(F.lit(0.0)))
+
+    return F.transform(classes, lambda k: F.struct(*(k[c].alias(c) for c in ("start_hour", "end_hour", "weekday_only", "active", "kwh")), basis(k).alias("s1")))
+
+
+def _line(classes: Column, cell: Column) -> tuple[Column, Column]:
+    """``coef`` and ``const`` of a cell, which make a level's kWh of an hour ``v x coef + const``.
+
+    The spread is linear and a class's availability depends only on the hour of day and the weekend flag, so the
+    coefficients sum over the level's classes: month energy over the basis sum of the class's tier.
     """
-    src = _source_classes(sources)
-    monthly = src.select("site", "level", *CLASS_KEY, "annual_kwh",
-                         F.posexplode(F.col("weights")).alias("pos", "w"))
-    energy = monthly.groupBy("site", "level", *CLASS_KEY, (F.col("pos") + 1).alias("month")).agg(
-        null_if_any_null_sum(F.col("annual_kwh") * F.col("w")).alias("month_kwh"))
-
-    inside = ((F.col("hour") >= F.col("start_hour")) & (F.col("hour") < F.col("end_hour"))
-              & ~(F.col("weekday_only") & F.col("weekend")) & F.col("active"))
-    per_class = cells.join(energy, ["site", "shape", "month"], "inner")
-    month_of_class = Window.partitionBy("site", "scenario", "level", *CLASS_KEY, "month")
-    s1 = F.sum(F.when(inside, F.col("cv")).otherwise(F.lit(0.0))).over(month_of_class)
-    s2 = F.sum("cv").over(month_of_class)
-    n = F.sum("cn").over(month_of_class)
-    kwh = F.col("month_kwh")
-    coef_part = (F.when(s1 != 0, F.when(inside, kwh / s1).otherwise(F.lit(0.0)))
-                 .when(s2 != 0, kwh / s2).otherwise(F.lit(0.0)))
-    const_part = F.when((s1 == 0) & (s2 == 0), kwh / n).otherwise(F.lit(0.0))
-    parts = per_class.select("site", "scenario", "shape", "level", *CELL, "cv", "cn", coef_part.alias("coef_part"),
-                             const_part.alias("const_part"), kwh.isNull().alias("kwh_missing"))
-    return parts.groupBy("site", "scenario", "shape", "level", *CELL).agg(
-        F.sum("coef_part").alias("coef"), F.sum("const_part").alias("const"),
-        F.max("kwh_missing").alias("missing"), F.first("cv").alias("cv"), F.first("cn").alias("cn"))
+    s2, zero = F.col("s2"), F.lit(0.0)
+    coef = F.aggregate(classes, zero, lambda total, k: total + F.when(k["s1"] != 0, F.when(_inside(k, cell), k["kwh"] / k["s1"]).otherwise(zero))
+                       .when(s2 != 0, k["kwh"] / s2).otherwise(zero))
+    const = F.aggregate(classes, zero, lambda total, k: total + F.when((k["s1"] == 0) & (s2 == 0), k["kwh"] / F.col("n")).otherwise(zero))
+    return coef, const
 
 
 def level_hours(sources: DataFrame, shapes: DataFrame) -> DataFrame:
     """Hourly sum of each level's sources per site and scenario, without expanding sources or classes."""
-    cells = _cells(shapes)
-    applied = cells.select("site", "scenario", "shape", *CELL, "hours").join(
-        _level_coefficients(sources, cells.drop("hours")), ["site", "scenario", "shape", *CELL], "inner").select("*", F.inline("hours"))
-    level_kwh = F.when(~F.col("missing"), F.coalesce("share", F.lit(0.0)) * F.col("coef") + F.col("const"))
-    return applied.select("site", "scenario", "level", "hour_idx", level_kwh.alias("level_kwh"))
+    months = _months(shapes).join(_level_months(sources), ["site", "shape", "month"]).withColumn("classes", _with_basis(F.col("classes")))
+
+    def applied(cell):
+        coef, const = _line(F.col("classes"), cell)
+        return F.struct(coef.alias("coef"), const.alias("const"), cell["hours"].alias("hours"))
+
+    cells = months.select("site", "scenario", "level", "month_kwh", F.inline(F.transform("cells", applied)))
+    level_kwh = F.when(F.col("month_kwh").isNotNull(), F.coalesce("share", F.lit(0.0)) * F.col("coef") + F.col("const"))
+    return cells.select("*", F.inline("hours")).select("site", "scenario", "level", "hour_idx", level_kwh.alias("level_kwh"))
 
 
 def _targets(targets: DataFrame) -> DataFrame:
@@ -280,37 +289,54 @@ def _target_of_year(year: Column) -> Column:
             .when(year == 2050, F.col("mwh_2050")))
 
 
+def _site_levels(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per site: the months of its ``levels`` with their targets over the level's annual sum, and the ``office`` target.
+
+    A level without a sum other than 0 is left out, and so is one with a null in any month.
+    """
+    of_level = Window.partitionBy("site", "level")
+    source_key = F.create_map(*[F.lit(x) for pair in LEVEL_TARGET_KEYS.items() for x in pair])[F.col("level")]
+    wanted = _targets(targets).select("site", "source_key", F.struct("mwh_2025", "mwh_2035", "mwh_2050").alias("target"))
+    levels = (_level_months(sources).withColumns({"total": F.sum("month_kwh").over(of_level), "missing": F.max(F.col("month_kwh").isNull()).over(of_level)})
+              .filter(~F.col("missing") & (F.col("total") != 0)).withColumn("source_key", source_key).join(wanted, ["site", "source_key"], "left"))
+    office = wanted.filter(F.col("source_key") == LEVEL_TARGET_KEYS["OFFICE"]).select("site", F.col("target").alias("office"))
+    return levels.groupBy("site").agg(F.collect_list(F.struct("level", "month", "classes", "total", "target")).alias("levels")).join(office, "site", "full_outer")
+
+
 def rescale_to_targets(sources: DataFrame, shapes: DataFrame, targets: DataFrame) -> DataFrame:
     """Four potential series per site, scenario and hour: each level's hourly source sum scaled to its
     annual target (MWh x 1000), and office as the cool shape x its target.
 
-    An annual sum follows from the cells, so levels are scaled before they meet the hours. A cell's hours stay in one
-    row until then; these rows are written once, so that the shapes are computed once.
+    The spread keeps a level's energy, so its annual sum is known before it meets the hours. A month's hours are one row,
+    written once; it meets all that is known of its site in one small row, and its hours are expanded last.
     """
-    packed = materialize_columns(_cells(shapes))
-    cells = packed.drop("hours")
-    of_level = Window.partitionBy("site", "scenario", "level")
-    total = F.sum(F.col("cv") * F.col("coef") + F.col("cn") * F.col("const")).over(of_level)
-    complete = ~F.max("missing").over(of_level) & (total != 0)
-    levels = _level_coefficients(sources, cells).select(
-        "site", "scenario", "shape", *CELL, "level", *(F.when(complete, F.col(c) / total).alias(c) for c in ("coef", "const")))
-    office = cells.select("site", "scenario", "shape", *CELL, F.inline(F.when(F.col("shape") == "cool", F.array(
-        F.struct(F.lit("OFFICE").alias("level"), F.lit(1.0).alias("coef"), F.lit(0.0).alias("const"))))))
-    source_key = F.create_map(*[F.lit(x) for pair in LEVEL_TARGET_KEYS.items() for x in pair])[F.col("level")]
-    target_kwh = _target_of_year(_scenario_year(F.col("scenario"))) * 1000.0
-    scaled = levels.unionByName(office).withColumn("source_key", source_key).join(_targets(targets), ["site", "source_key"], "left").groupBy(
-        "site", "scenario", "shape", *CELL).agg(*(
-            F.max(F.when(F.col("level") == level, F.struct((F.col("coef") * target_kwh).alias("coef"), (F.col("const") * target_kwh).alias("const")))).alias(level)
-            for level in LEVEL_TARGET_KEYS))
+    months = materialize_columns(_months(shapes)).join(_site_levels(sources, targets), "site", "left")
+    year, is_heat = _scenario_year(F.col("scenario")), F.col("shape") == "heat"
 
-    def series(level, share):
-        return F.struct(potential_name(F.lit(level)).alias("name"), "hour_idx", (share * F.col(f"{level}.coef") + F.col(f"{level}.const")).alias("kwh"))
+    def target_kwh(target):
+        return F.when(year == 2025, target["mwh_2025"]).when(year == 2035, target["mwh_2035"]).when(year == 2050, target["mwh_2050"]) * 1000.0
 
+    def month_of(level):
+        return F.get(F.filter("levels", lambda x: (x["level"] == level) & (x["month"] == F.col("month"))), 0)
+
+    # The heat shape has the levels HT and MT, the cool shape NT and office.
+    found = months.select("*", month_of(F.when(is_heat, F.lit("HT")).otherwise(F.lit("NT"))).alias("a"), F.when(is_heat, month_of(F.lit("MT"))).alias("b"))
+    ready = found.select("site", "scenario", "shape", "s2", "n", "cells", target_kwh(F.col("office")).alias("office"), *(
+        x for c in ("a", "b") for x in (_with_basis(F.col(f"{c}.classes")).alias(f"{c}_classes"), (target_kwh(F.col(f"{c}.target")) / F.col(f"{c}.total")).alias(f"{c}_scale"))))
+
+    def applied(cell):
+        lines = [(name, part * F.col(f"{c}_scale")) for c in ("a", "b") for name, part in zip((f"{c}_coef", f"{c}_const"), _line(F.col(f"{c}_classes"), cell))]
+        return F.struct(*(part.alias(name) for name, part in lines), cell["hours"].alias("hours"))
+
+    hours = ready.select("site", "scenario", "shape", "office", F.inline(F.transform("cells", applied))).select("*", F.inline("hours"))
     v = F.coalesce("share", F.lit(0.0))
-    heat, cool = F.array(series("HT", v), series("MT", v)), F.array(series("NT", v), series("OFFICE", F.col("share")))
-    hours = packed.join(scaled, ["site", "scenario", "shape", *CELL], "left").select(
-        "site", "scenario", "shape", *LEVEL_TARGET_KEYS, F.inline("hours"))
-    return hours.select("site", "scenario", F.inline(F.when(F.col("shape") == "heat", heat).otherwise(cool)))
+    first, second = (v * F.col(f"{c}_coef") + F.col(f"{c}_const") for c in ("a", "b"))
+
+    def series(level, kwh):
+        return F.struct(potential_name(F.lit(level)).alias("name"), "hour_idx", kwh.alias("kwh"))
+
+    return hours.select("site", "scenario", F.inline(F.when(F.col("shape") == "heat", F.array(series("HT", first), series("MT", second)))
+                                                     .otherwise(F.array(series("NT", first), series("OFFICE", F.col("share") * F.col("office"))))))
 
 
 def waste_heat_profiles(rescaled: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ def test_levels_are_scaled_before_they_meet_the_hours(spark):
                                       F.col("id").cast("int").alias("hour_idx"), F.lit(1 / 8760).alias("share"))
     rescaled = waste_heat.rescale_to_targets(sources, shapes, targets)
     assert not any("hour_idx" in move for move in exchanges(rescaled))
+    assert not any("scenario" in move for move in exchanges(rescaled))  # a month's hours stay in their row
     found = {r["name"].split("-")[0]: (r["n"], r["n_filled"], r["total"]) for r in rescaled.groupBy("name").agg(
         F.count("*").alias("n"), F.count("kwh").alias("n_filled"), F.sum("kwh").alias("total")).collect()}
     assert found == {"heatpump_ht": (8760, 0, None), **{f"heatpump_{key}": (8760, 8760, pytest.approx(2000)) for key in ("mt", "nt", "office")}}
