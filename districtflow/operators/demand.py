@@ -126,9 +126,9 @@ def annual_demand_totals(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Annual kWh per site, scenario and '{series}-demand', zero for series seen only elsewhere in the site.
 
     Carrier rows are summed straight to one row per series (a map-side partial
-    aggregate), never through the hourly table.
+    aggregate), never through the hourly table, so a site's files need not meet.
     """
-    rows = counted_rows(loads, sidecars, require_complete=True)
+    rows = counted_rows(loads, sidecars, require_complete=True, together=tuple(FILE_KEY))
     carriers = _expand_carriers(rows, ["site", "scenario"])
     return site_series_grid(carriers.groupBy(*SERIES_KEY).agg(F.sum("kwh").alias("amount")))
 

@@ -90,3 +90,12 @@ def test_current_rows_have_one_zero(spark):
     rows = [("s", "f", "a", 0, zero, FIRST) for zero in (0.0, -0.0)]
     current = load_ops.current_versions(spark.createDataFrame(rows, "site string, folder string, building string, row_pos int, emob double, delivered_at timestamp"))
     assert [str(r["emob"]) for r in current.collect()] == ["0.0"]
+
+
+def test_annual_totals_need_no_site_in_one_task(tables):
+    """Files are summed where each of them lies, however many a site and scenario have."""
+    totals = demand.annual_demand_totals(*tables)
+    moves = [m for m in exchanges(totals) if "REPARTITION" in m]
+    assert len(moves) == 1 and re.search(r"hashpartitioning\(site#\d+, folder#\d+, building#\d+, ", moves[0])
+    amounts = {r["name"]: r["amount"] for r in totals.collect()}
+    assert amounts["electricity-residential-demand"] == 3 * 8760 and amounts["heat_central-non_residential-demand"] == 8 * 8760
