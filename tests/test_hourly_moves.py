@@ -48,6 +48,11 @@ def test_more_rows_get_more_tasks(tables, monkeypatch):
     assert int(n_tasks[1]) >= tables[0].count() / 1000
 
 
+def test_a_task_sorts_a_tenth_of_a_million_rows(spark):
+    """The sorts and sums of one task fit into memory side by side with those of the others."""
+    assert load_ops._n_tasks(spark.range(10_000_000)) >= 100
+
+
 def test_delivery_history_moves_rows_once(tables):
     history = load_ops.delivery_history(tables[0])
     assert len(exchanges(history)) == 1
