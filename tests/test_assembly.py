@@ -51,6 +51,18 @@ def test_overlay_sequences_filters_and_priorities(spark):
     assert out == {("2035_a", "pv_roof-profile", 0): 0.125, ("2035_a", "pv_roof-profile", 1): 0.25, ("2050_b", "pv_roof-profile", 0): 0.75}
 
 
+def test_series_without_rivals_are_routed_where_they_are(spark):
+    """A route without a name takes every series of its source under its own name, and no hour has to move."""
+    series = parameter_table(spark, [("r1", "2035_a", "demand", "cool", 0, 0.5), ("r1", "2035_a", "demand", "heat", 0, 0.25), ("r1", "2035_a", "pv", "roof", 0, 0.75)],
+                             "site string, scenario string, source string, name string, hour_idx int, value double").withColumn("ts", F.lit(None).cast("timestamp_ntz"))
+    routes = parameter_table(spark, [("demand", None, "demands", None, None, 1), ("pv", "roof", "volatile", "pv_roof-profile", None, 1)],
+                             "source string, name string, sequence_group string, column string, scenario_filter string, priority int")
+    routed = ops.overlay_sequences(series, routes)
+    assert "Exchange hashpartitioning(site" not in routed._jdf.queryExecution().executedPlan().toString()
+    assert {(r["sequence_group"], r["column"]): r["value"] for r in routed.collect()} == {
+        ("demands", "cool"): 0.5, ("demands", "heat"): 0.25, ("volatile", "pv_roof-profile"): 0.75}
+
+
 def test_package_parameters_carry_all_demand(spark, sf0001):
     elements = plans.package_elements(spark, sf0001).toPandas()
     assert not elements.duplicated(["site", "scenario", "name", "attribute"]).any() and elements.value.notna().all()
