@@ -81,6 +81,11 @@ def test_heat_pump_sequences_have_ten_series_of_a_year(spark, sf0001):
     assert all(r["n"] == 0 for r in canal if r["site"] not in gauges)
 
 
+def test_sites_meet_the_year_of_their_gauge_as_one_row(spark, sf0001):
+    plan = plans.heatpump_sequences(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(site" not in "\n".join(line for line in plan.splitlines() if "hour_idx" in line)
+
+
 def test_volatile_sequences_use_dated_files_of_the_first_station(spark):
     stock_rows = spark.createDataFrame([("s", "w2"), ("s", "w1")], "site string, station string")
     weather_rows = spark.createDataFrame([(s, f) for s in ("w1", "w2") for f in ("try_mean_rcp85.p2.csv", "try_ref.csv", "try_a.b.p1.csv", "try_low.p1.csv")],
