@@ -17,6 +17,8 @@ COST_YEARS = [2025, 2035, 2050]
 ALL = "ALL"
 KEY = ["site", "scenario"]
 WEATHER_PERIODS = {"p1": "statusquo", "p2": "2035", "p3": "2050"}
+#: Dated weather files, with their climate and period.
+WEATHER_NAME = r"^try_([^.]+)\.(p[123])\.csv$"
 TURBINE = "T100-A"
 POTENTIALS = [f"heatpump_{key}{wh_ops.POTENTIAL_SUFFIX}" for key in ("ht", "mt", "nt", "office")]
 EFFICIENCIES = [component + hp_ops.COP_SUFFIX for component in hp_ops.COMPONENTS]
@@ -125,14 +127,22 @@ def package_elements(spark: SparkSession, data_dir: str, inputs: PackageInputs |
     return ops.winning_parameters(stacked)
 
 
-def _site_scenarios(t: Tables) -> DataFrame:
-    """Site, station, weather file and scenario of every dated weather file; a site with several stations takes the first."""
-    stations = t.building_stock.groupBy("site").agg(F.min("station").alias("station"))
-    pattern = r"^try_([^.]+)\.(p[123])\.csv$"
-    period = F.regexp_extract("weather_file", pattern, 2)
+def _site_stations(t: Tables) -> DataFrame:
+    """The weather station of every site; a site with several takes the first."""
+    return t.building_stock.groupBy("site").agg(F.min("station").alias("station"))
+
+
+def _weather_scenario(weather_file: str = "weather_file") -> Column:
+    """The scenario that a dated weather file stands for."""
+    period = F.regexp_extract(weather_file, WEATHER_NAME, 2)
     horizon = F.create_map(*[F.lit(x) for pair in WEATHER_PERIODS.items() for x in pair])[period]
-    files = t.weather_hours.filter(F.col("weather_file").rlike(pattern)).select("station", "weather_file").distinct()
-    return stations.join(files.withColumn("scenario", F.concat_ws("_", horizon, F.regexp_extract("weather_file", pattern, 1))), "station")
+    return F.concat_ws("_", horizon, F.regexp_extract(weather_file, WEATHER_NAME, 1))
+
+
+def _site_scenarios(t: Tables) -> DataFrame:
+    """Site, station, weather file and scenario of every dated weather file."""
+    files = t.weather_hours.filter(F.col("weather_file").rlike(WEATHER_NAME)).select("station", "weather_file").distinct()
+    return _site_stations(t).join(files.withColumn("scenario", _weather_scenario()), "station")
 
 
 def _series(df: DataFrame, year: Column | None = None) -> DataFrame:
@@ -144,12 +154,14 @@ def volatile_sequences(spark: SparkSession, data_dir: str, turbine: str = TURBIN
     """Hourly PV, wind and solar-heat profiles per site and scenario, from the site's weather station."""
     t = Tables(spark, data_dir)
     files = _site_scenarios(t)
-    pv = weather.pv_feedin(t.weather_hours, t.pv_weights, files.select("site", "station")).select(
-        "site", "weather_file", F.concat(F.lit("pv_"), "technology", F.lit("-profile")).alias("name"), "hour_idx", "value")
-    pv = files.join(pv.filter(F.col("name").isin(*VOLATILE)), ["site", "weather_file"])
-    wind = weather.wind_feedin(t.weather_hours, t.power_curves.filter(F.col("turbine") == turbine)).select(
+    dated = t.weather_hours.filter(F.col("weather_file").rlike(WEATHER_NAME))
+    # A file's name tells its scenario, so that the hours of all sites need not be joined with it.
+    pv = weather.pv_feedin(dated, t.pv_weights, _site_stations(t)).select(
+        "site", _weather_scenario().alias("scenario"), F.concat(F.lit("pv_"), "technology", F.lit("-profile")).alias("name"), "hour_idx", "value")
+    pv = pv.filter(F.col("name").isin(*VOLATILE))
+    wind = weather.wind_feedin(dated, t.power_curves.filter(F.col("turbine") == turbine)).select(
         "station", "weather_file", F.lit("wind-profile").alias("name"), "hour_idx", "value")
-    solar = weather.solar_thermal_yield(t.weather_hours).select(
+    solar = weather.solar_thermal_yield(dated).select(
         "station", "weather_file", F.lit("heat_lt_central-solarthermal-profile").alias("name"), "hour_idx", F.col("power_w_m2").alias("value"))
     by_station = files.join(wind.unionByName(solar), ["station", "weather_file"])
     return _series(pv).unionByName(_series(by_station))

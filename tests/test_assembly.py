@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,11 @@ def test_sites_meet_the_year_of_their_gauge_as_one_row(spark, sf0001):
     assert "Exchange hashpartitioning(site" not in "\n".join(line for line in plan.splitlines() if "hour_idx" in line)
 
 
+def test_weather_series_of_all_sites_are_not_moved_for_their_scenario(spark, sf0001):
+    plan = plans.volatile_sequences(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(site#\d+, weather_file#\d+", plan)
+
+
 def test_volatile_sequences_use_dated_files_of_the_first_station(spark):
     stock_rows = spark.createDataFrame([("s", "w2"), ("s", "w1")], "site string, station string")
     weather_rows = spark.createDataFrame([(s, f) for s in ("w1", "w2") for f in ("try_mean_rcp85.p2.csv", "try_ref.csv", "try_a.b.p1.csv", "try_low.p1.csv")],
