@@ -15,6 +15,8 @@ from districtflow.functions.columns import (hour_of_year, horizon_year, null_if_
 from districtflow.operators.loads import FILE_KEY, counted_rows, folder_parts
 
 SERIES_KEY = ["site", "scenario", "name"]
+#: Carriers that have one series per building class; heat has one per topology as well.
+PLAIN_CARRIERS = ("electricity", "mobility", "cool")
 
 
 def _carrier_terms() -> list[tuple[str, object]]:
@@ -50,14 +52,15 @@ def carrier_demand(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
         .select("site", "scenario", "topology", "building", "hour_idx", "name", "kwh")
 
 
-def hourly_series_stats(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
+def hourly_series_stats(loads: DataFrame, sidecars: DataFrame, beside_heat: tuple[str, ...] = PLAIN_CARRIERS) -> DataFrame:
     """Per site, scenario, series and hour: kwh (null if any term is null), non-null sum and file count.
 
     ``annual_kwh`` is the year's sum of the series' non-null kwh. Only complete files (all hours 0-8759) with a sidecar count.
+    ``beside_heat`` names the other carriers that are wanted, one at least; the loads of the rest are neither read nor moved.
     """
     rows = counted_rows(loads, sidecars, require_complete=True)
     terms = dict(_carrier_terms())
-    heat = terms.pop("heat")
+    heat, terms = terms["heat"], {carrier: terms[carrier] for carrier in beside_heat}
     # Heat has a series per topology. The other carriers of a building class are summed side by side, in one row.
     cls = F.when(F.col("is_residential"), F.lit("residential")).otherwise(F.lit("non_residential"))
     none = F.lit(None).cast("double")
@@ -92,9 +95,9 @@ def normalize_profiles(stats: DataFrame) -> DataFrame:
                         "kwh", safe_share(F.col("kwh"), F.col("annual_kwh")).alias("share"))
 
 
-def demand_profiles(loads: DataFrame, sidecars: DataFrame) -> DataFrame:
+def demand_profiles(loads: DataFrame, sidecars: DataFrame, beside_heat: tuple[str, ...] = PLAIN_CARRIERS) -> DataFrame:
     """Hourly carrier profiles per site and scenario with each hour's share of the annual total."""
-    return normalize_profiles(hourly_series_stats(loads, sidecars))
+    return normalize_profiles(hourly_series_stats(loads, sidecars, beside_heat))
 
 
 def site_series_grid(totals: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def monthly_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.base_shapes(demand.demand_profiles(t.building_loads, t.building_sidecars))
+    return ops.base_shapes(demand.demand_profiles(t.building_loads, t.building_sidecars, beside_heat=("cool",)))
 
 
 def disaggregate_annual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def _demand_and_waste_heat(spark: SparkSession, data_dir: str) -> tuple[DataFram
     t = Tables(spark, data_dir)
     # Every building has a cooling series, so every scenario stays.
     names = [name for names in ops.SHAPE_SERIES.values() for name in names]
-    profiles = materialize_columns(demand.demand_profiles(t.building_loads, t.building_sidecars).filter(F.col("name").isin(*names)).drop("ts"))
+    profiles = materialize_columns(demand.demand_profiles(t.building_loads, t.building_sidecars, beside_heat=("cool",)).filter(F.col("name").isin(*names)).drop("ts"))
     rescaled = ops.rescale_to_targets(t.heat_sources, ops.base_shapes(profiles), t.heat_targets)
     return profiles, ops.waste_heat_profiles(rescaled)
 

@@ -42,6 +42,15 @@ def test_demand_profiles_move_hours_once(tables):
     assert found == {name: (8760, kwh, kwh, pytest.approx(1)) for name, kwh in expected.items()}
 
 
+def test_loads_that_a_job_does_not_need_are_not_moved(tables):
+    """Waste heat follows heat and cooling, so other loads stay behind; the series that are left are the same."""
+    some = demand.demand_profiles(*tables, beside_heat=("cool",))
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert "space_cool" in plan and "plug_loads" not in plan and "emob" not in plan
+    wanted = demand.demand_profiles(*tables).filter("name LIKE 'cool%' OR name LIKE 'heat%'")
+    assert some.count() == wanted.count() and some.exceptAll(wanted).isEmpty()
+
+
 def test_more_rows_get_more_tasks(tables, monkeypatch):
     monkeypatch.setattr(load_ops, "ROWS_PER_TASK", 1000, raising=False)
     n_tasks = re.search(r"hashpartitioning\(site#\d+, scenario#\d+, (\d+)\)", exchanges(demand.hourly_demand(*tables))[0])
