@@ -203,7 +203,8 @@ def air_heatpump_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def electrified_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak electricity load of a district whose decentral heat comes from air heat pumps, which need most power when it is cold."""
     t = Tables(spark, data_dir)
-    return demand.electrified_peak_load(demand.demand_profiles(t.building_loads, t.building_sidecars), air_heatpump_sequences(spark, data_dir))
+    profiles = demand.demand_profiles(t.building_loads, t.building_sidecars, beside_heat=("electricity", "mobility"))
+    return demand.electrified_peak_load(profiles, air_heatpump_sequences(spark, data_dir))
 
 
 def overlay_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
